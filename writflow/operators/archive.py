@@ -52,6 +52,13 @@ def archive_name() -> Column:
     )
 
 
+def undated_path() -> Column:
+    """`host/database/schema/file_name`: a document's path whatever the date directory."""
+    return F.concat(
+        _text("host"), F.lit("/"), _text("database"), F.lit("/"), _text("schema"), F.lit("/"), archive_name()
+    )
+
+
 def path_problem(rel_path: Column) -> Column:
     """Why a relative archive path cannot be written, or null when it can.
 

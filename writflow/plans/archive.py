@@ -17,6 +17,50 @@ from writflow.operators.fetch import store_digests
 from writflow.session import checkpoint_root
 from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, document_store
 
+# Reference SQL (DuckDB) for the jobs over the archive listing, whose paths
+# start with the 15-character root /srv/wsarchive/.
+ARCHIVED_FILES_SQL = """
+SELECT substr(path, 16) AS rel_path, split_part(substr(path, 16), '/', 4) AS archive_date,
+       octet_length(content) AS size, md5(content) AS md5
+FROM archive_files
+"""
+
+ARCHIVE_INVENTORY_SQL = """
+SELECT split_part(substr(path, 16), '/', 1) AS host, split_part(substr(path, 16), '/', 2) AS database,
+       split_part(substr(path, 16), '/', 3) AS schema, split_part(substr(path, 16), '/', 4) AS archive_date,
+       count(*) AS files, sum(length) AS bytes, count(*) FILTER (WHERE length = 0) AS empty_files
+FROM archive_files
+GROUP BY ALL
+"""
+
+LATEST_ARCHIVED_VERSIONS_SQL = """
+WITH f AS (
+  SELECT substr(path, 16) AS rel_path, modificationTime, octet_length(content) AS size, md5(content) AS md5,
+         string_split(substr(path, 16), '/') AS parts
+  FROM archive_files
+), d AS (
+  SELECT *, array_to_string(list_concat(parts[1:3], parts[5:]), '/') AS doc_path FROM f
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_path ORDER BY modificationTime DESC, rel_path DESC) AS rn,
+         count(*) OVER (PARTITION BY doc_path) AS versions
+  FROM d
+)
+SELECT doc_path, rel_path AS latest_path, modificationTime AS latest_time, size, md5, versions
+FROM r WHERE rn = 1
+"""
+
+STALE_FILES_SQL = """
+WITH f AS (
+  SELECT substr(path, 16) AS rel_path, content,
+         replace(string_split(string_split(substr(path, 16), '/')[-1], '&')[-1], '#', '/') AS locator
+  FROM archive_files
+)
+SELECT f.rel_path, f.locator,
+       CASE WHEN s.locator IS NULL THEN 'not_in_store'
+            WHEN s.content = f.content THEN 'same' ELSE 'changed' END AS status
+FROM f LEFT JOIN document_store s ON s.locator = f.locator
+"""
+
 
 def relative_path(path: Column, root: str) -> Column:
     """The path below `root` (the root's trailing slash is optional)."""

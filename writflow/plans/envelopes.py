@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from writflow.functions.binary import md5_hex, size_bytes
-from writflow.operators.archive import run_date_column, with_archive_paths, write_files
+from writflow.operators.archive import run_date_column, undated_path, with_archive_paths, write_files
 from writflow.operators.envelope import decode_envelopes
+from writflow.plans.archive import doc_path_of, relative_path
 from writflow.session import new_scratch_dir
-from writflow.sources.tables import published_envelopes
+from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, published_envelopes
+
+# Reference SQL (DuckDB): envelope texts published more than once.
+REPEATED_ENVELOPES_SQL = """
+SELECT md5(value) AS value_md5, count(*) AS copies
+FROM published_envelopes WHERE value IS NOT NULL
+GROUP BY value HAVING count(*) >= 2
+"""
 
 WRITTEN = "written"
 WRITE_ERROR = "write_error"
@@ -134,3 +142,40 @@ def archive_envelopes(
             "msg_id", "value", F.lit("write").alias("stage"), F.col("problem").alias("reason")
         ).write.mode("overwrite").parquet(write_errors_dir)
     return report.select("msg_id", "rel_path", "status", "size", "md5")
+
+
+def archive_reconcile(spark: SparkSession, tables_dir: str, root: str = ARCHIVE_LISTING_ROOT) -> DataFrame:
+    """Per published document: archived (an identical file exists), differs, or missing.
+
+    Documents are matched on their path without the date directory; bytes
+    are compared by (MD5, size), so both sides are reduced to digests before
+    the joins and no content is shuffled.
+    """
+    decoded = decode_envelopes(published_envelopes(spark, tables_dir).select("msg_id", "value"))
+    c = F.col("content")
+    published = decoded.where(F.col("ok") & F.col("ws_c_nr").isNotNull()).select(
+        undated_path().alias("doc_path"), md5_hex(c).alias("md5"), size_bytes(c).alias("size")
+    )
+    files = archive_files(spark, tables_dir)
+    archived = files.select(
+        doc_path_of(relative_path(F.col("path"), root)).alias("doc_path"),
+        md5_hex(F.col("content")).alias("md5"),
+        size_bytes(F.col("content")).alias("size"),
+    )
+    docs = published.select("doc_path").distinct()
+    identical = (
+        published.distinct()
+        .join(archived.distinct(), ["doc_path", "md5", "size"], "left_semi")
+        .select("doc_path")
+        .distinct()
+        .withColumn("_same", F.lit(True))
+    )
+    present = archived.select("doc_path").distinct().withColumn("_present", F.lit(True))
+    status = (
+        F.when(F.col("_same"), F.lit("archived")).when(F.col("_present"), F.lit("differs")).otherwise(F.lit("missing"))
+    )
+    return (
+        docs.join(identical, "doc_path", "left")
+        .join(present, "doc_path", "left")
+        .select("doc_path", status.alias("status"))
+    )

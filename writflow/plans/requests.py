@@ -16,6 +16,49 @@ from writflow.operators.parse import parse_requests as parse_rows
 from writflow.schema import DEFAULT_GATE_HOURS, REQUEST_FIELDS
 from writflow.sources.tables import request_messages
 
+# Reference SQL (DuckDB) for the request-topic jobs that need no JSON parsing.
+REDELIVERED_RECORDS_SQL = """
+SELECT msg_id, count(*) AS copies FROM request_messages GROUP BY msg_id HAVING count(*) >= 2
+"""
+
+OUT_OF_ORDER_ARRIVALS_SQL = """
+WITH w AS (
+  SELECT msg_id, msg_partition, msg_offset, arrival_ts,
+         max(arrival_ts) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM request_messages
+)
+SELECT msg_id, msg_partition, msg_offset, (epoch_us(prev) - epoch_us(arrival_ts)) / 1e6 AS lateness_s
+FROM w WHERE prev > arrival_ts
+"""
+
+NIGHTLY_GATE_SQL = """
+SELECT msg_id, arrival_ts, (hour(arrival_ts) >= 22 OR hour(arrival_ts) < 5) AS admitted,
+       CASE WHEN hour(arrival_ts) >= 22 OR hour(arrival_ts) < 5 THEN arrival_ts
+            ELSE date_trunc('day', arrival_ts) + INTERVAL 22 HOUR END AS release_ts
+FROM request_messages
+"""
+
+NIGHTLY_RELEASES_SQL = """
+SELECT date_trunc('day', arrival_ts) + INTERVAL 22 HOUR AS release_ts, count(*) AS held
+FROM request_messages
+WHERE hour(arrival_ts) >= 5 AND hour(arrival_ts) < 22
+GROUP BY 1
+"""
+
+NIGHTLY_WAITS_SQL = """
+WITH g AS (
+  SELECT arrival_ts, hour(arrival_ts) >= 5 AND hour(arrival_ts) < 22 AS held,
+         CASE WHEN hour(arrival_ts) >= 5 AND hour(arrival_ts) < 22
+              THEN (epoch_us(date_trunc('day', arrival_ts) + INTERVAL 22 HOUR) - epoch_us(arrival_ts)) / 1e6
+              ELSE 0 END AS wait_s
+  FROM request_messages
+)
+SELECT CAST(arrival_ts AS DATE) AS day, count(*) AS records, count(*) FILTER (WHERE held) AS held,
+       avg(wait_s) AS mean_wait_s, max(wait_s) AS max_wait_s
+FROM g GROUP BY 1
+"""
+
 # Offsets per block in the parallel running maximum of `late_arrivals`.
 LATE_ARRIVAL_BLOCK = 1 << 20
 

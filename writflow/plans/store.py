@@ -9,6 +9,21 @@ from writflow.functions.binary import content_kind, is_valid_utf8, replacement_c
 from writflow.operators.fetch import store_digests
 from writflow.sources.tables import document_store
 
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# store jobs return; the tests compare the jobs with it.
+STORE_DIGESTS_SQL = """
+SELECT locator, octet_length(content) AS size, md5(content) AS md5
+FROM document_store
+"""
+
+SHARED_CONTENT_SQL = """
+SELECT md5(content) AS md5, octet_length(content) AS size, count(*) AS locators, min(locator) AS first_locator
+FROM document_store
+WHERE content IS NOT NULL AND octet_length(content) > 0
+GROUP BY content
+HAVING count(*) >= 2
+"""
+
 
 def content_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and MD5 of every stored document; null for null content."""

@@ -51,3 +51,12 @@ def archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MESSAGE_SCHEMA = MESSAGE_TYPE
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """A table of the tables folder read as a file stream (new files arrive as new batches)."""
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(tables_dir)
+    )
