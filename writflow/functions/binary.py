@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 _FFFD = "�"
 
 # Standard Base64: alphabet, then at most two `=` of padding, nothing else.
-_BASE64_SHAPE = r"^[A-Za-z0-9+/]*={0,2}$"
+# `\z` rather than `$`: in Java regular expressions `$` also matches before a
+# final line break.
+_BASE64_SHAPE = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 
 
 def md5_hex(content: Column) -> Column:
@@ -36,7 +38,7 @@ def strict_base64_decode(text: Column) -> Column:
     a data length of 1 modulo 4 cannot be Base64; any other character,
     including a line break or blank, rejects the text.
     """
-    data_len = F.length(F.regexp_replace(text, "=+$", ""))
+    data_len = F.length(F.regexp_replace(text, r"=+\z", ""))
     has_pad = F.length(text) > data_len
     ok = (
         text.rlike(_BASE64_SHAPE)
