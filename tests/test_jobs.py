@@ -276,3 +276,16 @@ def test_catalog_merge_is_idempotent_and_order_free(spark, odd, tmp_path):
     archive.upsert_catalog(spark, cat, listing.where(F.col("modificationTime") > cut), "/srv/wsarchive/")
     merged = archive.upsert_catalog(spark, cat, listing, "/srv/wsarchive/")
     assert sorted((tuple(r) for r in merged.collect()), key=repr) == want
+
+
+def test_locator_conflicts(spark, odd, recs):
+    groups = collections.defaultdict(list)
+    for _, _, _, f in recs:
+        if f is None or f["ws_c_nr"] is None:
+            continue
+        undated = brute.archive_dir(f, "x")[:-2] + brute.archive_name(f)
+        groups[f["ws_c_nr"]].append((tuple(f[k] for k in brute.FIELDS), undated))
+    want = {loc: (len(v), len({q for q, _ in v}), len({p for _, p in v})) for loc, v in groups.items()
+            if len({p for _, p in v}) >= 2}
+    got = {r.locator: (r.records, r.requests, r.paths) for r in flow.locator_conflicts(spark, odd).collect()}
+    assert got == want

@@ -6,7 +6,7 @@ and whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from writflow.schema import REQUEST_FIELDS, SORTED_REQUEST_FIELDS
@@ -40,85 +40,119 @@ def normalized_key(name: str) -> str:
     return name.replace("_", "").replace("-", "").lower()
 
 
-def object_entries(text: Column, strict: bool = False) -> Column:
-    """Key/value entries of `text` when it is exactly one JSON object, else null.
+def json_array(text: Column, strict: bool = False) -> Column:
+    """The message parsed inside an array, followed by the end marker (one `from_json`)."""
+    wrapped = F.concat(F.lit("["), text, F.lit("\n," + _MARKER + "]"))
+    options = STRICT_OPTIONS if strict else LENIENT_OPTIONS
+    return F.from_json(wrapped, "array<map<string,string>>", options)
+
+
+def entries_of(parsed: Column) -> Column:
+    """Entries of the one object when `parsed` is exactly [object, marker], else null.
 
     Values that are not strings keep their compact JSON text; duplicate keys
-    are all kept, in document order. `strict` rejects single quotes and
-    unquoted keys.
+    are all kept, in document order.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("\n," + _MARKER + "]"))
-    options = STRICT_OPTIONS if strict else LENIENT_OPTIONS
-    parsed = F.from_json(wrapped, "array<map<string,string>>", options)
     first = F.try_element_at(parsed, F.lit(1))
     marker = F.try_element_at(F.try_element_at(parsed, F.lit(2)), F.lit(_MARKER_KEY))
     one_object = (F.size(parsed) == 2) & first.isNotNull() & (marker == F.lit("#"))
     return F.when(F.coalesce(one_object, F.lit(False)), F.map_entries(first))
 
 
-def fields_from_entries(entries: Column) -> dict[str, Column]:
-    """Each request field from an entries array: the last key matching it."""
-    newest_first = F.reverse(
-        F.transform(
-            entries,
-            lambda e: F.struct(
-                F.lower(F.translate(e["key"], "_-", "")).alias("k"), e["value"].alias("v")
-            ),
-        )
-    )
-    def matches(key: str):
-        return lambda x: x["k"] == F.lit(key)
+def newest_first(entries: Column, normalize: bool) -> Column:
+    """Entries as (k, v), last key first; `normalize` applies the field-name matching rule."""
 
-    out = {}
-    for name in REQUEST_FIELDS:
-        hit = F.filter(newest_first, matches(normalized_key(name)))
-        out[name] = F.try_element_at(hit, F.lit(1))["v"]
-    return out
+    def norm(key: Column) -> Column:
+        return F.lower(F.translate(key, "_-", "")) if normalize else key
 
+    return F.reverse(F.transform(entries, lambda e: F.struct(norm(e["key"]).alias("k"), e["value"].alias("v"))))
 
-def parse_request_columns(text: Column) -> list[Column]:
-    """`valid` plus the 12 request fields parsed from a message text column."""
-    entries = object_entries(text)
-    fields = fields_from_entries(entries)
-    return [entries.isNotNull().alias("valid")] + [fields[n].alias(n) for n in REQUEST_FIELDS]
 
+def lookup(newest: Column, key: str) -> Column:
+    """Value of the first entry (the last one in the document) whose key equals `key`."""
+    hit = F.filter(newest, lambda x: x["k"] == F.lit(key))
+    return F.try_element_at(hit, F.lit(1))["v"]
 
-def request_struct(prefix: str | None = None) -> Column:
-    """The request as a struct with fields in code-point order."""
-    col = (lambda n: F.col(f"{prefix}.{n}")) if prefix else F.col
-    return F.struct(*[col(n).alias(n) for n in SORTED_REQUEST_FIELDS])
 
+def settle(df: DataFrame, keep: list[str], cols: dict[str, Column]) -> DataFrame:
+    """Select `keep` plus `cols`, with `cols` computed once per row.
 
-def request_json(prefix: str | None = None) -> Column:
-    """Compact request JSON: non-null fields, keys in code-point order."""
-    return F.to_json(request_struct(prefix), _WRITE_OPTIONS)
+    The new columns come out of a one-row generator. Without it the optimizer
+    pushes a later filter on, say, `valid` below the projections and rewrites
+    it into fresh copies of the expressions that compute it, so each message
+    would be parsed again for every filter. Filters on generated columns stay
+    above the generator and only read the finished values.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
 
 
-def envelope_json(base64_file: Column, prefix: str | None = None) -> Column:
-    """Published envelope: `{"base64File": ..., "wsBean": {request}}`."""
-    return F.to_json(
-        F.struct(base64_file.alias("base64File"), request_struct(prefix).alias("wsBean")),
-        _WRITE_OPTIONS,
+def with_request_fields(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+    """`keep` columns plus `valid` and the 12 request fields parsed from `text_col`.
+
+    A text is valid when, apart from surrounding white space, it is exactly
+    one JSON object (keys may be unquoted or single-quoted). Each field takes
+    the last key equal to its name once `_` and `-` are removed and case is
+    ignored. The parse runs in stages (array, entries, normalized entries,
+    fields), each a projection over the previous stage's column, so the
+    expensive steps run once per row however many fields read them.
+    """
+    staged = (
+        df.withColumn("_wf_arr", json_array(F.col(text_col)))
+        .withColumn("_wf_entries", entries_of(F.col("_wf_arr")))
+        .withColumn("_wf_newest", newest_first(F.col("_wf_entries"), normalize=True))
     )
+    newest = F.col("_wf_newest")
+    fields = {"valid": F.col("_wf_entries").isNotNull()}
+    fields.update({n: lookup(newest, normalized_key(n)) for n in REQUEST_FIELDS})
+    return settle(staged, keep, fields)
 
 
-def envelope_parts(text: Column) -> dict[str, Column]:
-    """Pieces of an envelope message for decoding and re-archiving.
+def with_envelope_parts(df: DataFrame, text_col: str) -> DataFrame:
+    """Add `is_object`, `base64File_text` and `bean_newest` parsed from envelope text.
 
     `is_object` is true when the text is one strict JSON object (double-quoted
-    keys and strings, nothing after it). `base64File` is that member's text.
-    `bean_entries` holds the entries of `wsBean` when it is an object, else null.
+    keys and strings, nothing after it); `base64File_text` is that member's
+    text; `bean_newest` holds the normalized entries of `wsBean` (see
+    `newest_first`) when it is an object, else null. Staged like
+    `with_request_fields`.
     """
-    entries = object_entries(text, strict=True)
-    newest_first = F.reverse(entries)
-
-    def member(name: str) -> Column:
-        hit = F.filter(newest_first, lambda e: e["key"] == F.lit(name))
-        return F.try_element_at(hit, F.lit(1))["value"]
-
-    bean_text = member("wsBean")
-    return {
-        "is_object": entries.isNotNull(),
-        "base64File": member("base64File"),
-        "bean_entries": F.when(F.startswith(bean_text, F.lit("{")), object_entries(bean_text)),
-    }
+    staged = (
+        df.withColumn("_wf_arr", json_array(F.col(text_col), strict=True))
+        .withColumn("_wf_entries", entries_of(F.col("_wf_arr")))
+        .withColumn("_wf_newest", newest_first(F.col("_wf_entries"), normalize=False))
+        .withColumn("_wf_bean_text", lookup(F.col("_wf_newest"), "wsBean"))
+        .withColumn(
+            "_wf_bean_arr",
+            F.when(F.startswith(F.col("_wf_bean_text"), F.lit("{")), json_array(F.col("_wf_bean_text"))),
+        )
+        .withColumn("_wf_bean_entries", entries_of(F.col("_wf_bean_arr")))
+    )
+    return settle(
+        staged,
+        list(df.columns),
+        {
+            "is_object": F.col("_wf_entries").isNotNull(),
+            "base64File_text": lookup(F.col("_wf_newest"), "base64File"),
+            "bean_newest": newest_first(F.col("_wf_bean_entries"), normalize=True),
+        },
+    )
+
+
+def bean_field(name: str) -> Column:
+    """A request field from `bean_newest` (see `with_envelope_parts`)."""
+    return lookup(F.col("bean_newest"), normalized_key(name))
+
+
+def request_struct() -> Column:
+    """The request as a struct with fields in code-point order."""
+    return F.struct(*[F.col(n).alias(n) for n in SORTED_REQUEST_FIELDS])
+
+
+def request_json() -> Column:
+    """Compact request JSON: non-null fields, keys in code-point order."""
+    return F.to_json(request_struct(), _WRITE_OPTIONS)
+
+
+def envelope_json(base64_file: Column) -> Column:
+    """Published envelope: `{"base64File": ..., "wsBean": {request}}`."""
+    return F.to_json(F.struct(base64_file.alias("base64File"), request_struct().alias("wsBean")), _WRITE_OPTIONS)

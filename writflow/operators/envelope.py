@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from writflow.functions.binary import base64_single_line, strict_base64_decode
-from writflow.functions.json import envelope_json, envelope_parts, fields_from_entries
+from writflow.functions.json import bean_field, envelope_json, with_envelope_parts
 from writflow.schema import REQUEST_FIELDS
 
 
@@ -34,23 +34,15 @@ def decode_envelopes(messages: DataFrame, value_col: str = "value") -> DataFrame
     the 12 request fields read from wsBean like request messages, `content`
     (decoded bytes, null unless base64File is valid) and `ok`.
     """
-    parts = envelope_parts(F.col(value_col))
-    fields = fields_from_entries(F.col("_bean"))
+    parts = with_envelope_parts(messages, value_col)
     return (
-        messages.withColumns(
+        parts.withColumns(
             {
-                "is_object": parts["is_object"],
-                "_b64": parts["base64File"],
-                "_bean": parts["bean_entries"],
-            }
-        )
-        .withColumns(
-            {
-                "content": strict_base64_decode(F.col("_b64")),
-                "bean_ok": F.col("_bean").isNotNull(),
-                **{name: fields[name] for name in REQUEST_FIELDS},
+                "content": strict_base64_decode(F.col("base64File_text")),
+                "bean_ok": F.col("bean_newest").isNotNull(),
+                **{n: bean_field(n) for n in REQUEST_FIELDS},
             }
         )
         .withColumn("ok", F.col("is_object") & F.col("content").isNotNull())
-        .drop("_b64", "_bean")
+        .drop("base64File_text", "bean_newest")
     )

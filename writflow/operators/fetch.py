@@ -31,30 +31,35 @@ DEFAULT_TIMEOUT_S = 300.0
 
 
 def _lookup(requests: DataFrame, store_side: DataFrame, locator_col: str) -> DataFrame:
-    """Left-join `store_side` (keyed by `_store_locator`) to the requests.
+    """Left-join `store_side` (keyed by `_store_locator`) to every request, in one pass.
 
-    Null locators are set aside before the join: they can match nothing, and
-    leaving them in would send all of them to one shuffle partition.
+    A null locator would send all such rows to one shuffle partition, so it
+    is replaced by a join key made from a hash of the row. That key is
+    deterministic (a retried task sends each row to the same partition) and
+    a row with a null locator is never counted as fetched, even if some store
+    key happened to equal it.
     """
     loc = F.col(locator_col)
-    with_loc = requests.where(loc.isNotNull())
-    joined = with_loc.join(store_side, loc == F.col("_store_locator"), "left")
-    without = requests.where(loc.isNull())
-    for name, dtype in store_side.dtypes:
-        without = without.withColumn(name, F.lit(None).cast(dtype))
-    return joined.unionByName(without)
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in requests.columns]).cast("string"))
+    keyed = requests.withColumn("_wf_key", F.coalesce(loc, salt))
+    joined = keyed.join(store_side, F.col("_wf_key") == F.col("_store_locator"), "left").drop("_wf_key")
+    return joined.withColumn("_store_locator", F.when(loc.isNotNull(), F.col("_store_locator")))
 
 
 def attach_content(requests: DataFrame, store: DataFrame, locator_col: str = LOCATOR) -> DataFrame:
     """Add `fetched` and `content`: the stored bytes under each request's locator.
 
     The fetch succeeds when the locator equals a store locator exactly and the
-    stored content is not null; empty content is a success.
+    stored content is not null; empty content is a success. Requests that
+    cannot be fetched (a null locator included) get `fetched` false and null
+    content; every input row is kept.
     """
     side = store.select(F.col("locator").alias("_store_locator"), F.col("content"))
     out = _lookup(requests, side, locator_col)
     fetched = F.col("_store_locator").isNotNull() & F.col("content").isNotNull()
-    return out.withColumn("fetched", fetched).drop("_store_locator")
+    return out.withColumn("fetched", fetched).withColumn(
+        "content", F.when(F.col("fetched"), F.col("content"))
+    ).drop("_store_locator")
 
 
 def store_digests(store: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from writflow.functions.json import parse_request_columns
+from writflow.functions.json import with_request_fields
 from writflow.schema import REQUEST_FIELDS
 
 
@@ -20,7 +20,7 @@ def parse_requests(messages: DataFrame, value_col: str = "value") -> DataFrame:
     `arrival_ts` and the raw `value` travel with the parsed request.
     """
     existing = [c for c in messages.columns if c not in ("valid",) + REQUEST_FIELDS]
-    return messages.select(*existing, *parse_request_columns(F.col(value_col)))
+    return with_request_fields(messages, value_col, existing)
 
 
 def valid_requests(messages: DataFrame, value_col: str = "value") -> DataFrame:

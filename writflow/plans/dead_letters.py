@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from writflow.functions.json import envelope_json, envelope_parts, request_json
+from writflow.functions.json import envelope_json, request_json, with_envelope_parts
 from writflow.operators.archive import run_date_column
 from writflow.operators.envelope import encode_documents
 from writflow.operators.fetch import attach_content
@@ -16,30 +16,29 @@ from writflow.session import new_scratch_dir
 from writflow.sources.tables import BAD_INPUT_TOPIC, FETCH_FAILED_TOPIC, dead_letters, document_store
 
 
-def dead_letter_stage(topic: Column, value: Column) -> Column:
-    """fetch on the fetch-failed topic; on the shared bad-input topic, write for envelopes, else parse."""
-    parts = envelope_parts(value)
-    is_envelope = parts["is_object"] & parts["bean_entries"].isNotNull()
-    return (
+def with_stage(letters: DataFrame) -> DataFrame:
+    """Add `stage`: fetch on the fetch-failed topic; on the shared bad-input topic,
+    write for envelopes (a strict JSON object whose wsBean is an object), else parse."""
+    parts = with_envelope_parts(letters, "value")
+    is_envelope = F.coalesce(F.col("is_object") & F.col("bean_newest").isNotNull(), F.lit(False))
+    topic = F.col("topic")
+    stage = (
         F.when(topic == FETCH_FAILED_TOPIC, F.lit(STAGE_FETCH))
-        .when((topic == BAD_INPUT_TOPIC) & F.coalesce(is_envelope, F.lit(False)), F.lit(STAGE_WRITE))
+        .when((topic == BAD_INPUT_TOPIC) & is_envelope, F.lit(STAGE_WRITE))
         .when(topic == BAD_INPUT_TOPIC, F.lit(STAGE_PARSE))
     )
+    return parts.withColumn("stage", stage).drop("is_object", "base64File_text", "bean_newest")
 
 
 def route_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dead letter: the stage that produced it."""
-    letters = dead_letters(spark, tables_dir)
-    return letters.select("msg_id", "topic", dead_letter_stage(F.col("topic"), F.col("value")).alias("stage"))
+    return with_stage(dead_letters(spark, tables_dir)).select("msg_id", "topic", "stage")
 
 
 def dead_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead letters per topic, stage and day written."""
-    letters = dead_letters(spark, tables_dir)
-    staged = letters.select(
-        "topic", dead_letter_stage(F.col("topic"), F.col("value")).alias("stage"), F.to_date("arrival_ts").alias("day")
-    )
-    return staged.groupBy("topic", "stage", "day").agg(F.count("*").alias("letters"))
+    staged = with_stage(dead_letters(spark, tables_dir))
+    return staged.groupBy("topic", "stage", F.to_date("arrival_ts").alias("day")).agg(F.count("*").alias("letters"))
 
 
 def rearchive_write_errors(
@@ -56,7 +55,7 @@ def rearchive_write_errors(
     root = root or new_scratch_dir(spark, "archive")
     report_dir = new_scratch_dir(spark, "rearchive-report")
     letters = dead_letters(spark, tables_dir)
-    writes = letters.where(dead_letter_stage(F.col("topic"), F.col("value")) == STAGE_WRITE).select("msg_id", "value")
+    writes = with_stage(letters).where(F.col("stage") == STAGE_WRITE).select("msg_id", "value")
     archive_envelope_rows(writes, root, run_date_column(run_date)).write.mode("overwrite").parquet(report_dir)
     report = spark.read.parquet(report_dir)
     if write_errors_dir is not None:
@@ -75,14 +74,15 @@ def replay_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     letters = dead_letters(spark, tables_dir).where(F.col("topic") == FETCH_FAILED_TOPIC).select("msg_id", "value")
     parsed = parse_requests(letters.withColumnRenamed("value", "raw"), "raw")
-    valid = parsed.where(F.col("valid"))
-    fetched = encode_documents(attach_content(valid, document_store(spark, tables_dir)))
-    replayed = fetched.select(
-        "msg_id",
-        F.when(F.col("fetched"), F.lit("output")).otherwise(F.lit("fetch_error")).alias("outcome"),
-        F.when(F.col("fetched"), envelope_json(F.col("base64File"))).otherwise(request_json()).alias("value"),
+    fetched = encode_documents(attach_content(parsed, document_store(spark, tables_dir)))
+    outcome = (
+        F.when(~F.col("valid"), F.lit("parse_error"))
+        .when(F.col("fetched"), F.lit("output"))
+        .otherwise(F.lit("fetch_error"))
     )
-    unparsed = parsed.where(~F.col("valid")).select(
-        "msg_id", F.lit("parse_error").alias("outcome"), F.col("raw").alias("value")
+    value = (
+        F.when(~F.col("valid"), F.col("raw"))
+        .when(F.col("fetched"), envelope_json(F.col("base64File")))
+        .otherwise(request_json())
     )
-    return replayed.unionByName(unparsed)
+    return fetched.select("msg_id", outcome.alias("outcome"), value.alias("value"))

@@ -162,20 +162,15 @@ def archive_reconcile(spark: SparkSession, tables_dir: str, root: str = ARCHIVE_
         md5_hex(F.col("content")).alias("md5"),
         size_bytes(F.col("content")).alias("size"),
     )
-    docs = published.select("doc_path").distinct()
-    identical = (
+    archived_versions = archived.distinct().withColumn("_same", F.lit(True))
+    present = archived.select("doc_path").distinct().withColumn("_present", F.lit(True))
+    per_doc = (
         published.distinct()
-        .join(archived.distinct(), ["doc_path", "md5", "size"], "left_semi")
-        .select("doc_path")
-        .distinct()
-        .withColumn("_same", F.lit(True))
+        .join(archived_versions, ["doc_path", "md5", "size"], "left")
+        .groupBy("doc_path")
+        .agg(F.max(F.coalesce(F.col("_same"), F.lit(False))).alias("_same"))
     )
-    present = archived.select("doc_path").distinct().withColumn("_present", F.lit(True))
     status = (
         F.when(F.col("_same"), F.lit("archived")).when(F.col("_present"), F.lit("differs")).otherwise(F.lit("missing"))
     )
-    return (
-        docs.join(identical, "doc_path", "left")
-        .join(present, "doc_path", "left")
-        .select("doc_path", status.alias("status"))
-    )
+    return per_doc.join(present, "doc_path", "left").select("doc_path", status.alias("status"))

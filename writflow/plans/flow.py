@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from writflow.functions.binary import utf8_text
 from writflow.functions.json import envelope_json, request_json
-from writflow.operators.archive import run_date_column, with_archive_paths
+from writflow.operators.archive import run_date_column, undated_path, with_archive_paths
 from writflow.operators.envelope import encode_documents as encode_rows
 from writflow.operators.fetch import attach_content, attach_digests, store_digests
 from writflow.operators.parse import parse_requests as parse_rows
@@ -115,12 +115,8 @@ def routed(spark: SparkSession, tables_dir: str, run_date: str | None = None, *e
     output rows whose path passes the archive rules.
     """
     parsed = _parsed(spark, tables_dir, *extra)
-    store = document_store(spark, tables_dir)
-    digests = attach_digests(parsed.where(F.col("valid")), store)
-    invalid = parsed.where(~F.col("valid")).withColumns(
-        {"fetched": F.lit(False), "size": F.lit(None).cast("bigint"), "md5": F.lit(None).cast("string")}
-    )
-    rows = with_archive_paths(digests.unionByName(invalid), run_date_column(run_date))
+    digests = attach_digests(parsed, document_store(spark, tables_dir))
+    rows = with_archive_paths(digests, run_date_column(run_date))
     outcome = (
         F.when(~F.col("valid"), F.lit(PARSE_ERROR))
         .when(~F.col("fetched"), F.lit(FETCH_ERROR))
@@ -265,3 +261,25 @@ def archive_collisions(spark: SparkSession, tables_dir: str, run_date: str | Non
         )
         .where(F.col("records") >= 2)
     )
+
+
+def locator_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents requested under differing metadata, so archived under several paths.
+
+    Per non-null locator among valid requests: how many records ask for it,
+    how many distinct requests (12 fields) and how many distinct undated
+    archive paths they give. Only locators with two or more paths are listed;
+    each such document ends up as several files. Counts are combined
+    map-side, so a hot document adds one partial row per task.
+    """
+    valid = _valid(spark, tables_dir).where(F.col("ws_c_nr").isNotNull())
+    rows = valid.select("ws_c_nr", undated_path().alias("doc_path"), F.struct(*REQUEST_FIELDS).alias("request"))
+    return (
+        rows.groupBy(F.col("ws_c_nr").alias("locator"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("request").alias("requests"),
+            F.count_distinct("doc_path").alias("paths"),
+        )
+        .where(F.col("paths") >= 2)
+    )

@@ -228,17 +228,16 @@ def approx_distinct_locators_daily(
 def approx_top_locators(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
     """Locators requested by at least `share` of all valid requests, with request counts.
 
-    The counts are exact, which meets any error bound; the total number of
-    valid requests is counted first, so the threshold is a literal.
+    The counts are exact, which meets any error bound.
 
     Counts are combined map-side before the shuffle, so even a locator with a
     third of all requests adds only one partial row per task.
     """
-    valid = valid_requests(spark, tables_dir).select("ws_c_nr")
-    n = valid.count()
-    counts = valid.where(F.col("ws_c_nr").isNotNull()).groupBy("ws_c_nr").agg(
-        F.count("*").alias("requests")
-    )
-    return counts.where(F.col("requests") >= F.lit(n * share)).select(
+    counts = valid_requests(spark, tables_dir).groupBy("ws_c_nr").agg(F.count("*").alias("requests"))
+    # One parse feeds both the total and the filter: the per-locator counts are
+    # checkpointed (to the session's checkpoint directory), then summed.
+    counts = counts.checkpoint(eager=True)
+    n = counts.agg(F.sum("requests")).first()[0] or 0
+    return counts.where(F.col("ws_c_nr").isNotNull() & (F.col("requests") >= F.lit(n * share))).select(
         F.col("ws_c_nr").alias("locator"), "requests"
     )

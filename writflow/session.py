@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (seen msg_ids, running counts) kept off-heap and on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -35,14 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
     Jobs keep their scratch tables, streaming checkpoints and default output
-    folders there, because every executor must see them. When the session has
-    no checkpoint directory (a local run or a test), a new local folder is
-    made and registered as the session's checkpoint directory.
+    folders there, because every executor must see them. Only a local-mode
+    session without a checkpoint directory (a test, a laptop) gets a new local
+    folder, registered as its checkpoint directory; on a cluster the setting
+    is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.removeprefix("file:")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     local = tempfile.mkdtemp(prefix="writflow-")
     sc.setCheckpointDir(local)
     return local

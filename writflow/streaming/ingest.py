@@ -125,29 +125,31 @@ class IngestBatch:
             if self.gate is not None:
                 self.wait_for_opening(batch)
             parsed = parse_requests(batch)
-            valid = parsed.where(F.col("valid"))
             if self.store is not None:
-                fetched = attach_content(valid, self.store)
+                fetched = attach_content(parsed, self.store)
             else:
-                fetched = fetch_from_service(valid, self.client_factory, partitions=self.fetch_partitions)
+                fetched = fetch_from_service(parsed, self.client_factory, partitions=self.fetch_partitions)
             rows = with_archive_paths(fetched, self.archive_date())
             rows = rows.withColumns(
                 {
+                    "value": F.when(~F.col("valid"), F.col("value")),
                     "envelope": F.when(F.col("fetched"), envelope_json(base64_single_line(F.col("content")))),
                     "_target": F.when(F.col("fetched") & F.col("path_problem").isNull(), F.col("rel_path")),
                 }
-            ).select("msg_id", *REQUEST_FIELDS, "fetched", "envelope", "path_problem", "_target", "content")
+            ).select(
+                "msg_id", "valid", "value", *REQUEST_FIELDS, "fetched", "envelope", "path_problem", "_target", "content"
+            )
             report = write_files(rows, self.root, rel_path_col="_target").persist(StorageLevel.MEMORY_AND_DISK)
 
             self._emit("output", report.where(F.col("fetched")).select("msg_id", F.col("envelope").alias("value")), batch_id)
             self._emit(
                 "parse_errors",
-                parsed.where(~F.col("valid")).select(
+                report.where(~F.col("valid")).select(
                     "msg_id", "value", F.lit(STAGE_PARSE).alias("stage"), parse_failure_reason(F.col("value")).alias("reason")
                 ),
                 batch_id,
             )
-            failed = report.where(~F.col("fetched")).withColumns(
+            failed = report.where(F.col("valid") & ~F.col("fetched")).withColumns(
                 {"size": F.lit(None).cast("bigint"), "md5": F.lit(None).cast("string")}
             )
             self._emit(

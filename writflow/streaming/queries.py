@@ -40,27 +40,22 @@ def _run(query: StreamingQuery) -> None:
 
 
 def routed_stream(messages: DataFrame, store: DataFrame, date) -> DataFrame:
-    """Each streamed record labelled with the destination the ingestion sends it to.
+    """Each streamed record's destinations in the ingestion, one row per (record, destination).
 
     The store is joined as a static table (a stream-static join), by digest,
-    so the stream never carries document bytes.
+    so the stream never carries document bytes. A published record whose
+    file cannot be written also goes to write_errors.
     """
     parsed = parse_requests(messages)
-    fetched = attach_digests(parsed.where(F.col("valid")), store)
-    invalid = parsed.where(~F.col("valid")).withColumns(
-        {"fetched": F.lit(False), "size": F.lit(None).cast("bigint"), "md5": F.lit(None).cast("string")}
-    )
-    rows = with_archive_paths(fetched.unionByName(invalid), date)
-    destination = (
+    rows = with_archive_paths(attach_digests(parsed, store), date)
+    primary = (
         F.when(~F.col("valid"), F.lit("parse_errors"))
         .when(~F.col("fetched"), F.lit("fetch_errors"))
         .otherwise(F.lit("output"))
     )
-    out = rows.withColumn("destination", destination)
-    writes = out.where((F.col("destination") == "output") & F.col("path_problem").isNotNull()).withColumn(
-        "destination", F.lit("write_errors")
-    )
-    return out.unionByName(writes)
+    fails_write = F.col("valid") & F.col("fetched") & F.col("path_problem").isNotNull()
+    destinations = F.when(fails_write, F.array(F.lit("output"), F.lit("write_errors"))).otherwise(F.array(primary))
+    return rows.select("msg_id", F.explode(destinations).alias("destination"))
 
 
 def stream_dead_letter_counts(
