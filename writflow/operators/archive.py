@@ -102,8 +102,12 @@ def run_date_column(run_date: str | None) -> Column:
     return F.to_date(F.lit(run_date)) if run_date else F.current_date()
 
 
-def _write_one(root: str, rel: str, data: memoryview | bytes) -> str | None:
-    """Write one file atomically; return None or the failure text."""
+def _write_one(root: str, rel: str, data: memoryview | bytes, made: set[str] | None = None) -> str | None:
+    """Write one file atomically; return None or the failure text.
+
+    `made` remembers folders this task has already created, so each one is
+    created (or checked) once rather than once per file.
+    """
     base = os.path.abspath(root)
     target = os.path.abspath(os.path.join(base, rel))
     if os.path.commonpath([base, target]) != base or target == base:
@@ -112,7 +116,10 @@ def _write_one(root: str, rel: str, data: memoryview | bytes) -> str | None:
     tmp = os.path.join(folder, f"{_TMP_PREFIX}{uuid.uuid4().hex}{_TMP_SUFFIX}")
     made_tmp = False
     try:
-        os.makedirs(folder, exist_ok=True)
+        if made is None or folder not in made:
+            os.makedirs(folder, exist_ok=True)
+            if made is not None:
+                made.add(folder)
         with open(tmp, "wb") as fh:
             made_tmp = True
             fh.write(data)
@@ -151,6 +158,7 @@ def write_files(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: dict[str, str | None] = {}
+        made: set[str] = set()
         for batch in batches:
             rels = batch.column(rel_path_col).to_pylist()
             contents = batch.column(content_col)
@@ -164,7 +172,7 @@ def write_files(
                     if not cell.is_valid:
                         done[rel] = "no content"
                     else:
-                        done[rel] = _write_one(root, rel, cell.as_buffer() or b"")
+                        done[rel] = _write_one(root, rel, cell.as_buffer() or b"", made)
                 errors.append(done[rel])
             cols = [batch.column(n) for n in keep_names] + [
                 pa.array([e is None for e in errors], pa.bool_()),
@@ -175,23 +183,32 @@ def write_files(
     return df.mapInArrow(run, out_schema)
 
 
-def _list_level(root: str):
+def _list_level(root: str, walk: bool):
+    """List the given folders: one level (files and sub-folders) or, with `walk`, whole subtrees."""
+
+    def entries(rel_dir: str):
+        with os.scandir(os.path.join(root, rel_dir)) as it:
+            for entry in it:
+                rel = f"{rel_dir}{entry.name}"
+                if entry.is_dir(follow_symlinks=False):
+                    if walk:
+                        yield from entries(rel + "/")
+                    else:
+                        yield ("dir", rel + "/", 0)
+                elif entry.is_file(follow_symlinks=False):
+                    if entry.name.startswith(_TMP_PREFIX) and entry.name.endswith(_TMP_SUFFIX):
+                        continue
+                    yield ("file", rel, entry.stat(follow_symlinks=False).st_size)
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in frames:
             rows: list[tuple[str, str, int]] = []
             for rel_dir in pdf["dir"]:
-                with os.scandir(os.path.join(root, rel_dir)) as it:
-                    for entry in it:
-                        rel = f"{rel_dir}{entry.name}"
-                        if entry.is_dir(follow_symlinks=False):
-                            rows.append(("dir", rel + "/", 0))
-                        elif entry.is_file(follow_symlinks=False):
-                            if entry.name.startswith(_TMP_PREFIX) and entry.name.endswith(_TMP_SUFFIX):
-                                continue
-                            rows.append(("file", rel, entry.stat(follow_symlinks=False).st_size))
-                        if len(rows) >= 10_000:
-                            yield pd.DataFrame(rows, columns=["kind", "rel_path", "size"])
-                            rows = []
+                for row in entries(rel_dir):
+                    rows.append(row)
+                    if len(rows) >= 10_000:
+                        yield pd.DataFrame(rows, columns=["kind", "rel_path", "size"])
+                        rows = []
             yield pd.DataFrame(rows, columns=["kind", "rel_path", "size"])
 
     return run
@@ -217,29 +234,29 @@ def _digest(root: str):
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root`: `rel_path`, `size` and `md5`, read on the executors.
 
-    The tree is listed one directory level per Spark job, with every directory
-    of a level listed in parallel, so no single machine walks the whole tree.
-    Empty files and names with `:`, `&`, `#` or a leading `_` are all
-    included. The listing is checkpointed (to the session's checkpoint
-    directory) so that the files are hashed in parallel from a stable list.
+    The tree is listed one directory level per Spark job, every folder of a
+    level in parallel, until a level has several folders per core; each of
+    those subtrees is then walked whole by one task. No single machine walks
+    the whole tree. Empty files and names with `:`, `&`, `#` or a leading `_`
+    are all included. The listing is checkpointed (to the session's
+    checkpoint directory) and the files are then hashed in parallel.
     """
     ship_package(spark)
+    cores = spark.sparkContext.defaultParallelism
+    schema = "kind string, rel_path string, size bigint"
     frontier = spark.createDataFrame([("",)], "dir string")
     levels = []
     files = None
     while True:
-        listed = frontier.mapInPandas(
-            _list_level(root), "kind string, rel_path string, size bigint"
-        ).persist()
+        wide = frontier.count() >= 4 * cores
+        listed = frontier.repartition(cores).mapInPandas(_list_level(root, walk=wide), schema).persist()
         levels.append(listed)
         level_files = listed.where(F.col("kind") == "file").select("rel_path")
         files = level_files if files is None else files.unionByName(level_files)
         frontier = listed.where(F.col("kind") == "dir").select(F.col("rel_path").alias("dir"))
-        if frontier.isEmpty():
+        if wide or frontier.isEmpty():
             break
     stable = files.checkpoint(eager=True)
     for level in levels:
         level.unpersist()
-    return stable.repartition(spark.sparkContext.defaultParallelism).mapInPandas(
-        _digest(root), "rel_path string, size bigint, md5 string"
-    )
+    return stable.repartition(cores).mapInPandas(_digest(root), "rel_path string, size bigint, md5 string")
