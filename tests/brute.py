@@ -260,3 +260,8 @@ def path_ok(rel_path: str | None) -> bool:
         elif seg not in ("", "."):
             depth += 1
     return True
+
+
+def fold_escapes(text: str) -> str:
+    """JSON text with the hex digits of `\\uXXXX` escapes lower-cased (both cases denote the same string)."""
+    return re.sub(r"\\u[0-9A-Fa-f]{4}", lambda m: m.group(0).lower(), text)
