@@ -94,3 +94,29 @@ def test_batch_with_a_table_store_gives_the_same_rows(spark, tmp_path):
     assert got == _expected()
     stages = {r.stage for r in dests.parse_errors.read(spark).where(F.col("output") == "write_errors").collect()}
     assert stages == {"write"}
+
+
+class CountingFactory:
+    """Counts service calls in a Spark accumulator."""
+
+    def __init__(self, calls):
+        self.calls = calls
+
+    def __call__(self):
+        calls = self.calls
+
+        class Counting(Client):
+            def fetch(self, locator, timeout):
+                calls.add(1)
+                return super().fetch(locator, timeout)
+
+        return Counting(DOCS)
+
+
+def test_one_service_call_per_request_feeds_every_output(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+    batch = spark.createDataFrame(MESSAGES, "msg_id long, value string")
+    dests = IngestDestinations.under(str(tmp_path / "topics"))
+    IngestBatch(str(tmp_path / "archive"), dests, client_factory=CountingFactory(calls), run_date="2026-04-01")(batch, 0)
+    with_locator = sum(1 for _, v in MESSAGES if (brute.parse_request(v) or {}).get("ws_c_nr") is not None)
+    assert calls.value == with_locator

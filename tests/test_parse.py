@@ -83,6 +83,14 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-def test_parse_plan_has_no_python(spark, sf001):
-    plan = plan_text(jobs.parse_requests(spark, sf001))
-    assert "Python" not in plan and "ArrowEval" not in plan
+PURE_JOBS = ["parse_requests", "gate_by_hour", "encode_documents", "serialize_documents", "decode_documents",
+             "archive_dirs", "archive_names", "fetch_documents", "write_errors"]
+
+
+@pytest.mark.parametrize("name", PURE_JOBS)
+def test_expression_jobs_run_without_python(spark, sf001, name):
+    from writflow.plans import envelopes, flow
+
+    job = getattr(jobs, name, None) or getattr(flow, name, None) or getattr(envelopes, name)
+    plan = plan_text(job(spark, sf001))
+    assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan

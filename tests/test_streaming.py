@@ -99,6 +99,13 @@ def test_read_requests_parquet_and_json_folders_agree(spark, odd, tmp_path):
     a = read_requests(spark, str(tmp_path / "pq"), "parquet", stream=False).collect()
     b = read_requests(spark, str(tmp_path / "js"), "json", stream=False).collect()
     assert _multiset(tuple(r) for r in a) == _multiset(tuple(r) for r in b) == _multiset(tuple(r) for r in msgs.collect())
+    texts = tmp_path / "txt"
+    texts.mkdir()
+    sample = [r.value for r in msgs.where("value is not null").limit(5).collect()]
+    for i, v in enumerate(sample):
+        (texts / f"m{i}.json").write_text(v, encoding="utf-8")
+    c = read_requests(spark, str(texts), "text", stream=False).collect()
+    assert sorted(r.value for r in c) == sorted(sample)
     streamed = ingest.read_requests(spark, odd)
     assert _multiset(tuple(r) for r in streamed.collect()) == _multiset(
         tuple(r) for r in msgs.select("msg_id", "arrival_ts", "value").collect()
