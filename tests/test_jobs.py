@@ -1,9 +1,7 @@
 """Analytic jobs compared with brute-force computations over the odd tables."""
 
 import collections
-import datetime as dt
 import hashlib
-import json
 
 import pytest
 from pyspark.sql import functions as F

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from tests import brute
 from writflow.operators.archive import list_files
 from writflow.operators.fetch import fetch_from_service
-from writflow.operators.parse import parse_requests
 from writflow.plans import envelopes, flow, ingest, requests
 from writflow.sources.topics import Destination, kafka_producer_options, read_requests
 from writflow.streaming import queries as streams
-from writflow.streaming.ingest import IngestDestinations, read_outputs
+from writflow.streaming.ingest import read_outputs
 
 
 def _multiset(rows):

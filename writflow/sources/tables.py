@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from writflow.schema import MESSAGE_TYPE
 
 REQUEST_MESSAGES = "request_messages"
 DOCUMENT_STORE = "document_store"
@@ -64,8 +63,6 @@ def archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ARCHIVE_FILES)
 
 
-MESSAGE_SCHEMA = MESSAGE_TYPE
-
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     """A table of the tables folder read as a file stream (new files arrive as new batches)."""
