@@ -287,3 +287,21 @@ def test_locator_conflicts(spark, odd, recs):
             if len({p for _, p in v}) >= 2}
     got = {r.locator: (r.records, r.requests, r.paths) for r in flow.locator_conflicts(spark, odd).collect()}
     assert got == want
+
+
+def test_fetch_retry_backlog(spark, odd, store_rows):
+    letters = spark.read.parquet(f"{odd}/dead_letters.parquet").collect()
+    as_of = max(r.arrival_ts for r in letters)
+    groups = collections.defaultdict(list)
+    for r in letters:
+        if r.topic != "doc-fetch-failed":
+            continue
+        f = brute.parse_request(r.value)
+        court = f["t_n_jbfy"] if f else None
+        ok = bool(f) and _fetched(f, store_rows)
+        groups[court].append((ok, (as_of - r.arrival_ts).total_seconds() / 86400.0))
+    got = {r.t_n_jbfy: (r.letters, r.replayable, round(r.oldest_days, 6), round(r.mean_days, 6))
+           for r in dead_letters.fetch_retry_backlog(spark, odd).collect()}
+    want = {c: (len(v), sum(ok for ok, _ in v), round(max(a for _, a in v), 6), round(sum(a for _, a in v) / len(v), 6))
+            for c, v in groups.items()}
+    assert got == want

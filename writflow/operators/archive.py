@@ -241,6 +241,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     are all included. The listing is checkpointed (to the session's
     checkpoint directory) and the files are then hashed in parallel.
     """
+    if not os.path.isdir(root):
+        return spark.createDataFrame([], "rel_path string, size bigint, md5 string")
     ship_package(spark)
     cores = spark.sparkContext.defaultParallelism
     schema = "kind string, rel_path string, size bigint"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from writflow.functions.json import envelope_json, request_json, with_envelope_parts
 from writflow.operators.archive import run_date_column
 from writflow.operators.envelope import encode_documents
-from writflow.operators.fetch import attach_content
+from writflow.operators.fetch import attach_content, attach_digests
 from writflow.operators.parse import parse_requests
 from writflow.plans.envelopes import WRITE_ERROR, archive_envelope_rows
 from writflow.schema import STAGE_FETCH, STAGE_PARSE, STAGE_WRITE
@@ -86,3 +86,28 @@ def replay_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(request_json())
     )
     return fetched.select("msg_id", outcome.alias("outcome"), value.alias("value"))
+
+
+def fetch_retry_backlog(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Fetch-error dead letters per handling court: how many, how many the store could now serve, how old.
+
+    Tells operators which courts' documents to chase before replaying the
+    fetch-error topic. `as_of` (a timestamp text) defaults to the latest time
+    a dead letter was written, so the ages follow from the data. Letters that
+    do not parse are counted under a null court.
+    """
+    letters = dead_letters(spark, tables_dir)
+    fetch_letters = letters.where(F.col("topic") == FETCH_FAILED_TOPIC).select("msg_id", "arrival_ts", "value")
+    parsed = parse_requests(fetch_letters)
+    digests = attach_digests(parsed, document_store(spark, tables_dir))
+    if as_of is None:
+        as_of_ts = letters.agg(F.max("arrival_ts")).first()[0]
+    else:
+        as_of_ts = as_of
+    age_days = F.timestamp_diff("MICROSECOND", F.col("arrival_ts"), F.lit(as_of_ts).cast("timestamp_ntz")) / 86_400e6
+    return digests.groupBy("t_n_jbfy").agg(
+        F.count("*").alias("letters"),
+        F.count_if(F.col("fetched")).alias("replayable"),
+        F.max(age_days).cast("double").alias("oldest_days"),
+        F.avg(age_days).cast("double").alias("mean_days"),
+    )

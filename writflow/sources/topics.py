@@ -86,7 +86,7 @@ class Destination:
         if self.kind != "parquet":
             raise ValueError(f"unsupported destination kind: {self.kind}")
         path = f"{self.target.rstrip('/')}/output={output}/batch={batch_id}"
-        df.write.mode("overwrite").option("compression", "gzip").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
     def read(self, spark: SparkSession, output: str | None = None) -> DataFrame:
         """Rows written to a folder destination (all outputs, or one)."""
