@@ -73,6 +73,8 @@ class Destination:
     target: str
     kind: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    # Folder outputs are compressed like the topics they stand in for.
+    compression: str = "gzip"
 
     def write(self, df: DataFrame, output: str, batch_id: int) -> None:
         """Write one micro-batch of `output`; fails the batch when the write fails."""
@@ -86,7 +88,7 @@ class Destination:
         if self.kind != "parquet":
             raise ValueError(f"unsupported destination kind: {self.kind}")
         path = f"{self.target.rstrip('/')}/output={output}/batch={batch_id}"
-        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+        df.write.mode("overwrite").option("compression", self.compression).parquet(path)
 
     def read(self, spark: SparkSession, output: str | None = None) -> DataFrame:
         """Rows written to a folder destination (all outputs, or one)."""
