@@ -62,30 +62,34 @@ def new_scratch_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the session's Python workers.
+def ship_package(spark: SparkSession, package: str = "writflow") -> None:
+    """Make a Python package importable by the session's Python workers.
 
     Operators that run Python on the executors (file writes, listings,
-    service fetches) call this first. When the package is already installed
-    on the cluster nothing is needed, but a zip of it is added with
-    `addPyFile` once per application so a plain checkout works too.
+    service fetches) call this first for this package; code that hands its
+    own classes to them (a service client factory, say) can ship its package
+    the same way. When the package is installed on the cluster nothing is
+    needed, but a zip of it is added with `addPyFile` once per application so
+    a plain checkout works too.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    key = (sc.applicationId, package)
+    if key in _SHIPPED:
         return
+    import importlib
     import zipfile
 
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), f"writflow-{uuid.uuid4().hex[:12]}.zip")
+    package_dir = os.path.dirname(os.path.abspath(importlib.import_module(package).__file__))
+    parent = os.path.dirname(package_dir)
+    target = os.path.join(checkpoint_root(spark), f"{package}-{uuid.uuid4().hex[:12]}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+                    zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(target)
-    _SHIPPED.add(app)
+    _SHIPPED.add(key)
