@@ -44,7 +44,7 @@ def run_sql(tables: str, sql: str):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_job_equals_reference_sql(spark, folder, job, sql, request):
+def test_job_equals_expected_sql(spark, folder, job, sql, request):
     tables = request.getfixturevalue(folder)
     cols, want = run_sql(tables, sql)
     df = job(spark, tables)

@@ -17,7 +17,7 @@ from writflow.operators.fetch import store_digests
 from writflow.session import checkpoint_root
 from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, document_store
 
-# Reference SQL (DuckDB) for the jobs over the archive listing, whose paths
+# Expected-result SQL (DuckDB) for the jobs over the archive listing, whose paths
 # start with the 15-character root /srv/wsarchive/.
 ARCHIVED_FILES_SQL = """
 SELECT substr(path, 16) AS rel_path, split_part(substr(path, 16), '/', 4) AS archive_date,

@@ -12,7 +12,7 @@ from writflow.plans.archive import doc_path_of, relative_path
 from writflow.session import new_scratch_dir
 from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, published_envelopes
 
-# Reference SQL (DuckDB): envelope texts published more than once.
+# Expected-result SQL (DuckDB): envelope texts published more than once.
 REPEATED_ENVELOPES_SQL = """
 SELECT md5(value) AS value_md5, count(*) AS copies
 FROM published_envelopes WHERE value IS NOT NULL

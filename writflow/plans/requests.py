@@ -16,7 +16,7 @@ from writflow.operators.parse import parse_requests as parse_rows
 from writflow.schema import DEFAULT_GATE_HOURS, REQUEST_FIELDS
 from writflow.sources.tables import request_messages
 
-# Reference SQL (DuckDB) for the request-topic jobs that need no JSON parsing.
+# Expected-result SQL (DuckDB) for the request-topic jobs that need no JSON parsing.
 REDELIVERED_RECORDS_SQL = """
 SELECT msg_id, count(*) AS copies FROM request_messages GROUP BY msg_id HAVING count(*) >= 2
 """

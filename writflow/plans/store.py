@@ -9,7 +9,7 @@ from writflow.functions.binary import content_kind, is_valid_utf8, replacement_c
 from writflow.operators.fetch import store_digests
 from writflow.sources.tables import document_store
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # store jobs return; the tests compare the jobs with it.
 STORE_DIGESTS_SQL = """
 SELECT locator, octet_length(content) AS size, md5(content) AS md5
