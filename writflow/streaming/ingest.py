@@ -119,7 +119,10 @@ class IngestBatch:
             self.listener(output, batch_id)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
+        # With the gate on the batch is read twice (its latest arrival, then
+        # the ingestion), so it is kept; otherwise it is read once, into the
+        # persisted report.
+        batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK) if self.gate is not None else batch_df
         report = None
         try:
             if self.gate is not None:
@@ -172,7 +175,8 @@ class IngestBatch:
         finally:
             if report is not None:
                 report.unpersist()
-            batch.unpersist()
+            if batch is not batch_df:
+                batch.unpersist()
 
 
 def start_ingest(
