@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests import brute
 from writflow.functions.binary import base64_single_line, replacement_count, strict_base64_decode, utf8_text
 from writflow.operators.envelope import decode_envelopes
-from writflow.operators.fetch import attach_content, attach_digests
+from writflow.operators.fetch import attach_content, attach_digests, store_digests
 from writflow.plans import flow
 
 
@@ -135,7 +135,7 @@ def test_lookup_sets_null_locators_aside(spark):
     store = spark.createDataFrame([("a", b"x"), ("b", None)], "locator string, content binary")
     got = {r.msg_id: (r.fetched, r.content) for r in attach_content(reqs, store).collect()}
     assert got == {1: (True, bytearray(b"x")), 2: (False, None), 3: (False, None), 4: (False, None)}
-    dig = {r.msg_id: (r.fetched, r.size) for r in attach_digests(reqs, store).collect()}
+    dig = {r.msg_id: (r.fetched, r.size) for r in attach_digests(reqs, store_digests(store)).collect()}
     assert dig == {1: (True, 1), 2: (False, None), 3: (False, None), 4: (False, None)}
 
 

@@ -305,3 +305,18 @@ def test_fetch_retry_backlog(spark, odd, store_rows):
     want = {c: (len(v), sum(ok for ok, _ in v), round(max(a for _, a in v), 6), round(sum(a for _, a in v) / len(v), 6))
             for c, v in groups.items()}
     assert got == want
+
+
+def test_saved_digests_give_the_same_results(spark, odd, tmp_path):
+    import shutil
+
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in ("request_messages", "document_store", "archive_files", "dead_letters"):
+        shutil.copy(f"{odd}/{name}.parquet", tables / f"{name}.parquet")
+    store.content_digests(spark, str(tables)).write.parquet(str(tables / "document_digests.parquet"))
+    for job in (flow.fetch_documents, flow.schema_mix, flow.unrequested_documents, archive.stale_archive_files,
+                dead_letters.fetch_retry_backlog):
+        with_saved = collections.Counter(tuple(r) for r in job(spark, str(tables)).collect())
+        hashed = collections.Counter(tuple(r) for r in job(spark, odd).collect())
+        assert with_saved == hashed, job.__name__

@@ -6,7 +6,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from writflow.operators.fetch import attach_content, attach_digests
+from writflow.operators.fetch import attach_content, attach_digests, store_digests
 
 N = 6000
 
@@ -56,7 +56,7 @@ def test_skewed_lookup_is_exact(skew_session):
     got = {r.msg_id: (r.fetched, bytes(r.content) if r.content is not None else None)
            for r in attach_content(requests, store).collect()}
     assert got == {i: (loc in docs, docs.get(loc)) if loc is not None else (False, None) for i, loc in rows}
-    dig = attach_digests(requests, store)
+    dig = attach_digests(requests, store_digests(store))
     counts = dig.groupBy("fetched").count().collect()
     assert sum(r["count"] for r in counts) == N
     out = io.StringIO()
@@ -68,7 +68,7 @@ def test_skewed_lookup_is_exact(skew_session):
 def test_null_locators_are_spread_not_piled(skew_session):
     spark = skew_session
     _, _, requests, store = _data(spark)
-    joined = attach_digests(requests, store)
+    joined = attach_digests(requests, store_digests(store))
     keyed = requests.withColumn("k", F.coalesce("ws_c_nr", F.concat(F.lit("\u0000"), F.xxhash64("msg_id", "ws_c_nr").cast("string"))))
     per_part = keyed.repartition(8, "k").where(F.col("ws_c_nr").isNull()).groupBy(F.spark_partition_id()).count().collect()
     assert len(per_part) > 1

@@ -68,13 +68,13 @@ def store_digests(store: DataFrame) -> DataFrame:
     return store.select("locator", size_bytes(c).alias("size"), md5_hex(c).alias("md5"))
 
 
-def attach_digests(requests: DataFrame, store: DataFrame, locator_col: str = LOCATOR) -> DataFrame:
+def attach_digests(requests: DataFrame, digests: DataFrame, locator_col: str = LOCATOR) -> DataFrame:
     """Add `fetched`, `size` and `md5` without moving any content.
 
-    The digests are computed on the store side before the join, so only a few
-    dozen bytes per entry are shuffled instead of whole documents.
+    `digests` is `(locator, size, md5)` per store entry (see `store_digests`),
+    so only a few dozen bytes per entry are shuffled instead of whole documents.
     """
-    side = store_digests(store).withColumnRenamed("locator", "_store_locator")
+    side = digests.select(F.col("locator").alias("_store_locator"), "size", "md5")
     out = _lookup(requests, side, locator_col)
     fetched = F.col("_store_locator").isNotNull() & F.col("size").isNotNull()
     return out.withColumns(

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from writflow.functions.binary import md5_hex, size_bytes
-from writflow.operators.fetch import store_digests
 from writflow.session import checkpoint_root
-from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, document_store
+from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, document_digests
 
 # Expected-result SQL (DuckDB) for the jobs over the archive listing, whose paths
 # start with the 15-character root /srv/wsarchive/.
@@ -209,7 +208,7 @@ def stale_archive_files(spark: SparkSession, tables_dir: str, root: str = ARCHIV
     files = _listing(spark, tables_dir, root).select(
         "rel_path", md5_hex(F.col("content")).alias("f_md5"), size_bytes(F.col("content")).alias("f_size")
     ).withColumn("locator", file_locator(F.col("rel_path")))
-    store = store_digests(document_store(spark, tables_dir)).withColumn("_in", F.lit(True))
+    store = document_digests(spark, tables_dir).withColumn("_in", F.lit(True))
     status = (
         F.when(F.col("_in").isNull(), F.lit("not_in_store"))
         .when((F.col("md5") == F.col("f_md5")) & (F.col("size") == F.col("f_size")), F.lit("same"))

@@ -13,7 +13,7 @@ from writflow.operators.parse import parse_requests
 from writflow.plans.envelopes import WRITE_ERROR, archive_envelope_rows
 from writflow.schema import STAGE_FETCH, STAGE_PARSE, STAGE_WRITE
 from writflow.session import new_scratch_dir
-from writflow.sources.tables import BAD_INPUT_TOPIC, FETCH_FAILED_TOPIC, dead_letters, document_store
+from writflow.sources.tables import BAD_INPUT_TOPIC, FETCH_FAILED_TOPIC, dead_letters, document_digests, document_store
 
 
 def with_stage(letters: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def fetch_retry_backlog(spark: SparkSession, tables_dir: str, as_of: str | None
     letters = dead_letters(spark, tables_dir)
     fetch_letters = letters.where(F.col("topic") == FETCH_FAILED_TOPIC).select("msg_id", "arrival_ts", "value")
     parsed = parse_requests(fetch_letters)
-    digests = attach_digests(parsed, document_store(spark, tables_dir))
+    digests = attach_digests(parsed, document_digests(spark, tables_dir))
     if as_of is None:
         as_of_ts = letters.agg(F.max("arrival_ts")).first()[0]
     else:

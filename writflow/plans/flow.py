@@ -15,10 +15,10 @@ from writflow.functions.binary import utf8_text
 from writflow.functions.json import envelope_json, request_json
 from writflow.operators.archive import run_date_column, undated_path, with_archive_paths
 from writflow.operators.envelope import encode_documents as encode_rows
-from writflow.operators.fetch import attach_content, attach_digests, store_digests
+from writflow.operators.fetch import attach_content, attach_digests
 from writflow.operators.parse import parse_requests as parse_rows
 from writflow.schema import MAX_MESSAGE_BYTES, REQUEST_FIELDS, STAGE_FETCH, STAGE_PARSE, STAGE_WRITE
-from writflow.sources.tables import document_store, request_messages
+from writflow.sources.tables import document_digests, document_store, request_messages
 
 OUTPUT = "output"
 PARSE_ERROR = "parse_error"
@@ -35,7 +35,7 @@ def _valid(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
 
 def fetched_digests(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Valid requests with `fetched`, `size` and `md5` of their document."""
-    return attach_digests(_valid(spark, tables_dir, *extra), document_store(spark, tables_dir))
+    return attach_digests(_valid(spark, tables_dir, *extra), document_digests(spark, tables_dir))
 
 
 def fetched_content(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
@@ -115,7 +115,7 @@ def routed(spark: SparkSession, tables_dir: str, run_date: str | None = None, *e
     output rows whose path passes the archive rules.
     """
     parsed = _parsed(spark, tables_dir, *extra)
-    digests = attach_digests(parsed, document_store(spark, tables_dir))
+    digests = attach_digests(parsed, document_digests(spark, tables_dir))
     rows = with_archive_paths(digests, run_date_column(run_date))
     outcome = (
         F.when(~F.col("valid"), F.lit(PARSE_ERROR))
@@ -201,7 +201,7 @@ def unrequested_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     wanted = _valid(spark, tables_dir).select(F.col("ws_c_nr").alias("locator")).where(
         F.col("locator").isNotNull()
     ).distinct()
-    return store_digests(document_store(spark, tables_dir)).join(wanted, "locator", "left_anti").select(
+    return document_digests(spark, tables_dir).join(wanted, "locator", "left_anti").select(
         "locator", "size"
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from writflow.functions.binary import content_kind, is_valid_utf8, replacement_count, size_bytes, utf8_text
 from writflow.operators.fetch import store_digests
-from writflow.sources.tables import document_store
+from writflow.sources.tables import document_digests, document_store
 
 # Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # store jobs return; the tests compare the jobs with it.
@@ -36,7 +36,7 @@ def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     Contents are grouped by (MD5, size), computed where the store is read, so
     the shuffle carries digests, never document bytes.
     """
-    digests = store_digests(document_store(spark, tables_dir)).where(F.col("size") > 0)
+    digests = document_digests(spark, tables_dir).where(F.col("size") > 0)
     return (
         digests.groupBy("md5", "size")
         .agg(F.count("*").alias("locators"), F.min("locator").alias("first_locator"))

@@ -12,6 +12,7 @@ DOCUMENT_STORE = "document_store"
 PUBLISHED_ENVELOPES = "published_envelopes"
 DEAD_LETTERS = "dead_letters"
 ARCHIVE_FILES = "archive_files"
+DOCUMENT_DIGESTS = "document_digests"
 
 # The root under which archive_files paths were listed.
 ARCHIVE_LISTING_ROOT = "/srv/wsarchive/"
@@ -51,6 +52,23 @@ def document_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, DOCUMENT_STORE)
 
 
+def document_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`(locator, size, md5)` per stored document.
+
+    Hashing the store means reading every document, which is most of the
+    data, so a deployment keeps the output of the `content_digests` job as
+    `document_digests.parquet` in the tables folder (refreshed whenever the
+    store changes) and every job that only needs sizes and digests reads that
+    instead. Without it the store is hashed on the fly.
+    """
+    from writflow.operators.fetch import store_digests
+
+    path = table_path(tables_dir, DOCUMENT_DIGESTS)
+    if os.path.exists(path):
+        return spark.read.parquet(path).select("locator", "size", "md5")
+    return store_digests(document_store(spark, tables_dir))
+
+
 def published_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PUBLISHED_ENVELOPES)
 

@@ -22,7 +22,7 @@ from writflow.operators.parse import parse_requests
 from writflow.plans.envelopes import WRITE_ERROR, archive_envelope_rows
 from writflow.schema import DEFAULT_GATE_HOURS, MESSAGE_TYPE, STAGE_WRITE
 from writflow.session import new_scratch_dir
-from writflow.sources.tables import PUBLISHED_ENVELOPES, REQUEST_MESSAGES, document_store, stream_table
+from writflow.sources.tables import PUBLISHED_ENVELOPES, REQUEST_MESSAGES, document_digests, stream_table
 from writflow.sources.topics import Destination
 from writflow.streaming.clock import ArrivalClock, WallClock, is_open, next_opening
 
@@ -39,7 +39,7 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def routed_stream(messages: DataFrame, store: DataFrame, date) -> DataFrame:
+def routed_stream(messages: DataFrame, digests: DataFrame, date) -> DataFrame:
     """Each streamed record's destinations in the ingestion, one row per (record, destination).
 
     The store is joined as a static table (a stream-static join), by digest,
@@ -47,7 +47,7 @@ def routed_stream(messages: DataFrame, store: DataFrame, date) -> DataFrame:
     file cannot be written also goes to write_errors.
     """
     parsed = parse_requests(messages)
-    rows = with_archive_paths(attach_digests(parsed, store), date)
+    rows = with_archive_paths(attach_digests(parsed, digests), date)
     primary = (
         F.when(~F.col("valid"), F.lit("parse_errors"))
         .when(~F.col("fetched"), F.lit("fetch_errors"))
@@ -68,7 +68,7 @@ def stream_dead_letter_counts(
     """
     folder = folder or new_scratch_dir(spark, "routing-counts")
     msgs = stream_table(spark, tables_dir, REQUEST_MESSAGES, MESSAGE_TYPE)
-    routed = routed_stream(msgs, document_store(spark, tables_dir), run_date_column(run_date))
+    routed = routed_stream(msgs, document_digests(spark, tables_dir), run_date_column(run_date))
     counts = routed.groupBy("destination").agg(F.count("*").alias("records"))
     snapshot = os.path.join(folder, "counts")
 
@@ -97,7 +97,7 @@ def stream_hourly_published(spark: SparkSession, tables_dir: str, folder: str |
     folder = folder or new_scratch_dir(spark, "hourly-published")
     msgs = stream_table(spark, tables_dir, REQUEST_MESSAGES, MESSAGE_TYPE)
     parsed = parse_requests(msgs).where(F.col("valid"))
-    fetched = attach_digests(parsed, document_store(spark, tables_dir)).where(F.col("fetched"))
+    fetched = attach_digests(parsed, document_digests(spark, tables_dir)).where(F.col("fetched"))
     hourly = fetched.groupBy(F.window("arrival_ts", "1 hour").alias("w")).agg(
         F.count("*").alias("published"), F.sum("size").cast("bigint").alias("bytes")
     )
