@@ -320,3 +320,27 @@ def test_saved_digests_give_the_same_results(spark, odd, tmp_path):
         with_saved = collections.Counter(tuple(r) for r in job(spark, str(tables)).collect())
         hashed = collections.Counter(tuple(r) for r in job(spark, odd).collect())
         assert with_saved == hashed, job.__name__
+
+
+def test_archive_orphans(spark, odd, recs):
+    named = set()
+    for _, _, _, f in recs:
+        if f and f["ws_c_nr"] is not None:
+            named.add(brute.archive_dir(f, "x")[:-2] + brute.archive_name(f))
+    for r in spark.read.parquet(f"{odd}/published_envelopes.parquet").collect():
+        pairs = brute.object_pairs(r.value, lenient=False)
+        bean = dict(pairs).get("wsBean") if pairs else None
+        if bean is None or bean[0] != "obj":
+            continue
+        f = brute.fields_from_pairs(bean[1])
+        if f["ws_c_nr"] is not None:
+            named.add(brute.archive_dir(f, "x")[:-2] + brute.archive_name(f))
+    want = set()
+    for r in spark.read.parquet(f"{odd}/archive_files.parquet").collect():
+        rel = r.path[len("/srv/wsarchive/"):]
+        parts = rel.split("/")
+        doc = "/".join(parts[:3] + parts[4:])
+        if doc not in named:
+            want.add((rel, doc, r.length))
+    got = {tuple(r) for r in envelopes.archive_orphans(spark, odd).collect()}
+    assert got == want

@@ -34,7 +34,7 @@ JOBS = {
                  "content_size_quantiles"]),
         (archive, ["read_archive", "archive_inventory", "archive_catalog_upsert", "stale_archive_files"]),
         (envelopes, ["decode_documents", "duplicate_publications", "validate_envelopes", "archive_envelopes",
-                     "archive_reconcile"]),
+                     "archive_reconcile", "archive_orphans"]),
         (dead_letters, ["route_dead_letters", "dead_letter_counts", "rearchive_write_errors", "replay_fetch_errors",
                         "fetch_retry_backlog"]),
     ]

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from writflow.functions.binary import md5_hex, size_bytes
+from writflow.functions.json import bean_field, with_envelope_parts
 from writflow.operators.archive import run_date_column, undated_path, with_archive_paths, write_files
 from writflow.operators.envelope import decode_envelopes
+from writflow.operators.parse import parse_requests
 from writflow.plans.archive import doc_path_of, relative_path
+from writflow.schema import REQUEST_FIELDS
 from writflow.session import new_scratch_dir
-from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, published_envelopes
+from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, published_envelopes, request_messages
 
 # Expected-result SQL (DuckDB): envelope texts published more than once.
 REPEATED_ENVELOPES_SQL = """
@@ -174,3 +177,30 @@ def archive_reconcile(spark: SparkSession, tables_dir: str, root: str = ARCHIVE_
         F.when(F.col("_same"), F.lit("archived")).when(F.col("_present"), F.lit("differs")).otherwise(F.lit("missing"))
     )
     return per_doc.join(present, "doc_path", "left").select("doc_path", status.alias("status"))
+
+
+def archive_orphans(spark: SparkSession, tables_dir: str, root: str = ARCHIVE_LISTING_ROOT) -> DataFrame:
+    """Archived files whose document no valid request and no published envelope names.
+
+    Documents are matched on their path without the date directory. Such files
+    are left over from renamed or withdrawn documents and are candidates for
+    clean-up. Only the request fields of envelopes are read; their content is
+    not decoded.
+    """
+    requested = (
+        parse_requests(request_messages(spark, tables_dir).select("value"))
+        .where(F.col("valid") & F.col("ws_c_nr").isNotNull())
+        .select(undated_path().alias("doc_path"))
+    )
+    beans = with_envelope_parts(published_envelopes(spark, tables_dir).select("value"), "value")
+    beans = beans.where(F.col("is_object") & F.col("bean_newest").isNotNull()).select(
+        *[bean_field(n).alias(n) for n in REQUEST_FIELDS]
+    )
+    published = beans.where(F.col("ws_c_nr").isNotNull()).select(undated_path().alias("doc_path"))
+    named = requested.unionByName(published).distinct()
+    files = archive_files(spark, tables_dir).select(relative_path(F.col("path"), root).alias("rel_path"), "length")
+    return (
+        files.withColumn("doc_path", doc_path_of(F.col("rel_path")))
+        .join(named, "doc_path", "left_anti")
+        .select("rel_path", "doc_path", F.col("length").alias("size"))
+    )
