@@ -37,7 +37,14 @@ def read_requests(
     options = dict(options or {})
     reader = spark.readStream if stream else spark.read
     if fmt == "kafka":
-        opts = {"subscribe": source, "startingOffsets": "earliest", **options}
+        # A topic has few partitions; minPartitions splits each micro-batch's
+        # offset ranges so every core of the cluster takes a share.
+        opts = {
+            "subscribe": source,
+            "startingOffsets": "earliest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **options,
+        }
         raw = reader.format("kafka").options(**opts).load()
         return raw.select(
             F.lit(None).cast("bigint").alias("msg_id"),

@@ -36,6 +36,7 @@ from writflow.operators.gate import gate_by_hour
 from writflow.operators.parse import parse_requests
 from writflow.plans.flow import fetch_failure_reason, parse_failure_reason
 from writflow.schema import REQUEST_FIELDS, STAGE_FETCH, STAGE_PARSE, STAGE_WRITE
+from writflow.sources.tables import spread
 from writflow.sources.topics import Destination
 from writflow.streaming.clock import ArrivalClock, WallClock, is_open, next_opening
 
@@ -119,10 +120,15 @@ class IngestBatch:
             self.listener(output, batch_id)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        # With the gate on the batch is read twice (its latest arrival, then
-        # the ingestion), so it is kept; otherwise it is read once, into the
-        # persisted report.
-        batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK) if self.gate is not None else batch_df
+        # A micro-batch has as many partitions as the source gives it (a few
+        # topic partitions, or one small file); parsing, fetching and writing
+        # cost far more than moving request rows, so it is spread over the
+        # cores. With the gate on the batch is read twice (its latest arrival,
+        # then the ingestion), so it is kept; otherwise it is read once, into
+        # the persisted report.
+        batch = spread(batch_df)
+        if self.gate is not None:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         report = None
         try:
             if self.gate is not None:
@@ -175,7 +181,7 @@ class IngestBatch:
         finally:
             if report is not None:
                 report.unpersist()
-            if batch is not batch_df:
+            if self.gate is not None:
                 batch.unpersist()
 
 

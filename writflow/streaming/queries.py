@@ -22,7 +22,7 @@ from writflow.operators.parse import parse_requests
 from writflow.plans.envelopes import WRITE_ERROR, archive_envelope_rows
 from writflow.schema import DEFAULT_GATE_HOURS, MESSAGE_TYPE, STAGE_WRITE
 from writflow.session import new_scratch_dir
-from writflow.sources.tables import PUBLISHED_ENVELOPES, REQUEST_MESSAGES, document_digests, stream_table
+from writflow.sources.tables import PUBLISHED_ENVELOPES, REQUEST_MESSAGES, document_digests, spread, stream_table
 from writflow.sources.topics import Destination
 from writflow.streaming.clock import ArrivalClock, WallClock, is_open, next_opening
 
@@ -158,7 +158,7 @@ def stream_archive_envelopes(
     date = F.to_date(F.lit(run_date)) if run_date else F.to_date("_stamp")
 
     def archive(batch: DataFrame, batch_id: int) -> None:
-        rows = archive_envelope_rows(batch.select("msg_id", "value", "_stamp"), root, date)
+        rows = archive_envelope_rows(spread(batch.select("msg_id", "value", "_stamp")), root, date)
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             reports.write(rows.select("msg_id", "rel_path", "status", "size", "md5"), "report", batch_id)
