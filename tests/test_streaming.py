@@ -10,7 +10,7 @@ from tests import brute
 from writflow.operators.archive import list_files
 from writflow.operators.fetch import fetch_from_service
 from writflow.plans import envelopes, flow, ingest, requests
-from writflow.sources.topics import Destination, kafka_producer_options, read_requests
+from writflow.sources.topics import Destination, kafka_producer_options, kafka_record_id, read_requests
 from writflow.streaming import queries as streams
 from writflow.streaming.ingest import read_outputs
 
@@ -186,3 +186,9 @@ def test_kafka_options_are_keyless_gzip_with_large_messages():
     opts = kafka_producer_options("broker:9092", "out")
     assert opts["topic"] == "out" and opts["kafka.compression.type"] == "gzip"
     assert opts["kafka.max.request.size"] == "214748364"
+
+
+def test_kafka_record_ids_follow_the_position(spark):
+    df = spark.createDataFrame([(0, 0), (0, 1), (11, 5), (11, 5)], "p int, o long")
+    ids = [r[0] for r in df.select(kafka_record_id(F.col("p"), F.col("o"))).collect()]
+    assert ids == [0, 1, 11 * 2**40 + 5, 11 * 2**40 + 5]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from writflow.schema import MESSAGE_TYPE, PRODUCER_OPTIONS
@@ -47,7 +47,7 @@ def read_requests(
         }
         raw = reader.format("kafka").options(**opts).load()
         return raw.select(
-            F.lit(None).cast("bigint").alias("msg_id"),
+            kafka_record_id(F.col("partition"), F.col("offset")).alias("msg_id"),
             F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").cast("timestamp_ntz").alias("arrival_ts"),
@@ -68,6 +68,16 @@ def read_requests(
     return df.select("msg_id", "msg_partition", "msg_offset", "arrival_ts", "value")
 
 
+def kafka_record_id(partition: Column, offset: Column) -> Column:
+    """A record's ingest id from its position: partition * 2^40 + offset.
+
+    A topic record is identified by (partition, offset), so a record delivered
+    again gets the same id. Offsets below 2^40 (about 10^12 per partition) and
+    partitions below 2^23 keep ids distinct.
+    """
+    return (partition.cast("bigint") * F.lit(1 << 40) + offset).cast("bigint")
+
+
 def kafka_producer_options(brokers: str, topic: str, extra: dict[str, str] | None = None) -> dict[str, str]:
     """Options for publishing to `topic`: brokers, producer limits, gzip."""
     return {"kafka.bootstrap.servers": brokers, "topic": topic, **PRODUCER_OPTIONS, **(extra or {})}
