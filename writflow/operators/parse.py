@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from writflow.functions.json import with_request_fields
 from writflow.schema import REQUEST_FIELDS
@@ -22,7 +21,3 @@ def parse_requests(messages: DataFrame, value_col: str = "value") -> DataFrame:
     existing = [c for c in messages.columns if c not in ("valid",) + REQUEST_FIELDS]
     return with_request_fields(messages, value_col, existing)
 
-
-def valid_requests(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Only the messages that parse, with their request fields."""
-    return parse_requests(messages, value_col).where(F.col("valid"))

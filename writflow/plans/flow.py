@@ -17,6 +17,7 @@ from writflow.operators.archive import run_date_column, undated_path, with_archi
 from writflow.operators.envelope import encode_documents as encode_rows
 from writflow.operators.fetch import attach_content, attach_digests
 from writflow.operators.parse import parse_requests as parse_rows
+from writflow.plans.requests import valid_requests
 from writflow.schema import MAX_MESSAGE_BYTES, REQUEST_FIELDS, STAGE_FETCH, STAGE_PARSE, STAGE_WRITE
 from writflow.sources.tables import document_digests, document_store, request_messages
 
@@ -29,18 +30,14 @@ def _parsed(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     return parse_rows(request_messages(spark, tables_dir).select("msg_id", "value", *extra))
 
 
-def _valid(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
-    return _parsed(spark, tables_dir, *extra).where(F.col("valid"))
-
-
 def fetched_digests(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Valid requests with `fetched`, `size` and `md5` of their document."""
-    return attach_digests(_valid(spark, tables_dir, *extra), document_digests(spark, tables_dir))
+    return attach_digests(valid_requests(spark, tables_dir, *extra), document_digests(spark, tables_dir))
 
 
 def fetched_content(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Valid requests with `fetched` and `content`."""
-    return attach_content(_valid(spark, tables_dir, *extra), document_store(spark, tables_dir))
+    return attach_content(valid_requests(spark, tables_dir, *extra), document_store(spark, tables_dir))
 
 
 def parse_failure_reason(value: Column) -> Column:
@@ -129,13 +126,13 @@ def routed(spark: SparkSession, tables_dir: str, run_date: str | None = None, *e
 
 def archive_dirs(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Per valid record: its dated archive directory host/database/schema/yyyy-MM-dd/."""
-    rows = with_archive_paths(_valid(spark, tables_dir), run_date_column(run_date))
+    rows = with_archive_paths(valid_requests(spark, tables_dir), run_date_column(run_date))
     return rows.select("msg_id", "archive_dir")
 
 
 def archive_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid record: its archive file name (null when the locator is null)."""
-    rows = with_archive_paths(_valid(spark, tables_dir), run_date_column(None))
+    rows = with_archive_paths(valid_requests(spark, tables_dir), run_date_column(None))
     return rows.select("msg_id", "file_name")
 
 
@@ -198,7 +195,7 @@ def fetch_error_rate_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unrequested_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store entries that no valid request names, with their size."""
-    wanted = _valid(spark, tables_dir).select(F.col("ws_c_nr").alias("locator")).where(
+    wanted = valid_requests(spark, tables_dir).select(F.col("ws_c_nr").alias("locator")).where(
         F.col("locator").isNotNull()
     ).distinct()
     return document_digests(spark, tables_dir).join(wanted, "locator", "left_anti").select(
@@ -215,7 +212,7 @@ def locator_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed lookups whose locator matches a stored one up to surrounding blanks and case."""
     store = document_store(spark, tables_dir).select("locator")
     misses = (
-        _valid(spark, tables_dir)
+        valid_requests(spark, tables_dir)
         .where(F.col("ws_c_nr").isNotNull())
         .join(store, F.col("ws_c_nr") == F.col("locator"), "left_anti")
         .select("msg_id", F.col("ws_c_nr").alias("locator"))
@@ -272,7 +269,7 @@ def locator_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     each such document ends up as several files. Counts are combined
     map-side, so a hot document adds one partial row per task.
     """
-    valid = _valid(spark, tables_dir).where(F.col("ws_c_nr").isNotNull())
+    valid = valid_requests(spark, tables_dir).where(F.col("ws_c_nr").isNotNull())
     rows = valid.select("ws_c_nr", undated_path().alias("doc_path"), F.struct(*REQUEST_FIELDS).alias("request"))
     return (
         rows.groupBy(F.col("ws_c_nr").alias("locator"))

@@ -70,6 +70,7 @@ def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_requests(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
+    """The request messages that parse, with msg_id, the raw value, `extra` columns and the fields."""
     msgs = request_messages(spark, tables_dir).select("msg_id", "value", *extra)
     return parse_rows(msgs).where(F.col("valid"))
 
