@@ -120,3 +120,28 @@ def test_one_service_call_per_request_feeds_every_output(spark, tmp_path):
     IngestBatch(str(tmp_path / "archive"), dests, client_factory=CountingFactory(calls), run_date="2026-04-01")(batch, 0)
     with_locator = sum(1 for _, v in MESSAGES if (brute.parse_request(v) or {}).get("ws_c_nr") is not None)
     assert calls.value == with_locator
+
+
+def test_bucketed_store_reads_only_needed_buckets(spark, tmp_path):
+    import contextlib
+    import io
+    import re
+
+    from writflow.sources.tables import BucketedStore
+
+    docs = spark.createDataFrame(list(DOCS.items()) + [(f"other-{i}", b"x") for i in range(200)], "locator string, content binary")
+    bucketed = BucketedStore.write(docs, str(tmp_path / "store"), buckets=16)
+    batch = spark.createDataFrame(MESSAGES, "msg_id long, value string")
+    dests = IngestDestinations.under(str(tmp_path / "topics"))
+    IngestBatch(str(tmp_path / "archive"), dests, store=bucketed, run_date="2026-04-01")(batch, 0)
+    got = collections.Counter((r.destination, r.value) for r in read_outputs(spark, dests).collect())
+    assert got == _expected()
+
+    wanted = spark.createDataFrame([("a/1.txt",), ("empty",), (None,)], "ws_c_nr string")
+    part = bucketed.for_locators(wanted, "ws_c_nr")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        part.explain()
+    assert re.search(r"PartitionFilters: \[bucket#\d+ IN \(\d+(,\d+)*\)\]", out.getvalue())
+    assert {r.locator for r in part.collect()} >= {"a/1.txt", "empty"}
+    assert part.count() < docs.count()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from writflow.operators.fetch import store_digests
 
 REQUEST_MESSAGES = "request_messages"
 DOCUMENT_STORE = "document_store"
@@ -61,8 +63,6 @@ def document_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     store changes) and every job that only needs sizes and digests reads that
     instead. Without it the store is hashed on the fly.
     """
-    from writflow.operators.fetch import store_digests
-
     path = table_path(tables_dir, DOCUMENT_DIGESTS)
     if os.path.exists(path):
         return spark.read.parquet(path).select("locator", "size", "md5")
@@ -89,3 +89,52 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema) -> Dat
         .option("pathGlobFilter", f"{name}.parquet")
         .parquet(tables_dir)
     )
+
+
+def locator_bucket(locator: Column, buckets: int) -> Column:
+    """The store bucket of a locator: a hash of it modulo `buckets`."""
+    return F.pmod(F.xxhash64(locator), F.lit(buckets)).cast("int")
+
+
+class BucketedStore:
+    """A document store laid out for lookups by locator.
+
+    The store is written once, partitioned into `buckets` folders by a hash of
+    the locator and sorted by locator inside each. A lookup for a set of
+    requests first collects which buckets they need — at most `buckets`
+    small integers, whatever the number of requests — and then reads only
+    those folders, so a streaming micro-batch no longer scans the whole store.
+    """
+
+    BUCKET = "bucket"
+
+    def __init__(self, path: str, buckets: int) -> None:
+        self.path = path
+        self.buckets = buckets
+
+    @classmethod
+    def write(cls, store: DataFrame, path: str, buckets: int = 1024) -> BucketedStore:
+        (
+            store.withColumn(cls.BUCKET, locator_bucket(F.col("locator"), buckets))
+            .repartition(cls.BUCKET)
+            .sortWithinPartitions("locator")
+            .write.partitionBy(cls.BUCKET)
+            .parquet(path)
+        )
+        return cls(path, buckets)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole store as `(locator, content)`."""
+        return spark.read.parquet(self.path).select("locator", "content")
+
+    def for_locators(self, requests: DataFrame, locator_col: str) -> DataFrame:
+        """The store entries of the buckets `requests` need, as `(locator, content)`."""
+        needed = (
+            requests.where(F.col(locator_col).isNotNull())
+            .select(locator_bucket(F.col(locator_col), self.buckets).alias("b"))
+            .distinct()
+            .collect()
+        )
+        spark = requests.sparkSession
+        store = spark.read.parquet(self.path)
+        return store.where(F.col(self.BUCKET).isin([r.b for r in needed])).select("locator", "content")

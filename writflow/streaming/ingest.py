@@ -36,7 +36,7 @@ from writflow.operators.gate import gate_by_hour
 from writflow.operators.parse import parse_requests
 from writflow.plans.flow import fetch_failure_reason, parse_failure_reason
 from writflow.schema import REQUEST_FIELDS, STAGE_FETCH, STAGE_PARSE, STAGE_WRITE
-from writflow.sources.tables import spread
+from writflow.sources.tables import BucketedStore, spread
 from writflow.sources.topics import Destination
 from writflow.streaming.clock import ArrivalClock, WallClock, is_open, next_opening
 
@@ -70,8 +70,9 @@ class IngestDestinations:
 class IngestBatch:
     """The `foreachBatch` function of the ingestion.
 
-    `store` is a `(locator, content)` table; alternatively `client_factory`
-    builds one service client per task. `listener(output, batch_id)` is called
+    `store` is a `(locator, content)` table, or a `BucketedStore` so that each
+    batch reads only the part of the store it needs; alternatively
+    `client_factory` builds one service client per task. `listener(output, batch_id)` is called
     after each output of a batch is written.
     """
 
@@ -79,7 +80,7 @@ class IngestBatch:
         self,
         root: str,
         destinations: IngestDestinations,
-        store: DataFrame | None = None,
+        store: DataFrame | BucketedStore | None = None,
         client_factory: Callable[[], DocumentClient] | None = None,
         run_date: str | None = None,
         gate: tuple[int, int] | None = None,
@@ -134,7 +135,9 @@ class IngestBatch:
             if self.gate is not None:
                 self.wait_for_opening(batch)
             parsed = parse_requests(batch)
-            if self.store is not None:
+            if isinstance(self.store, BucketedStore):
+                fetched = attach_content(parsed, self.store.for_locators(parsed, "ws_c_nr"))
+            elif self.store is not None:
                 fetched = attach_content(parsed, self.store)
             else:
                 fetched = fetch_from_service(parsed, self.client_factory, partitions=self.fetch_partitions)
@@ -190,7 +193,7 @@ def start_ingest(
     root: str,
     destinations: IngestDestinations,
     checkpoint: str,
-    store: DataFrame | None = None,
+    store: DataFrame | BucketedStore | None = None,
     client_factory: Callable[[], DocumentClient] | None = None,
     run_date: str | None = None,
     gate: tuple[int, int] | None = None,
