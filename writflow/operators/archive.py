@@ -247,16 +247,20 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     schema = "kind string, rel_path string, size bigint"
     frontier = spark.createDataFrame([("",)], "dir string")
+    folders = 1
     levels = []
     files = None
     while True:
-        wide = frontier.count() >= 4 * cores
+        wide = folders >= 4 * cores
         listed = frontier.repartition(cores).mapInPandas(_list_level(root, walk=wide), schema).persist()
         levels.append(listed)
         level_files = listed.where(F.col("kind") == "file").select("rel_path")
         files = level_files if files is None else files.unionByName(level_files)
         frontier = listed.where(F.col("kind") == "dir").select(F.col("rel_path").alias("dir"))
-        if wide or frontier.isEmpty():
+        if wide:
+            break
+        folders = frontier.count()
+        if folders == 0:
             break
     stable = files.checkpoint(eager=True)
     for level in levels:

@@ -114,8 +114,8 @@ def write_files(
     )
     one_per_path = paths.groupBy("rel_path").agg(F.max("ws_c_nr").alias("ws_c_nr"))
     with_bytes = attach_content(one_per_path, document_store(spark, tables_dir)).where(F.col("fetched"))
-    report_dir = new_scratch_dir(spark, "write-report")
-    write_rows(with_bytes.select("rel_path", "content"), root).write.mode("overwrite").parquet(report_dir)
+    # The count is the action that runs the writer; the files are the result.
+    write_rows(with_bytes.select("rel_path", "content"), root).count()
     return list_files(spark, root)
 
 
