@@ -1,7 +1,8 @@
 """Command line: run the ingestion or any batch job.
 
     python -m writflow ingest --tables DIR --folder DIR [--gate 22 5] [--run-date yyyy-MM-dd]
-    python -m writflow stream --topic T --brokers B --root DIR --checkpoint DIR --store-table NAME
+    python -m writflow stream --topic T --brokers B --root DIR --checkpoint DIR
+        (--store-table NAME | --bucketed-store DIR [--buckets N])
         --output-topic T --parse-error-topic T --fetch-error-topic T --write-error-topic T
         [--gate 22 5] [--trigger "1 minute"]
     python -m writflow job NAME --tables DIR --out DIR
@@ -16,6 +17,7 @@ import sys
 
 from writflow.plans import archive, dead_letters, envelopes, flow, ingest, requests, store
 from writflow.session import build_session
+from writflow.sources.tables import BucketedStore
 from writflow.sources.topics import Destination, read_requests
 from writflow.streaming.ingest import IngestDestinations, start_ingest
 
@@ -53,9 +55,13 @@ def main(argv: list[str] | None = None) -> int:
     p_ingest.add_argument("--run-date")
 
     p_stream = sub.add_parser("stream", help="ingest a Kafka request topic continuously")
-    for name in ["topic", "brokers", "root", "checkpoint", "store-table", "output-topic", "parse-error-topic",
+    for name in ["topic", "brokers", "root", "checkpoint", "output-topic", "parse-error-topic",
                  "fetch-error-topic", "write-error-topic"]:
         p_stream.add_argument(f"--{name}", required=True)
+    store_choice = p_stream.add_mutually_exclusive_group(required=True)
+    store_choice.add_argument("--store-table", help="a (locator, content) table in the catalog")
+    store_choice.add_argument("--bucketed-store", help="a folder written by BucketedStore.write")
+    p_stream.add_argument("--buckets", type=int, default=1024, help="bucket count of --bucketed-store")
     p_stream.add_argument("--gate", nargs=2, type=int, metavar=("START", "STOP"))
     p_stream.add_argument("--trigger", default="1 minute")
 
@@ -79,9 +85,12 @@ def main(argv: list[str] | None = None) -> int:
             write_errors=Destination(args.write_error_topic, "kafka", kafka),
         )
         messages = read_requests(spark, args.topic, "kafka", options=kafka)
+        if args.bucketed_store:
+            store = BucketedStore(args.bucketed_store, args.buckets)
+        else:
+            store = spark.table(args.store_table)
         query = start_ingest(messages, root=args.root, destinations=dests, checkpoint=args.checkpoint,
-                             store=spark.table(args.store_table), gate=tuple(args.gate) if args.gate else None,
-                             trigger=args.trigger)
+                             store=store, gate=tuple(args.gate) if args.gate else None, trigger=args.trigger)
         query.awaitTermination()
     else:
         JOBS[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
