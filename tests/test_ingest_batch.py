@@ -130,7 +130,9 @@ def test_bucketed_store_reads_only_needed_buckets(spark, tmp_path):
     from writflow.sources.tables import BucketedStore
 
     docs = spark.createDataFrame(list(DOCS.items()) + [(f"other-{i}", b"x") for i in range(200)], "locator string, content binary")
-    bucketed = BucketedStore.write(docs, str(tmp_path / "store"), buckets=16)
+    BucketedStore.write(docs, str(tmp_path / "store"), buckets=16)
+    bucketed = BucketedStore.open(str(tmp_path / "store"))
+    assert bucketed.buckets == 16
     batch = spark.createDataFrame(MESSAGES, "msg_id long, value string")
     dests = IngestDestinations.under(str(tmp_path / "topics"))
     IngestBatch(str(tmp_path / "archive"), dests, store=bucketed, run_date="2026-04-01")(batch, 0)

@@ -2,7 +2,7 @@
 
     python -m writflow ingest --tables DIR --folder DIR [--gate 22 5] [--run-date yyyy-MM-dd]
     python -m writflow stream --topic T --brokers B --root DIR --checkpoint DIR
-        (--store-table NAME | --bucketed-store DIR [--buckets N])
+        (--store-table NAME | --bucketed-store DIR)
         --output-topic T --parse-error-topic T --fetch-error-topic T --write-error-topic T
         [--gate 22 5] [--trigger "1 minute"]
     python -m writflow job NAME --tables DIR --out DIR
@@ -61,7 +61,6 @@ def main(argv: list[str] | None = None) -> int:
     store_choice = p_stream.add_mutually_exclusive_group(required=True)
     store_choice.add_argument("--store-table", help="a (locator, content) table in the catalog")
     store_choice.add_argument("--bucketed-store", help="a folder written by BucketedStore.write")
-    p_stream.add_argument("--buckets", type=int, default=1024, help="bucket count of --bucketed-store")
     p_stream.add_argument("--gate", nargs=2, type=int, metavar=("START", "STOP"))
     p_stream.add_argument("--trigger", default="1 minute")
 
@@ -86,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
         )
         messages = read_requests(spark, args.topic, "kafka", options=kafka)
         if args.bucketed_store:
-            store = BucketedStore(args.bucketed_store, args.buckets)
+            store = BucketedStore.open(args.bucketed_store)
         else:
             store = spark.table(args.store_table)
         query = start_ingest(messages, root=args.root, destinations=dests, checkpoint=args.checkpoint,

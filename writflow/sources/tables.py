@@ -121,8 +121,17 @@ class BucketedStore:
             .write.partitionBy(cls.BUCKET)
             .parquet(path)
         )
+        # The bucket count travels with the data; Parquet readers skip `_` files.
+        with open(os.path.join(path, "_BUCKETS"), "w") as fh:
+            fh.write(str(buckets))
         return cls(path, buckets)
 
+    @classmethod
+    def open(cls, path: str) -> BucketedStore:
+        """A store written by `write`, with the bucket count it was written with."""
+        with open(os.path.join(path, "_BUCKETS")) as fh:
+            return cls(path, int(fh.read().strip()))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole store as `(locator, content)`."""
         return spark.read.parquet(self.path).select("locator", "content")
