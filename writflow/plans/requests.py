@@ -209,15 +209,19 @@ def approx_distinct_locators_daily(
     """Estimated distinct requested locators per arrival day.
 
     A HyperLogLog sketch per day gives the estimate in one pass. Days whose
-    estimate is small are recounted exactly, so small counts are exact.
+    estimate is small are recounted exactly, so small counts are exact; the
+    recount selects those days' raw messages before parsing them, so it parses
+    only the small days.
     """
-    valid = valid_requests(spark, tables_dir, "arrival_ts").select(
-        F.to_date("arrival_ts").alias("day"), F.col("ws_c_nr")
-    )
-    approx = valid.groupBy("day").agg(F.approx_count_distinct("ws_c_nr", rsd).alias("approx"))
+    msgs = request_messages(spark, tables_dir).select("msg_id", "value", F.to_date("arrival_ts").alias("day"))
+
+    def locators(rows: DataFrame) -> DataFrame:
+        return parse_rows(rows).where(F.col("valid")).select("day", "ws_c_nr")
+
+    approx = locators(msgs).groupBy("day").agg(F.approx_count_distinct("ws_c_nr", rsd).alias("approx"))
     small_days = approx.where(F.col("approx") < exact_below).select("day")
     exact = (
-        valid.join(small_days, "day", "left_semi")
+        locators(msgs.join(small_days, "day", "left_semi"))
         .groupBy("day")
         .agg(F.count_distinct("ws_c_nr").alias("exact"))
     )
