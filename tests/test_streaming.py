@@ -192,3 +192,38 @@ def test_kafka_record_ids_follow_the_position(spark):
     df = spark.createDataFrame([(0, 0), (0, 1), (11, 5), (11, 5)], "p int, o long")
     ids = [r[0] for r in df.select(kafka_record_id(F.col("p"), F.col("o"))).collect()]
     assert ids == [0, 1, 11 * 2**40 + 5, 11 * 2**40 + 5]
+
+
+def test_stream_state_survives_a_restart(spark, odd, tmp_path):
+    msgs = spark.read.parquet(f"{odd}/request_messages.parquet").drop("msg_key")
+    cut = msgs.agg(F.percentile_approx("msg_id", 0.5)).first()[0]
+    inbox = tmp_path / "inbox"
+    msgs.where(F.col("msg_id") <= cut).coalesce(1).write.parquet(str(inbox / "part1"))
+    # The second part repeats every copy of some first-part records, as a replaying topic would.
+    replays = msgs.where(F.col("msg_id") <= cut).limit(25)
+    staged = tmp_path / "staging" / "part2"
+    msgs.where(F.col("msg_id") > cut).unionByName(replays).coalesce(1).write.parquet(str(staged))
+
+    def stream():
+        return read_requests(spark, str(inbox / "part*" / "*.parquet"))
+
+    counts_dir, dedupe_dir = str(tmp_path / "counts"), str(tmp_path / "dedupe")
+    os.makedirs(counts_dir)
+    os.makedirs(dedupe_dir)
+    streams.stream_dead_letter_counts(spark, odd, folder=counts_dir, messages=stream()).collect()
+    streams.stream_dedupe_requests(spark, odd, folder=dedupe_dir, messages=stream()).collect()
+    os.rename(staged, inbox / "part2")
+    day = dt.date.today().isoformat()
+    counts = {r.destination: r.records
+              for r in streams.stream_dead_letter_counts(spark, odd, folder=counts_dir, messages=stream()).collect()}
+    everything = msgs.unionByName(replays)
+    outcome = {r.msg_id: (r.outcome, r.archived) for r in flow.message_outcomes(spark, odd, run_date=day).collect()}
+    want = {"parse_errors": 0, "fetch_errors": 0, "output": 0, "write_errors": 0}
+    for r in everything.select("msg_id").collect():
+        kind, archived = outcome[r.msg_id]
+        want[{"parse_error": "parse_errors", "fetch_error": "fetch_errors", "output": "output"}[kind]] += 1
+        if kind == "output" and not archived:
+            want["write_errors"] += 1
+    assert counts == want
+    unique = streams.stream_dedupe_requests(spark, odd, folder=dedupe_dir, messages=stream()).collect()
+    assert len(unique) == len({r.msg_id for r in unique}) == msgs.select("msg_id").distinct().count()

@@ -59,15 +59,20 @@ def routed_stream(messages: DataFrame, digests: DataFrame, date) -> DataFrame:
 
 
 def stream_dead_letter_counts(
-    spark: SparkSession, tables_dir: str, run_date: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: str | None = None,
+    folder: str | None = None,
+    messages: DataFrame | None = None,
 ) -> DataFrame:
     """Running record counts per ingestion destination, kept in the checkpoint.
 
     The aggregation state is one row per destination; the complete counts are
-    rewritten after every batch.
+    rewritten after every batch. `messages` replaces the request table as the
+    stream; running again on the same `folder` continues the same counts.
     """
     folder = folder or new_scratch_dir(spark, "routing-counts")
-    msgs = stream_table(spark, tables_dir, REQUEST_MESSAGES, MESSAGE_TYPE)
+    msgs = messages if messages is not None else stream_table(spark, tables_dir, REQUEST_MESSAGES, MESSAGE_TYPE)
     routed = routed_stream(msgs, document_digests(spark, tables_dir), run_date_column(run_date))
     counts = routed.groupBy("destination").agg(F.count("*").alias("records"))
     snapshot = os.path.join(folder, "counts")
@@ -116,15 +121,18 @@ def stream_hourly_published(spark: SparkSession, tables_dir: str, folder: str |
     return spark.read.parquet(snapshot).select(F.col("w.start").alias("window_start"), "published", "bytes")
 
 
-def stream_dedupe_requests(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def stream_dedupe_requests(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, messages: DataFrame | None = None
+) -> DataFrame:
     """Records with each msg_id kept once; the set of seen ids lives in the checkpoint.
 
     Copies of a record are identical, including arrival time, and a replay
     may come arbitrarily late, so the de-duplication state is not expired by
-    a watermark: every id stays known across restarts.
+    a watermark: every id stays known across restarts (run again on the same
+    `folder`). `messages` replaces the request table as the stream.
     """
     folder = folder or new_scratch_dir(spark, "dedupe")
-    msgs = stream_table(spark, tables_dir, REQUEST_MESSAGES, MESSAGE_TYPE)
+    msgs = messages if messages is not None else stream_table(spark, tables_dir, REQUEST_MESSAGES, MESSAGE_TYPE)
     unique = msgs.dropDuplicates(["msg_id"]).select("msg_id", "arrival_ts", "value")
     _run(
         unique.writeStream.format("parquet")
