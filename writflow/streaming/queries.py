@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,7 +39,7 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def routed_stream(messages: DataFrame, digests: DataFrame, date) -> DataFrame:
+def routed_stream(messages: DataFrame, digests: DataFrame, date: Column) -> DataFrame:
     """Each streamed record's destinations in the ingestion, one row per (record, destination).
 
     The store is joined as a static table (a stream-static join), by digest,
