@@ -145,3 +145,17 @@ def test_envelope_example(spark):
     )
     row = decode_envelopes(df).collect()[0]
     assert row.ok and bytes(row.content) == b"hello" and row.fbId == "15" and row.ws_c_nr == "a/b.doc"
+
+
+def test_base64_file_must_be_a_json_string(spark):
+    # Envelopes made up for the test.
+    rows = [
+        (1, '{"base64File":"YQ==","wsBean":{"ws_c_nr":"a"}}'),
+        (2, '{"base64File":1234,"wsBean":{"ws_c_nr":"a"}}'),
+        (3, '{"wsBean":{"ws_c_nr":"a","note":"\\"base64File\\":\\"YQ\\""},"base64File":12}'),
+        (4, '{ "wsBean" : {"ws_c_nr":"a"} , "base64File" : "YWI=" }'),
+        (5, '{"base64File":null,"wsBean":{}}'),
+    ]
+    got = {r.msg_id: (r.ok, bytes(r.content) if r.content is not None else None)
+           for r in decode_envelopes(spark.createDataFrame(rows, "msg_id long, value string")).collect()}
+    assert got == {1: (True, b"a"), 2: (False, None), 3: (False, None), 4: (True, b"ab"), 5: (False, None)}

@@ -127,12 +127,18 @@ def with_envelope_parts(df: DataFrame, text_col: str) -> DataFrame:
         )
         .withColumn("_wf_bean_entries", entries_of(F.col("_wf_bean_arr")))
     )
+    # Spark gives non-string values their JSON text, so a number would pass for
+    # a string. In strict JSON an unescaped quote always delimits a string,
+    # so a key whose value is a string appears as `{` or `,`, then
+    # `"base64File"`, `:` and an opening quote; text inside a string cannot
+    # produce that sequence, because its quotes are escaped.
+    string_member = F.col(text_col).rlike(r'[{,]\s*"base64File"\s*:\s*"')
     return settle(
         staged,
         list(df.columns),
         {
             "is_object": F.col("_wf_entries").isNotNull(),
-            "base64File_text": lookup(F.col("_wf_newest"), "base64File"),
+            "base64File_text": F.when(string_member, lookup(F.col("_wf_newest"), "base64File")),
             "bean_newest": newest_first(F.col("_wf_bean_entries"), normalize=True),
         },
     )
