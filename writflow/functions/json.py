@@ -59,19 +59,26 @@ def entries_of(parsed: Column) -> Column:
     return F.when(F.coalesce(one_object, F.lit(False)), F.map_entries(first))
 
 
-def newest_first(entries: Column, normalize: bool) -> Column:
-    """Entries as (k, v), last key first; `normalize` applies the field-name matching rule."""
+def newest_keys(entries: Column, normalize: bool) -> Column:
+    """The entries' keys, last first; `normalize` applies the field-name matching rule."""
+    if not normalize:
+        return F.reverse(entries["key"])
+    return F.reverse(F.transform(entries["key"], lambda k: F.lower(F.translate(k, "_-", ""))))
 
-    def norm(key: Column) -> Column:
-        return F.lower(F.translate(key, "_-", "")) if normalize else key
 
-    return F.reverse(F.transform(entries, lambda e: F.struct(norm(e["key"]).alias("k"), e["value"].alias("v"))))
+def newest_values(entries: Column) -> Column:
+    """The entries' values, last first, aligned with `newest_keys`."""
+    return F.reverse(entries["value"])
 
 
-def lookup(newest: Column, key: str) -> Column:
-    """Value of the first entry (the last one in the document) whose key equals `key`."""
-    hit = F.filter(newest, lambda x: x["k"] == F.lit(key))
-    return F.try_element_at(hit, F.lit(1))["v"]
+def lookup(keys: Column, values: Column, key: str) -> Column:
+    """The value of the last entry in the document whose key equals `key`, or null.
+
+    `array_position` finds the first match in the reversed keys, which is the
+    last one in the document; both it and `element_at` are compiled built-ins.
+    """
+    position = F.array_position(keys, F.lit(key)).cast("int")
+    return F.when(position > 0, F.element_at(values, position))
 
 
 def settle(df: DataFrame, keep: list[str], cols: dict[str, Column]) -> DataFrame:
@@ -99,28 +106,38 @@ def with_request_fields(df: DataFrame, text_col: str, keep: list[str]) -> DataFr
     staged = (
         df.withColumn("_wf_arr", json_array(F.col(text_col)))
         .withColumn("_wf_entries", entries_of(F.col("_wf_arr")))
-        .withColumn("_wf_newest", newest_first(F.col("_wf_entries"), normalize=True))
+        .withColumns(
+            {
+                "_wf_keys": newest_keys(F.col("_wf_entries"), normalize=True),
+                "_wf_values": newest_values(F.col("_wf_entries")),
+            }
+        )
     )
-    newest = F.col("_wf_newest")
+    keys, values = F.col("_wf_keys"), F.col("_wf_values")
     fields = {"valid": F.col("_wf_entries").isNotNull()}
-    fields.update({n: lookup(newest, normalized_key(n)) for n in REQUEST_FIELDS})
+    fields.update({n: lookup(keys, values, normalized_key(n)) for n in REQUEST_FIELDS})
     return settle(staged, keep, fields)
 
 
 def with_envelope_parts(df: DataFrame, text_col: str) -> DataFrame:
-    """Add `is_object`, `base64File_text` and `bean_newest` parsed from envelope text.
+    """Add `is_object`, `base64File_text`, `bean_keys` and `bean_values` parsed from envelope text.
 
     `is_object` is true when the text is one strict JSON object (double-quoted
     keys and strings, nothing after it); `base64File_text` is that member's
-    text; `bean_newest` holds the normalized entries of `wsBean` (see
-    `newest_first`) when it is an object, else null. Staged like
-    `with_request_fields`.
+    text when it is a JSON string; `bean_keys` / `bean_values` hold the
+    normalized keys and the values of `wsBean`, last first, when it is an
+    object, else null. Staged like `with_request_fields`.
     """
     staged = (
         df.withColumn("_wf_arr", json_array(F.col(text_col), strict=True))
         .withColumn("_wf_entries", entries_of(F.col("_wf_arr")))
-        .withColumn("_wf_newest", newest_first(F.col("_wf_entries"), normalize=False))
-        .withColumn("_wf_bean_text", lookup(F.col("_wf_newest"), "wsBean"))
+        .withColumns(
+            {
+                "_wf_keys": newest_keys(F.col("_wf_entries"), normalize=False),
+                "_wf_values": newest_values(F.col("_wf_entries")),
+            }
+        )
+        .withColumn("_wf_bean_text", lookup(F.col("_wf_keys"), F.col("_wf_values"), "wsBean"))
         .withColumn(
             "_wf_bean_arr",
             F.when(F.startswith(F.col("_wf_bean_text"), F.lit("{")), json_array(F.col("_wf_bean_text"))),
@@ -138,15 +155,18 @@ def with_envelope_parts(df: DataFrame, text_col: str) -> DataFrame:
         list(df.columns),
         {
             "is_object": F.col("_wf_entries").isNotNull(),
-            "base64File_text": F.when(string_member, lookup(F.col("_wf_newest"), "base64File")),
-            "bean_newest": newest_first(F.col("_wf_bean_entries"), normalize=True),
+            "base64File_text": F.when(
+                string_member, lookup(F.col("_wf_keys"), F.col("_wf_values"), "base64File")
+            ),
+            "bean_keys": newest_keys(F.col("_wf_bean_entries"), normalize=True),
+            "bean_values": newest_values(F.col("_wf_bean_entries")),
         },
     )
 
 
 def bean_field(name: str) -> Column:
-    """A request field from `bean_newest` (see `with_envelope_parts`)."""
-    return lookup(F.col("bean_newest"), normalized_key(name))
+    """A request field from `bean_keys` / `bean_values` (see `with_envelope_parts`)."""
+    return lookup(F.col("bean_keys"), F.col("bean_values"), normalized_key(name))
 
 
 def request_struct() -> Column:

@@ -39,10 +39,10 @@ def decode_envelopes(messages: DataFrame, value_col: str = "value") -> DataFrame
         parts.withColumns(
             {
                 "content": strict_base64_decode(F.col("base64File_text")),
-                "bean_ok": F.col("bean_newest").isNotNull(),
+                "bean_ok": F.col("bean_keys").isNotNull(),
                 **{n: bean_field(n) for n in REQUEST_FIELDS},
             }
         )
         .withColumn("ok", F.col("is_object") & F.col("content").isNotNull())
-        .drop("base64File_text", "bean_newest")
+        .drop("base64File_text", "bean_keys", "bean_values")
     )

@@ -20,14 +20,14 @@ def with_stage(letters: DataFrame) -> DataFrame:
     """Add `stage`: fetch on the fetch-failed topic; on the shared bad-input topic,
     write for envelopes (a strict JSON object whose wsBean is an object), else parse."""
     parts = with_envelope_parts(letters, "value")
-    is_envelope = F.coalesce(F.col("is_object") & F.col("bean_newest").isNotNull(), F.lit(False))
+    is_envelope = F.coalesce(F.col("is_object") & F.col("bean_keys").isNotNull(), F.lit(False))
     topic = F.col("topic")
     stage = (
         F.when(topic == FETCH_FAILED_TOPIC, F.lit(STAGE_FETCH))
         .when((topic == BAD_INPUT_TOPIC) & is_envelope, F.lit(STAGE_WRITE))
         .when(topic == BAD_INPUT_TOPIC, F.lit(STAGE_PARSE))
     )
-    return parts.withColumn("stage", stage).drop("is_object", "base64File_text", "bean_newest")
+    return parts.withColumn("stage", stage).drop("is_object", "base64File_text", "bean_keys", "bean_values")
 
 
 def route_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -193,7 +193,7 @@ def archive_orphans(spark: SparkSession, tables_dir: str, root: str = ARCHIVE_LI
         .select(undated_path().alias("doc_path"))
     )
     beans = with_envelope_parts(published_envelopes(spark, tables_dir).select("value"), "value")
-    beans = beans.where(F.col("is_object") & F.col("bean_newest").isNotNull()).select(
+    beans = beans.where(F.col("is_object") & F.col("bean_keys").isNotNull()).select(
         *[bean_field(n).alias(n) for n in REQUEST_FIELDS]
     )
     published = beans.where(F.col("ws_c_nr").isNotNull()).select(undated_path().alias("doc_path"))
