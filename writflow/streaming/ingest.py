@@ -24,7 +24,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -108,7 +108,7 @@ class IngestBatch:
         if not is_open(now, self.gate):
             self.clock.sleep_until(next_opening(now, self.gate))
 
-    def archive_date(self):
+    def archive_date(self) -> Column:
         if self.gate is not None:
             return F.to_date("release_ts")
         if self.run_date:
@@ -124,11 +124,12 @@ class IngestBatch:
         # A micro-batch has as many partitions as the source gives it (a few
         # topic partitions, or one small file); parsing, fetching and writing
         # cost far more than moving request rows, so it is spread over the
-        # cores. With the gate on the batch is read twice (its latest arrival,
-        # then the ingestion), so it is kept; otherwise it is read once, into
-        # the persisted report.
+        # cores. The batch is kept when it is read twice: by the gate (its
+        # latest arrival) or by a bucketed store (the buckets it needs) before
+        # the ingestion itself; otherwise it is read once, into the report.
+        keep = self.gate is not None or isinstance(self.store, BucketedStore)
         batch = spread(batch_df)
-        if self.gate is not None:
+        if keep:
             batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         report = None
         try:
@@ -184,7 +185,7 @@ class IngestBatch:
         finally:
             if report is not None:
                 report.unpersist()
-            if self.gate is not None:
+            if keep:
                 batch.unpersist()
 
 
