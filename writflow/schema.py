@@ -49,7 +49,7 @@ PRODUCER_OPTIONS = {
     "kafka.compression.type": "gzip",
     "kafka.buffer.memory": "335544320",
     "kafka.batch.size": "1638400",
-    "kafka.max.block.ms": str(MAX_MESSAGE_BYTES),
+    "kafka.max.block.ms": "214748364",  # about 2.5 days
 }
 
 # Nightly working hours [start, stop) during which the hour gate is open.
