@@ -227,3 +227,15 @@ def test_stream_state_survives_a_restart(spark, odd, tmp_path):
     assert counts == want
     unique = streams.stream_dedupe_requests(spark, odd, folder=dedupe_dir, messages=stream()).collect()
     assert len(unique) == len({r.msg_id for r in unique}) == msgs.select("msg_id").distinct().count()
+
+
+def test_envelope_archiver_resumes_without_repeating(spark, odd, tmp_path):
+    folder = str(tmp_path / "archiver")
+    os.makedirs(folder)
+    first = streams.stream_archive_envelopes(spark, odd, run_date="2026-04-01", folder=folder).count()
+    files = sorted(r.rel_path for r in list_files(spark, os.path.join(folder, "archive")).collect())
+    batches = sorted(os.listdir(os.path.join(folder, "reports", "output=report")))
+    again = streams.stream_archive_envelopes(spark, odd, run_date="2026-04-01", folder=folder).count()
+    assert again == first
+    assert sorted(os.listdir(os.path.join(folder, "reports", "output=report"))) == batches
+    assert sorted(r.rel_path for r in list_files(spark, os.path.join(folder, "archive")).collect()) == files
