@@ -344,3 +344,27 @@ def test_archive_orphans(spark, odd, recs):
             want.add((rel, doc, r.length))
     got = {tuple(r) for r in envelopes.archive_orphans(spark, odd).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("block", [1, 3, 16])
+def test_late_arrivals_do_not_depend_on_the_block_size(spark, odd, block):
+    whole = collections.Counter(tuple(r) for r in requests.late_arrivals(spark, odd).collect())
+    blocked = collections.Counter(tuple(r) for r in requests.late_arrivals(spark, odd, block=block).collect())
+    assert blocked == whole
+
+
+@pytest.mark.parametrize("block", [2, 5])
+def test_late_arrivals_blocked_match_brute_force(spark, odd, block):
+    rows = spark.read.parquet(f"{odd}/request_messages.parquet").select("msg_id", "msg_partition", "msg_offset", "arrival_ts").collect()
+    by_part = collections.defaultdict(list)
+    for r in rows:
+        by_part[r.msg_partition].append(r)
+    want = collections.Counter()
+    for part, rs in by_part.items():
+        for r in rs:
+            earlier = [x.arrival_ts for x in rs if x.msg_offset < r.msg_offset]
+            if earlier and max(earlier) > r.arrival_ts:
+                want[(r.msg_id, part, r.msg_offset, round((max(earlier) - r.arrival_ts).total_seconds(), 6))] += 1
+    got = collections.Counter((r.msg_id, r.msg_partition, r.msg_offset, round(r.lateness_s, 6))
+                              for r in requests.late_arrivals(spark, odd, block=block).collect())
+    assert got == want
