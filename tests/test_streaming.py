@@ -239,3 +239,15 @@ def test_envelope_archiver_resumes_without_repeating(spark, odd, tmp_path):
     assert again == first
     assert sorted(os.listdir(os.path.join(folder, "reports", "output=report"))) == batches
     assert sorted(r.rel_path for r in list_files(spark, os.path.join(folder, "archive")).collect()) == files
+
+
+def test_service_fetch_flushes_by_bytes(spark):
+    data = {f"k{i}": bytes([65 + i % 26]) * (i + 1) for i in range(40)}
+    reqs = spark.createDataFrame([(i, f"k{i}" if i % 7 else None) for i in range(40)], "msg_id long, ws_c_nr string")
+    small = fetch_from_service(reqs, DictFactory(data), max_batch_bytes=3).collect()
+    large = fetch_from_service(reqs, DictFactory(data)).collect()
+    def key(r):
+        return (r.msg_id, r.fetched, bytes(r.content) if r.content is not None else None)
+
+    assert sorted(map(key, small)) == sorted(map(key, large))
+    assert sum(1 for r in small if r.fetched) == sum(1 for i in range(40) if i % 7)
