@@ -246,6 +246,7 @@ def test_service_fetch_flushes_by_bytes(spark):
     reqs = spark.createDataFrame([(i, f"k{i}" if i % 7 else None) for i in range(40)], "msg_id long, ws_c_nr string")
     small = fetch_from_service(reqs, DictFactory(data), max_batch_bytes=3).collect()
     large = fetch_from_service(reqs, DictFactory(data)).collect()
+
     def key(r):
         return (r.msg_id, r.fetched, bytes(r.content) if r.content is not None else None)
 
