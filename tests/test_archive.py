@@ -92,3 +92,24 @@ def test_write_files_job_writes_each_fetched_path_once(spark, odd, tmp_path):
     assert got == want
     again = {r.rel_path: (r.size, r.md5) for r in ingest.write_files(spark, odd, root=root, run_date=day).collect()}
     assert again == want
+
+
+def test_uri_roots_go_through_arrow_file_systems(spark, tmp_path):
+    root_dir = tmp_path / "root"
+    root = "file://" + str(root_dir)
+    rows = [
+        ("h/db/s/2024-01-01/a&b&null&c&d#e.txt", b"hello"),
+        ("h/db/s/2024-01-01/empty", b""),
+        ("h/db/s/2024-01-01/_under:colon", b"\x00\xff"),
+        ("../escape", b"no"),
+    ]
+    df = spark.createDataFrame(rows, "rel_path string, content binary").repartition(2)
+    report = {r.rel_path: r for r in write_files(df, root).collect()}
+    assert not report["../escape"].written and not (tmp_path / "escape").exists()
+    assert all(report[rel].written for rel, _ in rows[:3])
+    listed = {r.rel_path: (r.size, r.md5) for r in list_files(spark, root).collect()}
+    assert listed == {rel: (len(c), hashlib.md5(c).hexdigest()) for rel, c in rows[:3]}
+    again = spark.createDataFrame([("h/db/s/2024-01-01/empty", b"now full")], "rel_path string, content binary")
+    assert write_files(again, root).collect()[0].written
+    assert (root_dir / "h/db/s/2024-01-01/empty").read_bytes() == b"now full"
+    assert list_files(spark, "file://" + str(tmp_path / "missing")).count() == 0

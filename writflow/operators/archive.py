@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import posixpath
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,6 +135,47 @@ def _write_one(root: str, rel: str, data: memoryview | bytes, made: set[str] | N
             os.remove(tmp)
 
 
+def remote_storage(root: str) -> tuple[pafs.FileSystem, str] | None:
+    """`(filesystem, base path)` when `root` is a URI (s3://, gs://, hdfs://, file://...), else None.
+
+    Plain paths are written with POSIX calls, which need a file system
+    mounted on every executor; URIs go through Arrow's file systems instead.
+    On object stores a move is a copy, so replacement there is not atomic.
+    """
+    if "://" not in root:
+        return None
+    fs, base = pafs.FileSystem.from_uri(root)
+    return fs, base.rstrip("/")
+
+
+def _write_remote(fs: pafs.FileSystem, base: str, rel: str, data, made: set[str]) -> str | None:
+    """`_write_one` for a root reached through an Arrow file system."""
+    target = posixpath.normpath(posixpath.join(base, rel))
+    if not target.startswith(base + "/"):
+        return "the path leaves the archive root"
+    folder = posixpath.dirname(target)
+    tmp = f"{folder}/{_TMP_PREFIX}{uuid.uuid4().hex}{_TMP_SUFFIX}"
+    made_tmp = False
+    try:
+        if folder not in made:
+            fs.create_dir(folder, recursive=True)
+            made.add(folder)
+        with fs.open_output_stream(tmp) as out:
+            made_tmp = True
+            out.write(data)
+        fs.move(tmp, target)
+        made_tmp = False
+        return None
+    except (OSError, pa.ArrowException) as exc:
+        return f"{type(exc).__name__}: {exc}"
+    finally:
+        if made_tmp:
+            try:
+                fs.delete_file(tmp)
+            except (OSError, pa.ArrowException):
+                pass
+
+
 def write_files(
     df: DataFrame, root: str, rel_path_col: str = "rel_path", content_col: str = "content"
 ) -> DataFrame:
@@ -159,6 +202,7 @@ def write_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: dict[str, str | None] = {}
         made: set[str] = set()
+        remote = remote_storage(root)
         for batch in batches:
             rels = batch.column(rel_path_col).to_pylist()
             contents = batch.column(content_col)
@@ -172,7 +216,11 @@ def write_files(
                     if not cell.is_valid:
                         done[rel] = "no content"
                     else:
-                        done[rel] = _write_one(root, rel, cell.as_buffer() or b"", made)
+                        data = cell.as_buffer() or b""
+                        if remote is None:
+                            done[rel] = _write_one(root, rel, data, made)
+                        else:
+                            done[rel] = _write_remote(remote[0], remote[1], rel, data, made)
                 errors.append(done[rel])
             cols = [batch.column(n) for n in keep_names] + [
                 pa.array([e is None for e in errors], pa.bool_()),
@@ -186,6 +234,19 @@ def write_files(
 def _list_level(root: str, walk: bool):
     """List the given folders: one level (files and sub-folders) or, with `walk`, whole subtrees."""
 
+    def is_temporary(name: str) -> bool:
+        return name.startswith(_TMP_PREFIX) and name.endswith(_TMP_SUFFIX)
+
+    def remote_entries(fs: pafs.FileSystem, base: str, rel_dir: str):
+        folder = f"{base}/{rel_dir}".rstrip("/")
+        for info in fs.get_file_info(pafs.FileSelector(folder, recursive=walk)):
+            rel = info.path[len(base) + 1 :]
+            if info.type == pafs.FileType.Directory:
+                if not walk:
+                    yield ("dir", rel + "/", 0)
+            elif info.type == pafs.FileType.File and not is_temporary(posixpath.basename(rel)):
+                yield ("file", rel, info.size)
+
     def entries(rel_dir: str):
         with os.scandir(os.path.join(root, rel_dir)) as it:
             for entry in it:
@@ -196,15 +257,17 @@ def _list_level(root: str, walk: bool):
                     else:
                         yield ("dir", rel + "/", 0)
                 elif entry.is_file(follow_symlinks=False):
-                    if entry.name.startswith(_TMP_PREFIX) and entry.name.endswith(_TMP_SUFFIX):
+                    if is_temporary(entry.name):
                         continue
                     yield ("file", rel, entry.stat(follow_symlinks=False).st_size)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        remote = remote_storage(root)
         for pdf in frames:
             rows: list[tuple[str, str, int]] = []
             for rel_dir in pdf["dir"]:
-                for row in entries(rel_dir):
+                found = entries(rel_dir) if remote is None else remote_entries(remote[0], remote[1], rel_dir)
+                for row in found:
                     rows.append(row)
                     if len(rows) >= 10_000:
                         yield pd.DataFrame(rows, columns=["kind", "rel_path", "size"])
@@ -216,11 +279,16 @@ def _list_level(root: str, walk: bool):
 
 def _digest(root: str):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        remote = remote_storage(root)
         for pdf in frames:
             sizes, digests = [], []
             for rel in pdf["rel_path"]:
                 h, n = hashlib.md5(), 0
-                with open(os.path.join(root, rel), "rb") as fh:
+                if remote is None:
+                    fh = open(os.path.join(root, rel), "rb")
+                else:
+                    fh = remote[0].open_input_stream(f"{remote[1]}/{rel}")
+                with fh:
                     for chunk in iter(lambda: fh.read(1 << 20), b""):
                         h.update(chunk)
                         n += len(chunk)
@@ -241,7 +309,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     are all included. The listing is checkpointed (to the session's
     checkpoint directory) and the files are then hashed in parallel.
     """
-    if not os.path.isdir(root):
+    remote = remote_storage(root)
+    if remote is None:
+        exists = os.path.isdir(root)
+    else:
+        exists = remote[0].get_file_info(remote[1]).type == pafs.FileType.Directory
+    if not exists:
         return spark.createDataFrame([], "rel_path string, size bigint, md5 string")
     ship_package(spark)
     cores = spark.sparkContext.defaultParallelism
