@@ -45,6 +45,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the chosen command and return the exit status."""
     parser = argparse.ArgumentParser(prog="writflow", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
 

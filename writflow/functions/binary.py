@@ -19,6 +19,7 @@ def md5_hex(content: Column) -> Column:
 
 
 def size_bytes(content: Column) -> Column:
+    """Length of a binary column in bytes; null stays null."""
     return F.octet_length(content).cast("bigint")
 
 
@@ -54,6 +55,7 @@ def utf8_text(content: Column) -> Column:
 
 
 def is_valid_utf8(content: Column) -> Column:
+    """Whether the bytes are well-formed UTF-8 (empty counts as valid)."""
     return F.is_valid_utf8(content.cast("string"))
 
 

@@ -41,6 +41,7 @@ def fetched_content(spark: SparkSession, tables_dir: str, *extra: str) -> DataFr
 
 
 def parse_failure_reason(value: Column) -> Column:
+    """Why a message did not parse, as text for the dead letter's `reason`."""
     return (
         F.when(value.isNull(), F.lit("the message has no value"))
         .when(F.trim(value) == "", F.lit("the message is empty"))
@@ -49,6 +50,7 @@ def parse_failure_reason(value: Column) -> Column:
 
 
 def fetch_failure_reason() -> Column:
+    """Why a request's document could not be fetched, as text for the dead letter's `reason`."""
     return (
         F.when(F.col("ws_c_nr").isNull(), F.lit("the request has no locator"))
         .when(F.col("size").isNull() & F.col("md5").isNull(), F.lit("no stored content under the locator"))

@@ -27,6 +27,7 @@ from writflow.streaming.ingest import IngestDestinations, read_outputs, start_in
 
 
 def request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request table of a tables folder, read as a file stream."""
     return stream_table(spark, tables_dir, REQUEST_MESSAGES, MESSAGE_TYPE)
 
 

@@ -25,6 +25,7 @@ FETCH_FAILED_TOPIC = "doc-fetch-failed"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table `name` is stored in a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
@@ -43,14 +44,17 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table `name` of a tables folder, spread over the cores when it scans into too few partitions."""
     return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def request_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request topic: one row per record, replays included."""
     return read_table(spark, tables_dir, REQUEST_MESSAGES)
 
 
 def document_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key-to-bytes store: `(locator, content)` with unique locators."""
     return read_table(spark, tables_dir, DOCUMENT_STORE)
 
 
@@ -70,14 +74,17 @@ def document_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def published_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The output topic's backlog of envelope messages."""
     return read_table(spark, tables_dir, PUBLISHED_ENVELOPES)
 
 
 def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dead-letter topics' backlog, one row per letter with its topic."""
     return read_table(spark, tables_dir, DEAD_LETTERS)
 
 
 def archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A listing of the archive: path, modification time, length and bytes per file."""
     return read_table(spark, tables_dir, ARCHIVE_FILES)
 
 

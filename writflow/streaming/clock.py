@@ -13,6 +13,8 @@ import time
 
 
 class WallClock:
+    """Local wall-clock time; sleeping really waits."""
+
     def now(self) -> dt.datetime:
         return dt.datetime.now()
 
@@ -46,6 +48,7 @@ class ArrivalClock:
 
 
 def is_open(moment: dt.datetime, hours: tuple[int, int]) -> bool:
+    """Whether the hour of `moment` lies in [start, stop), which may cross midnight."""
     start, stop = hours
     h = moment.hour
     if start == stop:
