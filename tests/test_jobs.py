@@ -379,3 +379,18 @@ def test_distinct_locator_sketch_alone_is_within_bounds(spark, sf001):
     got = {r.day: r.locators for r in requests.approx_distinct_locators_daily(spark, sf001, exact_below=0).collect()}
     for day, locs in per_day.items():
         assert abs(got[day] - len(locs)) <= max(1, 0.05 * len(locs)), day
+
+
+def test_quarantine_and_write_error_outputs_keep_envelopes_unchanged(spark, odd, tmp_path):
+    raw = {r.msg_id: r.value for r in spark.read.parquet(f"{odd}/published_envelopes.parquet").collect()}
+    checks = {r.msg_id: r.valid for r in envelopes.validate_envelopes(
+        spark, odd, run_date=DAY, quarantine_dir=str(tmp_path / "quarantine")).collect()}
+    quarantined = {r.msg_id: r.value for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()}
+    assert quarantined == {m: raw[m] for m, ok in checks.items() if not ok}
+
+    report = envelopes.archive_envelopes(spark, odd, root=str(tmp_path / "archive"), run_date=DAY,
+                                         write_errors_dir=str(tmp_path / "write-errors"))
+    failed = {r.msg_id for r in report.collect() if r.status == "write_error"}
+    letters = spark.read.parquet(str(tmp_path / "write-errors")).collect()
+    assert {r.msg_id: r.value for r in letters} == {m: raw[m] for m in failed}
+    assert {r.stage for r in letters} <= {"write"}
