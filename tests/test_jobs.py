@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -394,3 +395,22 @@ def test_quarantine_and_write_error_outputs_keep_envelopes_unchanged(spark, odd,
     letters = spark.read.parquet(str(tmp_path / "write-errors")).collect()
     assert {r.msg_id: r.value for r in letters} == {m: raw[m] for m in failed}
     assert {r.stage for r in letters} <= {"write"}
+
+
+def test_replay_publishes_archives_and_sends_failures_back(spark, odd, tmp_path):
+    from writflow.streaming.ingest import IngestDestinations, read_outputs
+
+    dests = IngestDestinations.under(str(tmp_path / "topics"))
+    rows = dead_letters.replay_fetch_errors(spark, odd, root=str(tmp_path / "archive"), run_date=DAY, destinations=dests)
+    by_outcome = collections.defaultdict(collections.Counter)
+    for r in rows.collect():
+        by_outcome[r.outcome][r.value] += 1
+    written = collections.defaultdict(collections.Counter)
+    for r in read_outputs(spark, dests).collect():
+        written[r.destination][r.value] += 1
+    assert written["output"] == by_outcome["output"]
+    assert written["fetch_errors"] == by_outcome["fetch_error"]
+    assert written["parse_errors"] == by_outcome["parse_error"]
+    assert not written["write_errors"] - by_outcome["output"]
+    files = sum(len(fs) for _, _, fs in os.walk(tmp_path / "archive"))
+    assert 0 < files <= sum(by_outcome["output"].values())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from writflow.functions.json import envelope_json, request_json, with_envelope_parts
-from writflow.operators.archive import run_date_column
+from writflow.operators.archive import run_date_column, with_archive_paths, write_files
 from writflow.operators.envelope import encode_documents
 from writflow.operators.fetch import attach_content, attach_digests
 from writflow.operators.parse import parse_requests
@@ -14,6 +14,7 @@ from writflow.plans.envelopes import WRITE_ERROR, archive_envelope_rows
 from writflow.schema import STAGE_FETCH, STAGE_PARSE, STAGE_WRITE
 from writflow.session import new_scratch_dir
 from writflow.sources.tables import BAD_INPUT_TOPIC, FETCH_FAILED_TOPIC, dead_letters, document_digests, document_store
+from writflow.streaming.ingest import IngestDestinations
 
 
 def with_stage(letters: DataFrame) -> DataFrame:
@@ -65,12 +66,25 @@ def rearchive_write_errors(
     return report.select("msg_id", "rel_path", "status", "size", "md5")
 
 
-def replay_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_fetch_errors(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    run_date: str | None = None,
+    destinations: IngestDestinations | None = None,
+) -> DataFrame:
     """Feed fetch-error dead letters back through parsing and fetching.
 
     outcome is output (value: the envelope) when the document now exists,
     fetch_error (value: the request JSON) when it still does not, and
     parse_error (value unchanged) when the letter does not parse.
+
+    With `root`, the recovered documents are archived there; with
+    `destinations`, recovered envelopes are published to its output, requests
+    that still fail go back to its fetch-error destination, unparseable
+    letters to its parse-error destination and unwritable files to its
+    write-error destination. The store is read once: the rows are saved
+    (under the checkpoint directory) before any of these steps.
     """
     letters = dead_letters(spark, tables_dir).where(F.col("topic") == FETCH_FAILED_TOPIC).select("msg_id", "value")
     parsed = parse_requests(letters.withColumnRenamed("value", "raw"), "raw")
@@ -85,7 +99,41 @@ def replay_fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("fetched"), envelope_json(F.col("base64File")))
         .otherwise(request_json())
     )
-    return fetched.select("msg_id", outcome.alias("outcome"), value.alias("value"))
+    rows = fetched.withColumns({"outcome": outcome, "value": value})
+    if root is None and destinations is None:
+        return rows.select("msg_id", "outcome", "value")
+
+    rows = with_archive_paths(rows, run_date_column(run_date)).withColumn(
+        "_target", F.when(F.col("fetched") & F.col("path_problem").isNull(), F.col("rel_path"))
+    )
+    kept = rows.select("msg_id", "outcome", "value", "fetched", "path_problem", "_target", "content")
+    if root is not None:
+        report = write_files(kept, root, rel_path_col="_target")
+    else:
+        report = kept.drop("content").withColumns(
+            {"written": F.col("_target").isNotNull(), "write_error": F.lit(None).cast("string")}
+        )
+    saved = new_scratch_dir(spark, "replay")
+    report.write.mode("overwrite").parquet(saved)
+    report = spark.read.parquet(saved)
+    if destinations is not None:
+        def letters_of(kind: str, stage: str) -> DataFrame:
+            return report.where(F.col("outcome") == kind).select(
+                "msg_id", "value", F.lit(stage).alias("stage"), F.lit(f"replayed: {kind}").alias("reason")
+            )
+
+        destinations.output.write(report.where(F.col("outcome") == "output").select("msg_id", "value"), "output", 0)
+        destinations.fetch_errors.write(letters_of("fetch_error", STAGE_FETCH), "fetch_errors", 0)
+        destinations.parse_errors.write(letters_of("parse_error", STAGE_PARSE), "parse_errors", 0)
+        if root is not None:
+            failed = report.where((F.col("outcome") == "output") & ~F.col("written")).select(
+                "msg_id",
+                "value",
+                F.lit(STAGE_WRITE).alias("stage"),
+                F.coalesce(F.col("path_problem"), F.col("write_error")).alias("reason"),
+            )
+            destinations.write_errors.write(failed, "write_errors", 0)
+    return report.select("msg_id", "outcome", "value")
 
 
 def fetch_retry_backlog(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
