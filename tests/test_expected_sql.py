@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from writflow.plans import archive, envelopes, requests, store
+from writflow.plans import archive, dead_letters, envelopes, requests, store
 
 TABLES = ["request_messages", "document_store", "published_envelopes", "dead_letters", "archive_files"]
 
@@ -22,6 +22,8 @@ PAIRS = [
     (requests.gate_release_counts, requests.NIGHTLY_RELEASES_SQL),
     (requests.gate_wait_stats, requests.NIGHTLY_WAITS_SQL),
     (envelopes.duplicate_publications, envelopes.REPEATED_ENVELOPES_SQL),
+    (dead_letters.route_dead_letters, dead_letters.DEAD_LETTER_STAGES_SQL),
+    (dead_letters.dead_letter_counts, dead_letters.DEAD_LETTER_COUNTS_SQL),
 ]
 
 

@@ -17,6 +17,24 @@ from writflow.sources.tables import BAD_INPUT_TOPIC, FETCH_FAILED_TOPIC, dead_le
 from writflow.streaming.ingest import IngestDestinations
 
 
+# Expected-result SQL (DuckDB): the stage of every dead letter, and the counts per topic, stage and day.
+DEAD_LETTER_STAGES_SQL = """
+SELECT msg_id, topic,
+       CASE WHEN topic = 'doc-fetch-failed' THEN 'fetch'
+            WHEN topic = 'doc-bad-input' AND coalesce(json_valid(value), false)
+                 AND json_type(value) = 'OBJECT' AND json_type(value, '$.wsBean') = 'OBJECT' THEN 'write'
+            WHEN topic = 'doc-bad-input' THEN 'parse' END AS stage
+FROM dead_letters
+"""
+
+DEAD_LETTER_COUNTS_SQL = f"""
+WITH s AS ({DEAD_LETTER_STAGES_SQL}), d AS (SELECT msg_id, CAST(arrival_ts AS DATE) AS day FROM dead_letters)
+SELECT s.topic, s.stage, d.day, count(*) AS letters
+FROM s JOIN d USING (msg_id)
+GROUP BY ALL
+"""
+
+
 def with_stage(letters: DataFrame) -> DataFrame:
     """Add `stage`: fetch on the fetch-failed topic; on the shared bad-input topic,
     write for envelopes (a strict JSON object whose wsBean is an object), else parse."""
