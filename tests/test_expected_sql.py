@@ -12,6 +12,7 @@ TABLES = ["request_messages", "document_store", "published_envelopes", "dead_let
 PAIRS = [
     (store.content_digests, store.STORE_DIGESTS_SQL),
     (store.duplicate_content_groups, store.SHARED_CONTENT_SQL),
+    (store.content_type_mix, store.CONTENT_KINDS_SQL),
     (archive.read_archive, archive.ARCHIVED_FILES_SQL),
     (archive.archive_inventory, archive.ARCHIVE_INVENTORY_SQL),
     (archive.archive_catalog_upsert, archive.LATEST_ARCHIVED_VERSIONS_SQL),

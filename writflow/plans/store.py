@@ -16,6 +16,18 @@ SELECT locator, octet_length(content) AS size, md5(content) AS md5
 FROM document_store
 """
 
+CONTENT_KINDS_SQL = """
+SELECT CASE WHEN content IS NULL THEN 'missing'
+            WHEN octet_length(content) = 0 THEN 'empty'
+            WHEN starts_with(hex(content), '255044462D') THEN 'pdf'
+            WHEN starts_with(hex(content), '504B0304') THEN 'zip'
+            WHEN try(decode(content)) IS NOT NULL THEN 'utf8'
+            ELSE 'other' END AS kind,
+       count(*) AS entries, coalesce(sum(octet_length(content)), 0) AS bytes
+FROM document_store
+GROUP BY 1
+"""
+
 SHARED_CONTENT_SQL = """
 SELECT md5(content) AS md5, octet_length(content) AS size, count(*) AS locators, min(locator) AS first_locator
 FROM document_store
