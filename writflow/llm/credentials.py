@@ -158,7 +158,7 @@ class SecretFormats:
             (own := a.likelihood(token)) >= self.least[kind] and (own - usual) * len(token) > 5 for kind, a in self.kinds.items())
 
 
-def train(documents: DataFrame, text: str = "text", key: str = "doc_id", sample_rows: int = 10_000, examples: int = 3_000) -> SecretFormats:
+def train(documents: DataFrame, text: str = "text", key: str = "doc_id", sample_rows: int = 10_000, examples: int = 600) -> SecretFormats:
     """Learn formats from the credentials that the fixed patterns label in about `sample_rows` documents.
 
     At most `examples` different strings of each kind are used, chosen by hash.
