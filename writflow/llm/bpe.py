@@ -26,7 +26,7 @@ from writflow.llm.common import vectorised
 
 # The split rule of byte-level vocabularies: contractions, words, numbers, symbols, blanks.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{other}+|\s+(?!\S)|\s+"
-MEMO_WORDS = 400_000
+MEMO_WORDS = 200_000
 
 
 def _byte_symbols() -> dict[str, int]:

@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from writflow.llm.common import checkpointed, small
-from writflow.session import ship_package
+from writflow.llm.common import checkpointed, ready_for_python, small
 
 BLOCK_ROWS = 1024
 
@@ -76,7 +75,7 @@ def in_groups(rows: DataFrame, keys: list[str], compare: Callable[[dict, int, in
     returns the columns of its result rows.
     """
     names = [column.split()[0] for column in schema.split(",")]
-    ship_package(rows.sparkSession)
+    ready_for_python(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, keys):

@@ -14,6 +14,7 @@ from writflow.session import checkpoint_root, ship_package
 
 # Ids up to this many rows (8 bytes each, about 8 MB) may be broadcast; more are shuffled.
 BROADCAST_ROWS = 1_000_000
+BATCH_ROWS = 512
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -25,9 +26,21 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 0, F.lit(False))
 
 
+def ready_for_python(spark: SparkSession) -> None:
+    """Let Python workers import this package, and keep their batches small.
+
+    A row can hold a long document, and Spark's default batch has 10,000 rows;
+    sessions that still have that default are set to `BATCH_ROWS`.
+    """
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def vectorised(function: Callable, returns: str) -> Callable[..., Column]:
     """A pandas function on columns whose Python workers can import this package."""
-    ship_package(SparkSession.active())
+    ready_for_python(SparkSession.active())
     return F.pandas_udf(function, returns)
 
 

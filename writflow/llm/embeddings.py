@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from writflow.llm.buckets import deal_out, in_groups, spanning_links
-from writflow.llm.common import by_length, checkpointed
+from writflow.llm.common import by_length, checkpointed, ready_for_python
 from writflow.llm.components import components
-from writflow.session import ship_package
 
 MIN_COSINE = 0.93
 # Filters that a vector passes on average, over all codes.
@@ -87,7 +86,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     Vectors of different lengths do not link. Rows that repeat a key count as
     separate vectors of one component.
     """
-    ship_package(vectors.sparkSession)
+    ready_for_python(vectors.sparkSession)
     kind = "<f4" if vectors.schema[vector].dataType.simpleString() == "array<float>" else "<f8"
     own = vectors.select(F.col(key).alias("key"), F.col(label).cast("string").alias("label"),
                          F.col(vector).cast("array<float>" if kind == "<f4" else "array<double>").alias("vector"))

@@ -24,8 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from writflow.llm.common import checkpointed, small, vectorised
-from writflow.session import ship_package
+from writflow.llm.common import checkpointed, ready_for_python, small, vectorised
 
 MIN_WORDS = 50
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -65,7 +64,7 @@ def runs_of(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarr
 
 def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Rows (key, cuts) of documents that hold later copies; `cuts` lists their runs as (start, stop) line numbers."""
-    ship_package(documents.sparkSession)
+    ready_for_python(documents.sparkSession)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from writflow.llm.common import checkpointed, vectorised
-from writflow.session import ship_package
+from writflow.llm.common import checkpointed, ready_for_python, vectorised
 
 FEATURES = 256
 _CLASSES = np.full(256, 7)
@@ -87,7 +86,7 @@ def train(rows: DataFrame, stats: str = "stats", label: str = "quality", key: st
     A fifth of the rows, by hash, is kept aside for the calibration. Without
     any label the score is 0.5 everywhere.
     """
-    ship_package(rows.sparkSession)
+    ready_for_python(rows.sparkSession)
     rows = rows.where(F.col(label).isin(0, 1)).withColumn("_aside", F.pmod(F.xxhash64(key, F.lit("aside")), F.lit(5)) == 0)
     size = len(statistics_of(""))
     moments = rows.agg(F.count("*"), *[f(F.col(stats)[i]) for i in range(size) for f in (F.avg, F.stddev_pop)]).first()

@@ -32,9 +32,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from writflow.llm.buckets import deal_out, in_groups, spanning_links
-from writflow.llm.common import checkpointed, vectorised
+from writflow.llm.common import checkpointed, ready_for_python, vectorised
 from writflow.llm.components import components
-from writflow.session import ship_package
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -124,7 +123,7 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     """
     if max_bits > MAX_BITS:
         raise ValueError(f"the keys find pairs of up to {MAX_BITS} differing bits")
-    ship_package(fingerprints.sparkSession)
+    ready_for_python(fingerprints.sparkSession)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
