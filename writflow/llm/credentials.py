@@ -143,13 +143,16 @@ class SecretFormats:
     """One automaton per kind of credential, and one for ordinary tokens."""
 
     def __init__(self, examples: dict[str, Counter], ordinary: Counter):
-        self.kinds = {kind: Automaton(found) for kind, found in sorted(examples.items()) if found}
+        self.kinds: dict[str, Automaton] = {}
+        self.least: dict[str, float] = {}
+        for kind, found in sorted(examples.items()):
+            if found:
+                # Every fifth example is kept aside; a format accepts what scores as well as nearly all of these.
+                aside = sorted(found)[::5]
+                self.kinds[kind] = Automaton(found - Counter(aside) or found)
+                scores = sorted(self.kinds[kind].likelihood(e) for e in aside)
+                self.least[kind] = scores[len(scores) // 50]
         self.ordinary = Automaton(ordinary)
-        # A format accepts what scores at least as well as all but the worst hundredth of its examples.
-        self.least = {}
-        for kind, automaton in self.kinds.items():
-            scores = sorted(automaton.likelihood(e) for e in examples[kind])
-            self.least[kind] = scores[len(scores) // 100]
 
     def accepts(self, token: str) -> bool:
         """Whether a token fits a credential format, and fits it clearly better than ordinary tokens."""
