@@ -20,6 +20,8 @@ _MARKER = '{"' + _MARKER_KEY + '":"#"}'
 
 # Reader options for request messages: keys may be unquoted or single-quoted,
 # strings single- or double-quoted; comments and NaN/Infinity are not JSON.
+# The reader's own limit of 20 million characters per string would reject the
+# Base64 text of documents above 15 MB.
 LENIENT_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowUnquotedFieldNames": "true",
@@ -27,6 +29,7 @@ LENIENT_OPTIONS = {
     "allowComments": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
+    "maxStringLen": "2147483647",
 }
 
 # Reader options for envelopes and dead letters: standard JSON only.

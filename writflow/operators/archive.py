@@ -64,8 +64,8 @@ def undated_path() -> Column:
 def path_problem(rel_path: Column) -> Column:
     """Why a relative archive path cannot be written, or null when it can.
 
-    A segment longer than the file-name limit in UTF-8 bytes fails, and so
-    does a path whose `..` segments climb above the root at any point.
+    A segment longer than the file-name limit in UTF-8 bytes fails, a NUL
+    character does, and so does a path whose `..` segments climb above the root at any point.
     """
     segments = F.split(rel_path, "/")
 
@@ -86,6 +86,7 @@ def path_problem(rel_path: Column) -> Column:
             F.exists(segments, lambda s: F.octet_length(s) > MAX_NAME_BYTES),
             F.lit(f"a path segment is longer than {MAX_NAME_BYTES} bytes"),
         )
+        .when(F.contains(rel_path, F.lit("\0")), F.lit("the path holds a NUL character"))
         .when(walk["low"] < 0, F.lit("the path leaves the archive root"))
     )
 
@@ -111,7 +112,7 @@ def _write_one(root: str, rel: str, data: memoryview | bytes, made: set[str] | N
     created (or checked) once rather than once per file.
     """
     base = os.path.abspath(root)
-    target = os.path.abspath(os.path.join(base, rel))
+    target = os.path.abspath(f"{base}/{rel}")
     if os.path.commonpath([base, target]) != base or target == base:
         return "the path leaves the archive root"
     folder = os.path.dirname(target)
@@ -128,8 +129,8 @@ def _write_one(root: str, rel: str, data: memoryview | bytes, made: set[str] | N
         os.replace(tmp, target)
         made_tmp = False
         return None
-    except OSError as exc:
-        return f"{type(exc).__name__}: {exc.strerror or exc}"
+    except (OSError, ValueError) as exc:
+        return f"{type(exc).__name__}: {getattr(exc, 'strerror', None) or exc}"
     finally:
         if made_tmp and os.path.exists(tmp):
             os.remove(tmp)
@@ -150,7 +151,7 @@ def remote_storage(root: str) -> tuple[pafs.FileSystem, str] | None:
 
 def _write_remote(fs: pafs.FileSystem, base: str, rel: str, data, made: set[str]) -> str | None:
     """`_write_one` for a root reached through an Arrow file system."""
-    target = posixpath.normpath(posixpath.join(base, rel))
+    target = posixpath.normpath(f"{base}/{rel}")
     if not target.startswith(base + "/"):
         return "the path leaves the archive root"
     folder = posixpath.dirname(target)
@@ -166,7 +167,7 @@ def _write_remote(fs: pafs.FileSystem, base: str, rel: str, data, made: set[str]
         fs.move(tmp, target)
         made_tmp = False
         return None
-    except (OSError, pa.ArrowException) as exc:
+    except (OSError, ValueError, pa.ArrowException) as exc:
         return f"{type(exc).__name__}: {exc}"
     finally:
         if made_tmp:

@@ -78,6 +78,11 @@ def doc_path_of(rel_path: Column) -> Column:
     return F.array_join(F.concat(F.slice(parts, 1, 3), F.slice(parts, 5, 1 << 30)), "/")
 
 
+def undated(rel_path: Column) -> Column:
+    """The path without its date directory, wherever a `/` in the host or a later segment has moved it."""
+    return F.regexp_replace(rel_path, r"^((?:[^/]*/){3,}?)[0-9]{4}-[0-9]{2}-[0-9]{2}/", "$1")
+
+
 def file_locator(rel_path: Column) -> Column:
     """The locator encoded in a file name: text after the last `&`, `#` back to `/`."""
     name = F.substring_index(rel_path, "/", -1)

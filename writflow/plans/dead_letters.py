@@ -74,8 +74,9 @@ def rearchive_write_errors(
     root = root or new_scratch_dir(spark, "archive")
     report_dir = new_scratch_dir(spark, "rearchive-report")
     letters = dead_letters(spark, tables_dir)
-    writes = with_stage(letters).where(F.col("stage") == STAGE_WRITE).select("msg_id", "value")
-    archive_envelope_rows(writes, root, run_date_column(run_date)).write.mode("overwrite").parquet(report_dir)
+    writes = with_stage(letters).where(F.col("stage") == STAGE_WRITE).select("msg_id", "arrival_ts", "msg_offset", "value")
+    rows = archive_envelope_rows(writes, root, run_date_column(run_date), newest_by=["arrival_ts", "msg_offset"])
+    rows.write.mode("overwrite").parquet(report_dir)
     report = spark.read.parquet(report_dir)
     if write_errors_dir is not None:
         report.where(F.col("status") == WRITE_ERROR).select(

@@ -10,9 +10,9 @@ from writflow.functions.json import bean_field, with_envelope_parts
 from writflow.operators.archive import run_date_column, undated_path, with_archive_paths, write_files
 from writflow.operators.envelope import decode_envelopes
 from writflow.operators.parse import parse_requests
-from writflow.plans.archive import doc_path_of, relative_path
+from writflow.plans.archive import undated, relative_path
 from writflow.schema import REQUEST_FIELDS
-from writflow.session import new_scratch_dir
+from writflow.session import checkpoint_root, new_scratch_dir
 from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, published_envelopes, request_messages
 
 # Expected-result SQL (DuckDB): envelope texts published more than once.
@@ -43,32 +43,50 @@ def checked_envelopes(envelopes: DataFrame, date: Column, value_col: str = "valu
     return with_paths.withColumn("problem", envelope_problem())
 
 
-def archive_envelope_rows(envelopes: DataFrame, root: str, date: Column, value_col: str = "value") -> DataFrame:
+def superseded(checked: DataFrame, newest_by: list[str]) -> DataFrame:
+    """`msg_id` of writable envelopes that a newer one for the same path replaces."""
+    rows = checked.where(F.col("problem").isNull()).select("rel_path", F.struct(*newest_by, "msg_id").alias("_age"))
+    newest = rows.groupBy("rel_path").agg(F.max("_age").alias("_newest"), F.count("*").alias("_n")).where("_n > 1")
+    return rows.join(newest, "rel_path").where("_age < _newest").select("_age.msg_id").distinct()
+
+
+def archive_envelope_rows(
+    envelopes: DataFrame, root: str, date: Column, value_col: str = "value", newest_by: list[str] | None = None
+) -> DataFrame:
     """Write the file of every writable envelope under `root`; report each row.
 
     Returns the input columns plus `rel_path`, `status` (written or
     write_error), `size`, `md5` and `problem`. The bytes are decoded and
-    written in the task that reads the envelope, so nothing is shuffled.
+    written in the task that reads the envelope. With `newest_by` (columns of
+    `envelopes`), only the newest envelope of each path is written; the older
+    ones, which it would have replaced, are reported as written.
     """
     checked = checked_envelopes(envelopes, date, value_col)
+    if newest_by:
+        checkpoint_root(envelopes.sparkSession)
+        old = superseded(checked, newest_by).withColumn("_old", F.lit(True)).checkpoint()
+        # Broadcasting the few replaced ones spares the envelopes a shuffle.
+        checked = checked.join(F.broadcast(old) if old.count() <= 1_000_000 else old, "msg_id", "left")
+    else:
+        checked = checked.withColumn("_old", F.lit(None).cast("boolean"))
     c = F.col("content")
     staged = checked.withColumns(
         {
             "rel_path": F.when(F.col("archive_dir").isNotNull() & F.col("file_name").isNotNull(), F.col("rel_path")),
             "_size": size_bytes(c),
             "_md5": md5_hex(c),
-            "_target": F.when(F.col("problem").isNull(), F.col("rel_path")),
+            "_target": F.when(F.col("problem").isNull() & F.col("_old").isNull(), F.col("rel_path")),
         }
     )
     written = write_files(staged, root, rel_path_col="_target", content_col="content")
-    ok = F.col("problem").isNull() & F.col("written")
+    ok = F.col("problem").isNull() & (F.col("written") | F.col("_old").isNotNull())
     return written.select(
         *envelopes.columns,
         "rel_path",
         F.when(ok, F.lit(WRITTEN)).otherwise(F.lit(WRITE_ERROR)).alias("status"),
         F.when(ok, F.col("_size")).alias("size"),
         F.when(ok, F.col("_md5")).alias("md5"),
-        F.coalesce(F.col("problem"), F.col("write_error")).alias("problem"),
+        F.when(~ok, F.coalesce(F.col("problem"), F.col("write_error"))).alias("problem"),
     )
 
 
@@ -136,8 +154,8 @@ def archive_envelopes(
     """
     root = root or new_scratch_dir(spark, "archive")
     report_dir = new_scratch_dir(spark, "archive-report")
-    envelopes = published_envelopes(spark, tables_dir).select("msg_id", "value")
-    rows = archive_envelope_rows(envelopes, root, run_date_column(run_date))
+    envelopes = published_envelopes(spark, tables_dir).select("msg_id", "arrival_ts", "msg_offset", "value")
+    rows = archive_envelope_rows(envelopes, root, run_date_column(run_date), newest_by=["arrival_ts", "msg_offset"])
     rows.write.mode("overwrite").parquet(report_dir)
     report = spark.read.parquet(report_dir)
     if write_errors_dir is not None:
@@ -161,7 +179,7 @@ def archive_reconcile(spark: SparkSession, tables_dir: str, root: str = ARCHIVE_
     )
     files = archive_files(spark, tables_dir)
     archived = files.select(
-        doc_path_of(relative_path(F.col("path"), root)).alias("doc_path"),
+        undated(relative_path(F.col("path"), root)).alias("doc_path"),
         md5_hex(F.col("content")).alias("md5"),
         size_bytes(F.col("content")).alias("size"),
     )
@@ -200,7 +218,7 @@ def archive_orphans(spark: SparkSession, tables_dir: str, root: str = ARCHIVE_LI
     named = requested.unionByName(published).distinct()
     files = archive_files(spark, tables_dir).select(relative_path(F.col("path"), root).alias("rel_path"), "length")
     return (
-        files.withColumn("doc_path", doc_path_of(F.col("rel_path")))
+        files.withColumn("doc_path", undated(F.col("rel_path")))
         .join(named, "doc_path", "left_anti")
         .select("rel_path", "doc_path", F.col("length").alias("size"))
     )

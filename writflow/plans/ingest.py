@@ -19,7 +19,7 @@ from writflow.operators.parse import parse_requests
 from writflow.plans.flow import publish_fetchable_requests
 from writflow.schema import DEFAULT_GATE_HOURS, MESSAGE_TYPE
 from writflow.session import new_scratch_dir
-from writflow.sources.tables import REQUEST_MESSAGES, document_store, request_messages, stream_table
+from writflow.sources.tables import REQUEST_MESSAGES, document_store, request_messages, stream_path, stream_table
 from writflow.sources.topics import Destination, publish
 from writflow.sources.topics import read_requests as read_request_stream
 from writflow.streaming.clock import ArrivalClock
@@ -102,9 +102,10 @@ def write_files(
 ) -> DataFrame:
     """Archive every fetched document once per path; return the files found under `root`.
 
-    Paths are computed from the requests alone, repeated requests are
-    collapsed to one row per path (combined map-side, so a hot document costs
-    one row per task), and only then is content joined, so each file's bytes
+    Paths are computed from the requests alone. Requests whose document the
+    store does not hold are dropped by locator, the others are collapsed to one
+    row per path (combined map-side, so a hot document costs one row per task),
+    and only then is content joined, so each file's bytes
     cross the network once. Every path is written by exactly one task.
     """
     root = root or new_scratch_dir(spark, "archive")
@@ -113,8 +114,10 @@ def write_files(
     paths = with_archive_paths(valid, run_date_column(run_date)).where(
         F.col("path_problem").isNull()
     )
-    one_per_path = paths.groupBy("rel_path").agg(F.max("ws_c_nr").alias("ws_c_nr"))
-    with_bytes = attach_content(one_per_path, document_store(spark, tables_dir)).where(F.col("fetched"))
+    store = document_store(spark, tables_dir)
+    stored = store.where(F.col("content").isNotNull()).select(F.col("locator").alias("ws_c_nr"))
+    one_per_path = paths.join(stored, "ws_c_nr", "left_semi").groupBy("rel_path").agg(F.max("ws_c_nr").alias("ws_c_nr"))
+    with_bytes = attach_content(one_per_path, store).where(F.col("fetched"))
     # The count is the action that runs the writer; the files are the result.
     write_rows(with_bytes.select("rel_path", "content"), root).count()
     return list_files(spark, root)
@@ -130,7 +133,7 @@ def publish_documents(spark: SparkSession, tables_dir: str, destination: Destina
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the request topic as a stream into a folder and return what was read."""
     folder = new_scratch_dir(spark, "requests")
-    stream = read_request_stream(spark, tables_dir, options={"pathGlobFilter": f"{REQUEST_MESSAGES}.parquet"})
+    stream = read_request_stream(spark, stream_path(tables_dir, REQUEST_MESSAGES))
     query = (
         stream.select("msg_id", "arrival_ts", "value")
         .writeStream.format("parquet")

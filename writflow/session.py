@@ -84,7 +84,8 @@ def ship_package(spark: SparkSession, package: str = "writflow") -> None:
 
     package_dir = os.path.dirname(os.path.abspath(importlib.import_module(package).__file__))
     parent = os.path.dirname(package_dir)
-    target = os.path.join(checkpoint_root(spark), f"{package}-{uuid.uuid4().hex[:12]}.zip")
+    # Spark sends added files to the executors, so the zip itself can stay with the driver.
+    target = os.path.join(tempfile.mkdtemp(prefix="writflow-"), f"{package}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(package_dir):
             for name in files:

@@ -14,7 +14,6 @@ DOCUMENT_STORE = "document_store"
 PUBLISHED_ENVELOPES = "published_envelopes"
 DEAD_LETTERS = "dead_letters"
 ARCHIVE_FILES = "archive_files"
-DOCUMENT_DIGESTS = "document_digests"
 
 # The root under which archive_files paths were listed.
 ARCHIVE_LISTING_ROOT = "/srv/wsarchive/"
@@ -44,13 +43,17 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table `name` of a tables folder, spread over the cores when it scans into too few partitions."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    """Table `name` of a tables folder."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def request_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The request topic: one row per record, replays included."""
-    return read_table(spark, tables_dir, REQUEST_MESSAGES)
+    """The request topic: one row per record, replays included.
+
+    Requests are small, so a table with few splits is spread over the cores;
+    tables that hold document bytes are read where they are.
+    """
+    return spread(read_table(spark, tables_dir, REQUEST_MESSAGES))
 
 
 def document_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,17 +62,7 @@ def document_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """`(locator, size, md5)` per stored document.
-
-    Hashing the store means reading every document, which is most of the
-    data, so a deployment keeps the output of the `content_digests` job as
-    `document_digests.parquet` in the tables folder (refreshed whenever the
-    store changes) and every job that only needs sizes and digests reads that
-    instead. Without it the store is hashed on the fly.
-    """
-    path = table_path(tables_dir, DOCUMENT_DIGESTS)
-    if os.path.exists(path):
-        return spark.read.parquet(path).select("locator", "size", "md5")
+    """`(locator, size, md5)` per stored document, hashed where the store is read."""
     return store_digests(document_store(spark, tables_dir))
 
 
@@ -91,11 +84,16 @@ def archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     """A table of the tables folder read as a file stream (new files arrive as new batches)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
-    )
+    return spark.readStream.schema(schema).parquet(stream_path(tables_dir, name))
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """Where a file stream finds a table, be it one file or a folder of part files.
+
+    A stream accepts a single file only through a pattern, so this is one that
+    matches just the table's own name.
+    """
+    return table_path(tables_dir, name)[:-1] + "[t]"
 
 
 def locator_bucket(locator: Column, buckets: int) -> Column:
