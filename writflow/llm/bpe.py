@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -91,14 +92,15 @@ class BytePairCodec:
         self.sizes = self.lengths.tolist()
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
-        self.memo: dict[str, np.ndarray] = {}
+        self.recent: dict[str, list[int]] = {}
+        self.earlier: dict[str, list[int]] = {}
         self.compatible: dict[tuple[int, int], bool] = {}
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for piece, i in self.tokens.items():
-            found.add_word(piece.decode("latin-1"), (len(piece), i))
+            found.add_word(piece.decode("latin-1"), i)
         found.make_automaton()
         return found
 
@@ -140,10 +142,11 @@ class BytePairCodec:
         """The tokens of one word, as produced by applying all merges in order."""
         data = word.encode("utf-8", "replace").decode("latin-1")
         longest = [0] * len(data)
-        for end, (size, token) in self.automaton.iter(data):
-            longest[end - size + 1] = token  # matches come by their end, so the longest is last
+        sizes, known = self.sizes, self.compatible
+        for end, token in self.automaton.iter(data):
+            longest[end - sizes[token] + 1] = token  # matches come by their end, so the longest is last
         tokens, position, impossible = [], 0, set()
-        token, sizes, known = longest[0], self.sizes, self.compatible
+        token = longest[0]
         while True:
             end = position + sizes[token]
             if end not in impossible and (
@@ -167,20 +170,21 @@ class BytePairCodec:
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text; strings of special tokens become these tokens."""
         parts = re.split("(" + "|".join(map(re.escape, self.specials)) + ")", text) if self.specials else [text]
-        out = []
+        if len(self.recent) >= MEMO_WORDS:
+            # Words used since the last turn are kept, the others are forgotten.
+            self.recent, self.earlier = {}, self.recent
+        out, recent = [], self.recent
         for part in parts:
             if part in self.specials:
                 out.append([self.specials[part]])
                 continue
             for word in self._words(part):
-                tokens = self.memo.get(word)
+                tokens = recent.get(word)
                 if tokens is None:
-                    tokens = self.encode_word(word)
-                    if len(self.memo) >= MEMO_WORDS:
-                        self.memo.clear()
-                    self.memo[word] = tokens
+                    tokens = self.earlier.get(word) or self.encode_word(word)
+                    recent[word] = tokens
                 out.append(tokens)
-        return np.array([t for tokens in out for t in tokens], np.int32)
+        return np.fromiter(chain.from_iterable(out), np.int32)
 
     def decode(self, tokens: np.ndarray) -> str:
         """The text of token ids: every id's bytes lie at its offset in one long string.
