@@ -37,6 +37,7 @@ from writflow.llm.components import components
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+TASK_FINGERPRINTS = 50_000
 # The code's generator polynomial, and the lowest bit and width of each segment.
 GOLAY = 0b110001110101
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -139,7 +140,9 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
         return own[member], own[first]
 
     distinct = checkpointed(fingerprints.select(F.col(fingerprints.columns[0]).alias("fingerprint")).distinct())
-    keyed = distinct.mapInArrow(spread, "key long, fingerprint long")
+    # A fingerprint has some 90 keys, so few bytes become many: tasks are dealt by rows.
+    tasks = max(distinct.count() // TASK_FINGERPRINTS + 1, distinct.sparkSession.sparkContext.defaultParallelism)
+    keyed = distinct.repartition(tasks, "fingerprint").mapInArrow(spread, "key long, fingerprint long")
     return in_groups(deal_out(keyed, ["key"]), ["key", "block_a", "block_b"], compare, "a long, b long")
 
 
