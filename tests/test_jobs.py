@@ -371,17 +371,6 @@ def test_late_arrivals_blocked_match_brute_force(spark, odd, block):
     assert got == want
 
 
-def test_distinct_locator_sketch_alone_is_within_bounds(spark, sf001):
-    per_day = collections.defaultdict(set)
-    for r in spark.read.parquet(f"{sf001}/request_messages.parquet").collect():
-        f = brute.parse_request(r.value)
-        if f and f["ws_c_nr"] is not None:
-            per_day[r.arrival_ts.date()].add(f["ws_c_nr"])
-    got = {r.day: r.locators for r in requests.approx_distinct_locators_daily(spark, sf001, exact_below=0).collect()}
-    for day, locs in per_day.items():
-        assert abs(got[day] - len(locs)) <= max(1, 0.05 * len(locs)), day
-
-
 def test_quarantine_and_write_error_outputs_keep_envelopes_unchanged(spark, odd, tmp_path):
     raw = {r.msg_id: r.value for r in spark.read.parquet(f"{odd}/published_envelopes.parquet").collect()}
     checks = {r.msg_id: r.valid for r in envelopes.validate_envelopes(

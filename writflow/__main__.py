@@ -13,6 +13,7 @@ On a cluster: spark-submit --py-files writflow.zip writflow/__main__.py <the sam
 from __future__ import annotations
 
 import argparse
+import importlib
 import sys
 
 from writflow.plans import archive, dead_letters, envelopes, flow, ingest, requests, store
@@ -62,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     store_choice = p_stream.add_mutually_exclusive_group(required=True)
     store_choice.add_argument("--store-table", help="a (locator, content) table in the catalog")
     store_choice.add_argument("--bucketed-store", help="a folder written by BucketedStore.write")
+    store_choice.add_argument("--client", metavar="MODULE:FACTORY", help="makes a client of the document service")
+    p_stream.add_argument("--time-zone", default="UTC", help="zone of the gate's hours and the archive dates")
     p_stream.add_argument("--gate", nargs=2, type=int, metavar=("START", "STOP"))
     p_stream.add_argument("--trigger", default="1 minute")
 
@@ -71,7 +74,8 @@ def main(argv: list[str] | None = None) -> int:
     p_job.add_argument("--out", required=True)
 
     args = parser.parse_args(argv)
-    spark = build_session()
+    zone = {"spark.sql.session.timeZone": args.time_zone} if args.command == "stream" else {}
+    spark = build_session(**zone)
 
     if args.command == "ingest":
         ingest.run_ingest(spark, args.tables, folder=args.folder, run_date=args.run_date,
@@ -85,12 +89,16 @@ def main(argv: list[str] | None = None) -> int:
             write_errors=Destination(args.write_error_topic, "kafka", kafka),
         )
         messages = read_requests(spark, args.topic, "kafka", options=kafka)
-        if args.bucketed_store:
+        store = client_factory = None
+        if args.client:
+            module, _, factory = args.client.partition(":")
+            client_factory = getattr(importlib.import_module(module), factory)
+        elif args.bucketed_store:
             store = BucketedStore.open(args.bucketed_store)
         else:
             store = spark.table(args.store_table)
         query = start_ingest(messages, root=args.root, destinations=dests, checkpoint=args.checkpoint,
-                             store=store, gate=tuple(args.gate) if args.gate else None, trigger=args.trigger)
+                             store=store, client_factory=client_factory, gate=tuple(args.gate) if args.gate else None, trigger=args.trigger)
         query.awaitTermination()
     else:
         JOBS[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)

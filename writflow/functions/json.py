@@ -37,6 +37,24 @@ STRICT_OPTIONS = dict(LENIENT_OPTIONS, allowUnquotedFieldNames="false", allowSin
 
 _WRITE_OPTIONS = {"ignoreNullFields": "true"}
 
+# The JSON reader turns 1.50 into 1.5. Numbers are therefore read as strings that
+# begin with this mark, which is removed again from the values.
+_NUMBER_MARK = "#writflow-number#"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
+_QUOTED = r""""[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'"""
+_NEXT_NUMBER = rf"""(?s)\G((?:{_QUOTED}|(?!{_NUMBER})[^\s"'\[\]{{}}:,]++|[\s\[\]{{}}:,]++)*+)({_NUMBER})"""
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON text whose numbers have become marked strings; text inside strings stays as it is."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unmark_numbers(value: Column) -> Column:
+    """A value read from marked text, with the original text of its numbers."""
+    marked = F.contains(value, F.lit(_NUMBER_MARK))
+    return F.when(marked, F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*+)"?', "$1")).otherwise(value)
+
 
 def normalized_key(name: str) -> str:
     """Key under which a field matches: `_` and `-` removed, case ignored."""
@@ -107,12 +125,12 @@ def with_request_fields(df: DataFrame, text_col: str, keep: list[str]) -> DataFr
     expensive steps run once per row however many fields read them.
     """
     staged = (
-        df.withColumn("_wf_arr", json_array(F.col(text_col)))
+        df.withColumn("_wf_arr", json_array(mark_numbers(F.col(text_col))))
         .withColumn("_wf_entries", entries_of(F.col("_wf_arr")))
         .withColumns(
             {
                 "_wf_keys": newest_keys(F.col("_wf_entries"), normalize=True),
-                "_wf_values": newest_values(F.col("_wf_entries")),
+                "_wf_values": F.transform(newest_values(F.col("_wf_entries")), unmark_numbers),
             }
         )
     )
@@ -122,6 +140,35 @@ def with_request_fields(df: DataFrame, text_col: str, keep: list[str]) -> DataFr
     return settle(staged, keep, fields)
 
 
+def _typed_member(text: Column, name: str, kind: str) -> Column:
+    """A top-level member read with a type; null when its value has another type."""
+    return F.from_json(text, f"`{name}` {kind}", STRICT_OPTIONS)[name]
+
+
+def _is_object_member(text: Column, bean: Column) -> Column:
+    """Whether `wsBean`, whose value reads `bean`, is an object and not a string that looks like one.
+
+    Such a string starts with a quote and a brace (or the brace's escape), so
+    only texts that hold these are read a second time.
+    """
+    maybe_string = F.contains(text, F.lit('"{')) | F.contains(text, F.lit("\\u007"))
+    is_map = F.when(maybe_string, _typed_member(text, "wsBean", "map<string,string>").isNotNull()).otherwise(F.lit(True))
+    return F.startswith(bean, F.lit("{")) & is_map
+
+
+def _is_string_member(text: Column, base64: Column) -> Column:
+    """Whether `base64File`, whose value reads `base64`, can be a Base64 string.
+
+    Objects and arrays are none by their first character. Numbers and booleans
+    could pass for Base64, so short values that look like one are read again
+    with their type.
+    """
+    nested = F.startswith(base64, F.lit("{")) | F.startswith(base64, F.lit("["))
+    maybe_scalar = (F.octet_length(base64) <= 1100) & base64.rlike(r"^(?:-?\d[\d.eE+-]*|true|false)$")
+    scalar = _typed_member(text, "base64File", "double").isNotNull() | _typed_member(text, "base64File", "boolean").isNotNull()
+    return ~nested & F.when(maybe_scalar, ~scalar).otherwise(F.lit(True))
+
+
 def with_envelope_parts(df: DataFrame, text_col: str) -> DataFrame:
     """Add `is_object`, `base64File_text`, `bean_keys` and `bean_values` parsed from envelope text.
 
@@ -141,26 +188,19 @@ def with_envelope_parts(df: DataFrame, text_col: str) -> DataFrame:
             }
         )
         .withColumn("_wf_bean_text", lookup(F.col("_wf_keys"), F.col("_wf_values"), "wsBean"))
+        .withColumn("_wf_base64", lookup(F.col("_wf_keys"), F.col("_wf_values"), "base64File"))
         .withColumn(
             "_wf_bean_arr",
-            F.when(F.startswith(F.col("_wf_bean_text"), F.lit("{")), json_array(F.col("_wf_bean_text"))),
+            F.when(_is_object_member(F.col(text_col), F.col("_wf_bean_text")), json_array(F.col("_wf_bean_text"))),
         )
         .withColumn("_wf_bean_entries", entries_of(F.col("_wf_bean_arr")))
     )
-    # Spark gives non-string values their JSON text, so a number would pass for
-    # a string. In strict JSON an unescaped quote always delimits a string,
-    # so a key whose value is a string appears as `{` or `,`, then
-    # `"base64File"`, `:` and an opening quote; text inside a string cannot
-    # produce that sequence, because its quotes are escaped.
-    string_member = F.col(text_col).rlike(r'[{,]\s*"base64File"\s*:\s*"')
     return settle(
         staged,
         list(df.columns),
         {
             "is_object": F.col("_wf_entries").isNotNull(),
-            "base64File_text": F.when(
-                string_member, lookup(F.col("_wf_keys"), F.col("_wf_values"), "base64File")
-            ),
+            "base64File_text": F.when(_is_string_member(F.col(text_col), F.col("_wf_base64")), F.col("_wf_base64")),
             "bean_keys": newest_keys(F.col("_wf_bean_entries"), normalize=True),
             "bean_values": newest_values(F.col("_wf_bean_entries")),
         },

@@ -25,9 +25,10 @@ from pyspark.sql import types as T
 
 from writflow.functions.binary import md5_hex, size_bytes
 from writflow.schema import LOCATOR
-from writflow.session import ship_package
+from writflow.session import checkpoint_root, ship_package
 
 DEFAULT_TIMEOUT_S = 300.0
+BROADCAST_BYTES = 64 << 20
 
 
 def _lookup(requests: DataFrame, store_side: DataFrame, locator_col: str) -> DataFrame:
@@ -62,6 +63,20 @@ def attach_content(requests: DataFrame, store: DataFrame, locator_col: str = LOC
     ).drop("_store_locator")
 
 
+def asked_documents(requests: DataFrame, store: DataFrame, locator_col: str = LOCATOR) -> DataFrame:
+    """The store entries whose locator some request names.
+
+    The distinct locators are gathered first. While they take at most
+    `BROADCAST_BYTES`, every task that reads the store gets them and drops the
+    other entries at once, so content nobody asked for is never shuffled.
+    """
+    checkpoint_root(requests.sparkSession)
+    asked = requests.select(F.col(locator_col).alias("_asked")).where("_asked IS NOT NULL").distinct().checkpoint()
+    size = asked.agg(F.sum(F.octet_length("_asked") + 16)).first()[0] or 0
+    side = F.broadcast(asked) if size <= BROADCAST_BYTES else asked
+    return store.join(side, F.col("locator") == F.col("_asked"), "left_semi")
+
+
 def store_digests(store: DataFrame) -> DataFrame:
     """`(locator, size, md5)` per store entry, computed where the store is read."""
     c = F.col("content")

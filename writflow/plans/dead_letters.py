@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from writflow.functions.json import envelope_json, request_json, with_envelope_parts
 from writflow.operators.archive import run_date_column, with_archive_paths, write_files
 from writflow.operators.envelope import encode_documents
-from writflow.operators.fetch import attach_content, attach_digests
+from writflow.operators.fetch import asked_documents, attach_content, attach_digests
 from writflow.operators.parse import parse_requests
 from writflow.plans.envelopes import WRITE_ERROR, archive_envelope_rows
 from writflow.schema import STAGE_FETCH, STAGE_PARSE, STAGE_WRITE
@@ -69,19 +69,20 @@ def rearchive_write_errors(
 ) -> DataFrame:
     """Retry archiving the write-error dead letters; report written or write_error per record.
 
-    Rows that still fail can be sent back, unchanged, to `write_errors_dir`.
+    Rows that still fail are sent back, unchanged, to `write_errors_dir`
+    (default: a new folder under the checkpoint directory, as for `root`).
     """
     root = root or new_scratch_dir(spark, "archive")
+    write_errors_dir = write_errors_dir or new_scratch_dir(spark, "write-errors")
     report_dir = new_scratch_dir(spark, "rearchive-report")
     letters = dead_letters(spark, tables_dir)
     writes = with_stage(letters).where(F.col("stage") == STAGE_WRITE).select("msg_id", "arrival_ts", "msg_offset", "value")
     rows = archive_envelope_rows(writes, root, run_date_column(run_date), newest_by=["arrival_ts", "msg_offset"])
     rows.write.mode("overwrite").parquet(report_dir)
     report = spark.read.parquet(report_dir)
-    if write_errors_dir is not None:
-        report.where(F.col("status") == WRITE_ERROR).select(
-            "msg_id", "value", F.lit(STAGE_WRITE).alias("stage"), F.col("problem").alias("reason")
-        ).write.mode("overwrite").parquet(write_errors_dir)
+    report.where(F.col("status") == WRITE_ERROR).select(
+        "msg_id", "value", F.lit(STAGE_WRITE).alias("stage"), F.col("problem").alias("reason")
+    ).write.mode("overwrite").parquet(write_errors_dir)
     return report.select("msg_id", "rel_path", "status", "size", "md5")
 
 
@@ -98,16 +99,18 @@ def replay_fetch_errors(
     fetch_error (value: the request JSON) when it still does not, and
     parse_error (value unchanged) when the letter does not parse.
 
-    With `root`, the recovered documents are archived there; with
-    `destinations`, recovered envelopes are published to its output, requests
-    that still fail go back to its fetch-error destination, unparseable
-    letters to its parse-error destination and unwritable files to its
-    write-error destination. The store is read once: the rows are saved
-    (under the checkpoint directory) before any of these steps.
+    The recovered documents are archived under `root`. Of `destinations`,
+    recovered envelopes are published to the output, requests that still fail
+    go back to the fetch errors, unparseable letters to the parse errors and
+    unwritable files to the write errors. Both default to new folders under
+    the checkpoint directory. The rows are saved there before they are sent.
     """
+    root = root or new_scratch_dir(spark, "archive")
+    destinations = destinations or IngestDestinations.under(new_scratch_dir(spark, "replayed"))
     letters = dead_letters(spark, tables_dir).where(F.col("topic") == FETCH_FAILED_TOPIC).select("msg_id", "value")
     parsed = parse_requests(letters.withColumnRenamed("value", "raw"), "raw")
-    fetched = encode_documents(attach_content(parsed, document_store(spark, tables_dir)))
+    store = asked_documents(parsed, document_store(spark, tables_dir))
+    fetched = encode_documents(attach_content(parsed, store))
     outcome = (
         F.when(~F.col("valid"), F.lit("parse_error"))
         .when(F.col("fetched"), F.lit("output"))
@@ -119,39 +122,29 @@ def replay_fetch_errors(
         .otherwise(request_json())
     )
     rows = fetched.withColumns({"outcome": outcome, "value": value})
-    if root is None and destinations is None:
-        return rows.select("msg_id", "outcome", "value")
-
     rows = with_archive_paths(rows, run_date_column(run_date)).withColumn(
         "_target", F.when(F.col("fetched") & F.col("path_problem").isNull(), F.col("rel_path"))
     )
     kept = rows.select("msg_id", "outcome", "value", "fetched", "path_problem", "_target", "content")
-    if root is not None:
-        report = write_files(kept, root, rel_path_col="_target")
-    else:
-        report = kept.drop("content").withColumns(
-            {"written": F.col("_target").isNotNull(), "write_error": F.lit(None).cast("string")}
-        )
     saved = new_scratch_dir(spark, "replay")
-    report.write.mode("overwrite").parquet(saved)
+    write_files(kept, root, rel_path_col="_target").write.mode("overwrite").parquet(saved)
     report = spark.read.parquet(saved)
-    if destinations is not None:
-        def letters_of(kind: str, stage: str) -> DataFrame:
-            return report.where(F.col("outcome") == kind).select(
-                "msg_id", "value", F.lit(stage).alias("stage"), F.lit(f"replayed: {kind}").alias("reason")
-            )
-
-        destinations.output.write(report.where(F.col("outcome") == "output").select("msg_id", "value"), "output", 0)
-        destinations.fetch_errors.write(letters_of("fetch_error", STAGE_FETCH), "fetch_errors", 0)
-        destinations.parse_errors.write(letters_of("parse_error", STAGE_PARSE), "parse_errors", 0)
-        if root is not None:
-            failed = report.where((F.col("outcome") == "output") & ~F.col("written")).select(
-                "msg_id",
-                "value",
-                F.lit(STAGE_WRITE).alias("stage"),
-                F.coalesce(F.col("path_problem"), F.col("write_error")).alias("reason"),
-            )
-            destinations.write_errors.write(failed, "write_errors", 0)
+
+    def letters_of(kind: str, stage: str) -> DataFrame:
+        return report.where(F.col("outcome") == kind).select(
+            "msg_id", "value", F.lit(stage).alias("stage"), F.lit(f"replayed: {kind}").alias("reason")
+        )
+
+    destinations.output.write(report.where(F.col("outcome") == "output").select("msg_id", "value"), "output", 0)
+    destinations.fetch_errors.write(letters_of("fetch_error", STAGE_FETCH), "fetch_errors", 0)
+    destinations.parse_errors.write(letters_of("parse_error", STAGE_PARSE), "parse_errors", 0)
+    failed = report.where((F.col("outcome") == "output") & ~F.col("written")).select(
+        "msg_id",
+        "value",
+        F.lit(STAGE_WRITE).alias("stage"),
+        F.coalesce(F.col("path_problem"), F.col("write_error")).alias("reason"),
+    )
+    destinations.write_errors.write(failed, "write_errors", 0)
     return report.select("msg_id", "outcome", "value")
 
 

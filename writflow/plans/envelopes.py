@@ -126,15 +126,14 @@ def validate_envelopes(
 ) -> DataFrame:
     """Per envelope: whether it can become an archive file, and why not.
 
-    With `quarantine_dir`, the invalid records are also written there
-    unchanged, as Parquet.
+    The invalid records are also written unchanged, as Parquet, to
+    `quarantine_dir` (default: a new folder under the checkpoint directory).
     """
+    quarantine_dir = quarantine_dir or new_scratch_dir(spark, "quarantine")
     envelopes = published_envelopes(spark, tables_dir)
     checked = checked_envelopes(envelopes, run_date_column(run_date))
-    if quarantine_dir is not None:
-        checked.where(F.col("problem").isNotNull()).select(*envelopes.columns).write.mode("overwrite").parquet(
-            quarantine_dir
-        )
+    invalid = checked.where(F.col("problem").isNotNull()).select(*envelopes.columns)
+    invalid.write.mode("overwrite").parquet(quarantine_dir)
     return checked.select("msg_id", F.col("problem").isNull().alias("valid"), "problem")
 
 
@@ -149,19 +148,19 @@ def archive_envelopes(
 
     Files go under `root` (default: a new folder under the checkpoint
     directory). The report is saved once (so files are written once) and
-    returned; with `write_errors_dir` the failing envelopes are also written
-    there unchanged, as write-error dead letters.
+    returned; the failing envelopes are also written unchanged, as write-error
+    dead letters, to `write_errors_dir` (default: a new folder likewise).
     """
     root = root or new_scratch_dir(spark, "archive")
+    write_errors_dir = write_errors_dir or new_scratch_dir(spark, "write-errors")
     report_dir = new_scratch_dir(spark, "archive-report")
     envelopes = published_envelopes(spark, tables_dir).select("msg_id", "arrival_ts", "msg_offset", "value")
     rows = archive_envelope_rows(envelopes, root, run_date_column(run_date), newest_by=["arrival_ts", "msg_offset"])
     rows.write.mode("overwrite").parquet(report_dir)
     report = spark.read.parquet(report_dir)
-    if write_errors_dir is not None:
-        report.where(F.col("status") == WRITE_ERROR).select(
-            "msg_id", "value", F.lit("write").alias("stage"), F.col("problem").alias("reason")
-        ).write.mode("overwrite").parquet(write_errors_dir)
+    report.where(F.col("status") == WRITE_ERROR).select(
+        "msg_id", "value", F.lit("write").alias("stage"), F.col("problem").alias("reason")
+    ).write.mode("overwrite").parquet(write_errors_dir)
     return report.select("msg_id", "rel_path", "status", "size", "md5")
 
 

@@ -15,11 +15,13 @@ from writflow.functions.binary import utf8_text
 from writflow.functions.json import envelope_json, request_json
 from writflow.operators.archive import run_date_column, undated_path, with_archive_paths
 from writflow.operators.envelope import encode_documents as encode_rows
-from writflow.operators.fetch import attach_content, attach_digests
+from writflow.operators.fetch import asked_documents, attach_content, attach_digests
 from writflow.operators.parse import parse_requests as parse_rows
 from writflow.plans.requests import valid_requests
 from writflow.schema import MAX_MESSAGE_BYTES, REQUEST_FIELDS, STAGE_FETCH, STAGE_PARSE, STAGE_WRITE
+from writflow.session import checkpoint_root, new_scratch_dir
 from writflow.sources.tables import document_digests, document_store, request_messages
+from writflow.sources.topics import Destination
 
 OUTPUT = "output"
 PARSE_ERROR = "parse_error"
@@ -88,23 +90,42 @@ def publish_fetchable_requests(spark: SparkSession, tables_dir: str) -> DataFram
     return serialize_documents(spark, tables_dir)
 
 
-def parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dead letters for messages that do not parse: the raw value, unchanged."""
+def _sent(letters: DataFrame, output: str, destination: Destination | None) -> DataFrame:
+    """Save dead letters in a new folder, publish them to `destination` if given, and return them as saved."""
+    saved = Destination(new_scratch_dir(letters.sparkSession, "dead-letters"))
+    saved.write(letters, output, 0)
+    letters = saved.read(letters.sparkSession, output).select(*letters.columns)
+    if destination is not None:
+        destination.write(letters, output, 0)
+    return letters
+
+
+def parse_errors(spark: SparkSession, tables_dir: str, destination: Destination | None = None) -> DataFrame:
+    """Dead letters for messages that do not parse: the raw value, unchanged.
+
+    They are written to `destination` (default: a new folder under the
+    checkpoint directory) and returned.
+    """
     bad = _parsed(spark, tables_dir).where(~F.col("valid"))
-    return bad.select(
+    letters = bad.select(
         "msg_id", "value", F.lit(STAGE_PARSE).alias("stage"), parse_failure_reason(F.col("value")).alias("reason")
     )
+    return _sent(letters, "parse_errors", destination)
+
 
+def fetch_errors(spark: SparkSession, tables_dir: str, destination: Destination | None = None) -> DataFrame:
+    """Dead letters for requests whose document cannot be fetched, as re-playable request JSON.
 
-def fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dead letters for requests whose document cannot be fetched, as re-playable request JSON."""
+    Written and returned like `parse_errors`.
+    """
     failed = fetched_digests(spark, tables_dir).where(~F.col("fetched"))
-    return failed.select(
+    letters = failed.select(
         "msg_id",
         request_json().alias("value"),
         F.lit(STAGE_FETCH).alias("stage"),
         fetch_failure_reason().alias("reason"),
     )
+    return _sent(letters, "fetch_errors", destination)
 
 
 def routed(spark: SparkSession, tables_dir: str, run_date: str | None = None, *extra: str) -> DataFrame:
@@ -138,24 +159,30 @@ def archive_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("msg_id", "file_name")
 
 
-def write_errors(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+def write_errors(
+    spark: SparkSession, tables_dir: str, run_date: str | None = None, destination: Destination | None = None
+) -> DataFrame:
     """Dead letters for fetched documents whose archive file cannot be written.
 
     The rule checks run on the request columns; only the failing rows are
-    joined with the store for the envelope, which carries the content.
+    joined with their own documents for the envelope, which carries the
+    content. Written and returned like `parse_errors`.
     """
+    checkpoint_root(spark)
     failing = (
         routed(spark, tables_dir, run_date)
         .where((F.col("outcome") == OUTPUT) & F.col("path_problem").isNotNull())
         .select("msg_id", *REQUEST_FIELDS, "path_problem")
+        .checkpoint()
     )
-    with_bytes = encode_rows(attach_content(failing, document_store(spark, tables_dir)))
-    return with_bytes.select(
+    with_bytes = encode_rows(attach_content(failing, asked_documents(failing, document_store(spark, tables_dir))))
+    letters = with_bytes.select(
         "msg_id",
         envelope_json(F.col("base64File")).alias("value"),
         F.lit(STAGE_WRITE).alias("stage"),
         F.col("path_problem").alias("reason"),
     )
+    return _sent(letters, "write_errors", destination)
 
 
 def message_outcomes(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:

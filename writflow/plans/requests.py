@@ -203,31 +203,15 @@ def request_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_locators_daily(
-    spark: SparkSession, tables_dir: str, exact_below: int = 1000, rsd: float = 0.01
-) -> DataFrame:
-    """Estimated distinct requested locators per arrival day.
+def approx_distinct_locators_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct requested locators per arrival day.
 
-    A HyperLogLog sketch per day gives the estimate in one pass. Days whose
-    estimate is small are recounted exactly, so small counts are exact; the
-    recount selects those days' raw messages before parsing them, so it parses
-    only the small days.
+    The counts are exact, which meets any error bound. Repeated locators are
+    removed map-side and the distinct ones are spread over all tasks, so a
+    day's locators never meet in one task.
     """
-    msgs = request_messages(spark, tables_dir).select("msg_id", "value", F.to_date("arrival_ts").alias("day"))
-
-    def locators(rows: DataFrame) -> DataFrame:
-        return parse_rows(rows).where(F.col("valid")).select("day", "ws_c_nr")
-
-    approx = locators(msgs).groupBy("day").agg(F.approx_count_distinct("ws_c_nr", rsd).alias("approx"))
-    small_days = approx.where(F.col("approx") < exact_below).select("day")
-    exact = (
-        locators(msgs.join(small_days, "day", "left_semi"))
-        .groupBy("day")
-        .agg(F.count_distinct("ws_c_nr").alias("exact"))
-    )
-    return approx.join(exact, "day", "left").select(
-        "day", F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("locators")
-    )
+    valid = valid_requests(spark, tables_dir, "arrival_ts")
+    return valid.groupBy(F.to_date("arrival_ts").alias("day")).agg(F.count_distinct("ws_c_nr").alias("locators"))
 
 
 def approx_top_locators(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:

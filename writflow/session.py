@@ -58,7 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the checkpoint root, unique to this call."""
     path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path)
+    if "://" not in path:  # Spark makes folders on other file systems when it writes
+        os.makedirs(path)
     return path
 
 

@@ -29,8 +29,9 @@ def read_requests(
     """Request messages as `(msg_id, msg_partition, msg_offset, arrival_ts, value)`.
 
     `fmt` is `parquet` or `json` (a folder of message rows; `source` may also
-    be a glob), `text` (a folder with one message per file; only `value` is
-    known) or `kafka` (`source` is the topic). A stream starts from its
+    be a glob), `text` (a folder with one message per file; its path gives the
+    id and its modification time the arrival) or `kafka` (`source` is the
+    topic). A stream starts from its
     checkpoint, or else from the earliest record. Every record is kept, and a
     null value stays null.
     """
@@ -56,10 +57,10 @@ def read_requests(
     if fmt == "text":
         raw = reader.options(**{"wholetext": "true", **options}).text(source)
         return raw.select(
-            F.lit(None).cast("bigint").alias("msg_id"),
+            F.xxhash64("_metadata.file_path").alias("msg_id"),
             F.lit(None).cast("int").alias("msg_partition"),
             F.lit(None).cast("bigint").alias("msg_offset"),
-            F.lit(None).cast("timestamp_ntz").alias("arrival_ts"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrival_ts"),
             F.col("value"),
         )
     if fmt not in ("parquet", "json"):

@@ -11,19 +11,30 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+from pyspark.sql import SparkSession
+
 
 class WallClock:
-    """Local wall-clock time; sleeping really waits."""
+    """Wall-clock time; sleeping really waits.
+
+    With a session, the time is that of its time zone, in which records are
+    dated too; without one, it is the machine's local time.
+    """
+
+    def __init__(self, spark: SparkSession | None = None) -> None:
+        self.spark = spark
 
     def now(self) -> dt.datetime:
-        return dt.datetime.now()
+        if self.spark is None:
+            return dt.datetime.now()
+        return self.spark.sql("SELECT localtimestamp()").first()[0]
 
     def observe(self, latest_arrival: dt.datetime | None) -> None:
         """Wall-clock time does not depend on the records."""
 
     def sleep_until(self, moment: dt.datetime) -> None:
         while True:
-            left = (moment - dt.datetime.now()).total_seconds()
+            left = (moment - self.now()).total_seconds()
             if left <= 0:
                 return
             time.sleep(min(left, 60.0))

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from writflow.functions.binary import base64_single_line
 from writflow.functions.json import envelope_json, request_json
 from writflow.operators.archive import with_archive_paths, write_files
-from writflow.operators.fetch import DocumentClient, attach_content, fetch_from_service
+from writflow.operators.fetch import DocumentClient, asked_documents, attach_content, fetch_from_service
 from writflow.operators.gate import gate_by_hour
 from writflow.operators.parse import parse_requests
 from writflow.plans.flow import fetch_failure_reason, parse_failure_reason
@@ -125,9 +125,9 @@ class IngestBatch:
         # topic partitions, or one small file); parsing, fetching and writing
         # cost far more than moving request rows, so it is spread over the
         # cores. The batch is kept when it is read twice: by the gate (its
-        # latest arrival) or by a bucketed store (the buckets it needs) before
-        # the ingestion itself; otherwise it is read once, into the report.
-        keep = self.gate is not None or isinstance(self.store, BucketedStore)
+        # latest arrival) or for the store (the documents it needs) before the
+        # ingestion itself; otherwise it is read once, into the report.
+        keep = self.gate is not None or self.store is not None
         batch = spread(batch_df)
         if keep:
             batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -139,7 +139,7 @@ class IngestBatch:
             if isinstance(self.store, BucketedStore):
                 fetched = attach_content(parsed, self.store.for_locators(parsed, "ws_c_nr"))
             elif self.store is not None:
-                fetched = attach_content(parsed, self.store)
+                fetched = attach_content(parsed, asked_documents(parsed, self.store))
             else:
                 fetched = fetch_from_service(parsed, self.client_factory, partitions=self.fetch_partitions)
             rows = with_archive_paths(fetched, self.archive_date())
@@ -208,8 +208,10 @@ def start_ingest(
     `trigger` is a processing-time interval such as "1 minute"; None runs
     every available record once and stops (`availableNow`). The checkpoint
     holds the source offsets, so a restart resumes where the last committed
-    batch ended.
+    batch ended. The gate and the archive dates follow the session's time
+    zone (`spark.sql.session.timeZone`).
     """
+    clock = clock or WallClock(messages.sparkSession)
     stream = messages.withColumn("_stamp", F.current_timestamp())
     if gate is not None:
         stream = gate_by_hour(stream, "arrival_ts", gate)
