@@ -159,3 +159,14 @@ def test_base64_file_must_be_a_json_string(spark):
     got = {r.msg_id: (r.ok, bytes(r.content) if r.content is not None else None)
            for r in decode_envelopes(spark.createDataFrame(rows, "msg_id long, value string")).collect()}
     assert got == {1: (True, b"a"), 2: (False, None), 3: (False, None), 4: (True, b"ab"), 5: (False, None)}
+
+
+def test_dead_letters_reach_their_destination(spark, odd, tmp_path):
+    from writflow.sources.topics import Destination
+
+    dest = Destination(str(tmp_path))
+    jobs = {"parse_errors": flow.parse_errors, "fetch_errors": flow.fetch_errors, "write_errors": flow.write_errors}
+    for output, job in jobs.items():
+        letters = sorted(map(repr, job(spark, odd, destination=dest).collect()))
+        sent = dest.read(spark, output).select("msg_id", "value", "stage", "reason")
+        assert letters == sorted(map(repr, sent.collect()))

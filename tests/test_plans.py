@@ -13,7 +13,7 @@ DIGEST_ONLY = [
     flow.schema_mix,
     flow.message_outcomes,
     flow.routing_balance,
-    flow.fetch_errors,
+    flow.fetch_error_letters,
     flow.fetch_error_rate_by_host,
     flow.unrequested_documents,
     flow.archive_collisions,

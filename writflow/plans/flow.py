@@ -113,19 +113,20 @@ def parse_errors(spark: SparkSession, tables_dir: str, destination: Destination
     return _sent(letters, "parse_errors", destination)
 
 
-def fetch_errors(spark: SparkSession, tables_dir: str, destination: Destination | None = None) -> DataFrame:
-    """Dead letters for requests whose document cannot be fetched, as re-playable request JSON.
-
-    Written and returned like `parse_errors`.
-    """
+def fetch_error_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A dead letter for every request whose document cannot be fetched, as re-playable request JSON."""
     failed = fetched_digests(spark, tables_dir).where(~F.col("fetched"))
-    letters = failed.select(
+    return failed.select(
         "msg_id",
         request_json().alias("value"),
         F.lit(STAGE_FETCH).alias("stage"),
         fetch_failure_reason().alias("reason"),
     )
-    return _sent(letters, "fetch_errors", destination)
+
+
+def fetch_errors(spark: SparkSession, tables_dir: str, destination: Destination | None = None) -> DataFrame:
+    """Write and return `fetch_error_letters`, like `parse_errors` does with its own."""
+    return _sent(fetch_error_letters(spark, tables_dir), "fetch_errors", destination)
 
 
 def routed(spark: SparkSession, tables_dir: str, run_date: str | None = None, *extra: str) -> DataFrame:
