@@ -92,6 +92,10 @@ class BytePairCodec:
         self.sizes = self.lengths.tolist()
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the memos of words and token pairs."""
         self.recent: dict[str, list[int]] = {}
         self.earlier: dict[str, list[int]] = {}
         self.compatible: dict[tuple[int, int], bool] = {}
@@ -214,6 +218,7 @@ def encode(text: Column, vocabulary: str) -> Column:
         codec = _codec(vocabulary)
         for batch in batches:
             yield pd.Series([codec.encode(t) if isinstance(t, str) else np.zeros(0, np.int32) for t in batch], dtype=object)
+        codec.forget()  # the worker lives on and may serve other operators next
 
     return vectorised(run, "array<int>")(text)
 

@@ -88,7 +88,7 @@ def slices(texts: Sequence[str | None], chars: int = 2_000_000) -> Iterator[tupl
 class WordMemo:
     """Per-word vectors, computed once for each distinct word and remembered up to `limit` words."""
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 100_000):
         self.compute, self.limit = compute, limit
         self._forget()
 
