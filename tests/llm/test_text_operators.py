@@ -109,3 +109,11 @@ def test_learned_formats_find_credentials_without_a_marker(spark):
     [spans] = spark.createDataFrame([(text,)], "text string").select(credentials.find(F.col("text"), formats)).first()
     assert [(text[s.start : s.end], s.kind) for s in spans] == [("9f8e7d6c5b4a39281d", "learned")]
     assert odd_table(spark).select(F.size(credentials.find(F.col("text"), formats)).alias("n")).agg(F.count("n")).first()[0] == len(ODD_TEXTS)
+
+
+def test_tokens_beside_many_secrets_are_found_quickly():
+    # Made-up keys between ordinary long tokens.
+    text = " ".join(f"password=abc{i:06d} ordinary_token_{i:06d}" for i in range(30_000))
+    spans = credentials.fixed_spans(text)
+    others = credentials._other_tokens(text, spans)
+    assert len(spans) == len(others) == 30_000 and all(text[a:b].startswith("ordinary") for a, b in others)

@@ -43,12 +43,16 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
 
 def _other_tokens(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
     """Long tokens that no fixed pattern touches."""
-    out, i = [], 0
-    ordered = sorted(spans, key=lambda s: s[1])
+    out, i, covered = [], 0, []
+    for start, end, _ in spans:  # ordered by start; overlapping spans become one
+        if covered and start < covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], end)
+        else:
+            covered.append([start, end])
     for m in CANDIDATE.finditer(text):
-        while i < len(ordered) and ordered[i][1] <= m.start():
+        while i < len(covered) and covered[i][1] <= m.start():
             i += 1
-        if all(s[0] >= m.end() for s in ordered[i:]):
+        if i == len(covered) or covered[i][0] >= m.end():
             out.append(m.span())
     return out
 
