@@ -42,6 +42,8 @@ def test_encoding_equals_the_tokenizers_library(vocabulary):
 def test_encoding_round_trip_in_spark(spark, vocabulary):
     df = odd_table(spark).select("text", bpe.encode(F.col("text"), vocabulary).alias("tokens"))
     assert all(r[1] == (r[0] or "") for r in df.select("text", bpe.decode(F.col("tokens"), vocabulary)).collect())
+    checked = odd_table(spark).select("text", bpe.encode(F.col("text"), vocabulary).alias("tokens"), bpe.encode_checked(F.col("text"), vocabulary).alias("found"))
+    assert all(r.found.exact and r.found.tokens == r.tokens for r in checked.collect())
 
 
 def test_forward_pass_sums_all_segmentations():

@@ -223,6 +223,25 @@ def encode(text: Column, vocabulary: str) -> Column:
     return vectorised(run, "array<int>")(text)
 
 
+def encode_checked(text: Column, vocabulary: str) -> Column:
+    """Each text's token ids (`tokens`), and whether they decode to exactly this text (`exact`).
+
+    Both directions share one Python worker and its vocabulary. Null and empty
+    texts have no tokens and are exact.
+    """
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(vocabulary)
+        for batch in batches:
+            texts = [t if isinstance(t, str) else "" for t in batch]
+            tokens = [codec.encode(t) for t in texts]
+            exact = [codec.decode(ids) == t for ids, t in zip(tokens, texts, strict=True)]
+            yield pd.DataFrame({"tokens": pd.Series(tokens, dtype=object), "exact": pd.Series(exact, dtype=bool)})
+        codec.forget()
+
+    return vectorised(run, "tokens array<int>, exact boolean")(text)
+
+
 def decode(tokens: Column, vocabulary: str) -> Column:
     """The text of each array of token ids; null and empty arrays give the empty text."""
 
