@@ -56,9 +56,8 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with a check that they decode to its text."""
     vocabulary = bpe.read_vocabulary(tokenizer_file("byte_bpe_50k.json"))
-    encoded = docs.select("doc_id", "text", bpe.encode(F.col("text"), vocabulary).alias("tokens"))
-    exact = bpe.decode(F.col("tokens"), vocabulary) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), exact.alias("exact"))
+    encoded = docs.select("doc_id", bpe.encode_checked(F.col("text"), vocabulary).alias("found"))
+    return encoded.select("doc_id", "found.tokens", F.size("found.tokens").alias("n_tokens"), "found.exact")
 
 
 STAGES = [
