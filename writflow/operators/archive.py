@@ -232,19 +232,18 @@ def write_files(
     return df.mapInArrow(run, out_schema)
 
 
-def _list_level(root: str, walk: bool):
-    """List the given folders: one level (files and sub-folders) or, with `walk`, whole subtrees."""
+def _list_level(root: str):
+    """List the files and sub-folders of the given folders."""
 
     def is_temporary(name: str) -> bool:
         return name.startswith(_TMP_PREFIX) and name.endswith(_TMP_SUFFIX)
 
     def remote_entries(fs: pafs.FileSystem, base: str, rel_dir: str):
         folder = f"{base}/{rel_dir}".rstrip("/")
-        for info in fs.get_file_info(pafs.FileSelector(folder, recursive=walk)):
+        for info in fs.get_file_info(pafs.FileSelector(folder)):
             rel = info.path[len(base) + 1 :]
             if info.type == pafs.FileType.Directory:
-                if not walk:
-                    yield ("dir", rel + "/", 0)
+                yield ("dir", rel + "/", 0)
             elif info.type == pafs.FileType.File and not is_temporary(posixpath.basename(rel)):
                 yield ("file", rel, info.size)
 
@@ -253,10 +252,7 @@ def _list_level(root: str, walk: bool):
             for entry in it:
                 rel = f"{rel_dir}{entry.name}"
                 if entry.is_dir(follow_symlinks=False):
-                    if walk:
-                        yield from entries(rel + "/")
-                    else:
-                        yield ("dir", rel + "/", 0)
+                    yield ("dir", rel + "/", 0)
                 elif entry.is_file(follow_symlinks=False):
                     if is_temporary(entry.name):
                         continue
@@ -304,9 +300,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root`: `rel_path`, `size` and `md5`, read on the executors.
 
     The tree is listed one directory level per Spark job, every folder of a
-    level in parallel, until a level has several folders per core; each of
-    those subtrees is then walked whole by one task. No single machine walks
-    the whole tree. Empty files and names with `:`, `&`, `#` or a leading `_`
+    level in parallel, so a large subtree is shared by all tasks. Empty files and names with `:`, `&`, `#` or a leading `_`
     are all included. The listing is checkpointed (to the session's
     checkpoint directory) and the files are then hashed in parallel.
     """
@@ -321,20 +315,15 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     schema = "kind string, rel_path string, size bigint"
     frontier = spark.createDataFrame([("",)], "dir string")
-    folders = 1
     levels = []
     files = None
     while True:
-        wide = folders >= 4 * cores
-        listed = frontier.repartition(cores).mapInPandas(_list_level(root, walk=wide), schema).persist()
+        listed = frontier.repartition(cores).mapInPandas(_list_level(root), schema).persist()
         levels.append(listed)
         level_files = listed.where(F.col("kind") == "file").select("rel_path")
         files = level_files if files is None else files.unionByName(level_files)
         frontier = listed.where(F.col("kind") == "dir").select(F.col("rel_path").alias("dir"))
-        if wide:
-            break
-        folders = frontier.count()
-        if folders == 0:
+        if frontier.isEmpty():
             break
     stable = files.checkpoint(eager=True)
     for level in levels:
