@@ -81,6 +81,12 @@ def test_toxicity_of_held_out_documents(spark, sf001):
     assert odd_table(spark).select(toxicity.score(F.col("text"), unlabelled)).first()[0] == 0.5
 
 
+def test_toxicity_keeps_the_share_of_toxic_labels(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("the same words").alias("text"), (F.col("id") % 20 == 0).cast("int").alias("toxic"))
+    model = toxicity.train(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"), sample_rows=100)
+    assert rows.select(toxicity.score(F.col("text"), model)).first()[0] == pytest.approx(0.05, abs=0.01)
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     stats = quality.document_statistics(table(spark, sf001, "documents"))
     labelled = stats.join(table(spark, sf001, "labels"), "doc_id")

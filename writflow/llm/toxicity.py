@@ -60,12 +60,16 @@ class ToxicityModel:
         return np.bincount(owners, self.weights[grams], len(words)).reshape(-1, 1)
 
 
+def _log_odds(toxic: float, clean: float) -> float:
+    """The log-odds of two counts, each raised by one so that neither is zero."""
+    return float(np.log((toxic + 1) / (clean + 1)))
+
+
 def fit(texts: list[str | None], labels: np.ndarray, ridge: float = 1e-3, steps: int = 100) -> ToxicityModel:
     """Logistic regression on scaled n-gram counts, by gradient steps over all given texts."""
     size = 1 << FEATURE_BITS
     if len(set(labels.tolist())) < 2:
-        share = (labels.sum() + 1) / (len(labels) + 2)
-        return ToxicityModel(np.zeros(size), float(np.log(share / (1 - share))))
+        return ToxicityModel(np.zeros(size), _log_odds(labels.sum(), (1 - labels).sum()))
     per_text = [words_of(t) for t in texts]
     words = sorted(set().union(*per_text))
     index = {w: i for i, w in enumerate(words)}
@@ -102,13 +106,18 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", text: s
           sample_rows: int = 1_500) -> ToxicityModel:
     """Learn from about `sample_rows` labelled documents of each class.
 
-    Labels other than 0 and 1 are skipped. The intercept is moved by the
-    classes' log-odds in all labels, because the sample evens them out.
+    Labels other than 0 and 1 are skipped. The sample evens the classes out, so
+    the intercept is moved by the difference between their log-odds among all
+    labelled documents and those in the sample.
     """
     known = labels.select(key, label).where(F.col(label).isin(0, 1)).dropDuplicates([key])
     labelled = documents.select(key, text).join(known, key)
     rows = bounded_sample(labelled, label, sample_rows, key).select(text, label).toPandas()
-    return fit(rows[text].tolist(), rows[label].to_numpy(float))
+    drawn = rows[label].to_numpy(float)
+    model = fit(rows[text].tolist(), drawn)
+    counts = {int(r[0]): r[1] for r in labelled.groupBy(label).count().collect()}
+    model.intercept += _log_odds(counts.get(1, 0), counts.get(0, 0)) - _log_odds(drawn.sum(), (1 - drawn).sum())
+    return model
 
 
 def score(text: Column, model: ToxicityModel) -> Column:
