@@ -9,11 +9,12 @@ from itertools import chain, count, islice
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from writflow.session import checkpoint_root, ship_package
 
-# Ids up to this many rows (8 bytes each, about 8 MB) may be broadcast; more are shuffled.
-BROADCAST_ROWS = 1_000_000
+# Tables up to this size may be broadcast; larger ones are shuffled.
+BROADCAST_BYTES = 64_000_000
 BATCH_ROWS = 512
 
 
@@ -52,9 +53,28 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a checkpointed table for broadcast when its counted rows allow it."""
-    return F.broadcast(df) if df.count() <= rows else df
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in Spark's row format."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(8).cast("long"), lambda total, item: total + _bytes(item, kind.elementType))
+    elif isinstance(kind, StructType):
+        content = sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+    else:
+        return F.lit(8)
+    return F.coalesce(content, F.lit(0)) + 8
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """The summed size of all rows."""
+    row = sum((_bytes(F.col(field.name), field.dataType) for field in df.schema), F.lit(8))
+    return df.select(F.sum(row)).first()[0] or 0
+
+
+def small(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Mark a checkpointed table for broadcast when its measured bytes allow it."""
+    return F.broadcast(df) if measured_bytes(df) <= (BROADCAST_BYTES if limit is None else limit) else df
 
 
 def bounded_sample(df: DataFrame, stratum: str, rows: int, key: str = "doc_id") -> DataFrame:
