@@ -22,9 +22,14 @@ def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without a letter."""
+    """Drop documents without a recognisable language: null texts and texts without a letter.
+
+    This also holds for documents without language labels, from which no language can be learned.
+    """
     vocabulary = language.read_vocabulary(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     model = language.train(docs.where(~held_out()), vocabulary)
+    if not model.languages:
+        return docs.where(language.has_letters(F.col("text")))
     return docs.where(language.predict(F.col("text"), model)["lang"] != language.UNDETERMINED)
 
 

@@ -18,3 +18,9 @@ def test_stages_keep_clean_documents(spark, sf001, tmp_path):
         docs = spark.read.parquet(str(tmp_path / name))
     assert docs.count() > 100 and docs.where("doc_id > 10000").count() == 0 and docs.where("doc_id IS NULL").count() == 1
     assert all(r.exact for r in corpus_pipeline.tokenised(spark, docs, str(tmp_path)).collect())
+
+
+def test_documents_without_language_labels_are_kept(spark):
+    rows = [(1, "some words", None), (2, "ein Satz", None), (3, None, None), (4, "12 34", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]

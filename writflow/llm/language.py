@@ -153,6 +153,16 @@ def train(documents: DataFrame, vocabulary: list[bytes], label: str = "lang", te
     return model
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text holds a letter; false for null."""
+
+    def check(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([isinstance(t, str) and bool(words_of(t)) for t in batch], dtype=bool)
+
+    return vectorised(check, "boolean")(text)
+
+
 def predict(text: Column, model: PieceModel) -> Column:
     """The likeliest language of a text and its probability among the learned ones.
 
