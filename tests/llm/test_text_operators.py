@@ -119,6 +119,13 @@ def test_learned_formats_find_credentials_without_a_marker(spark):
     assert odd_table(spark).select(F.size(credentials.find(F.col("text"), formats)).alias("n")).agg(F.count("n")).first()[0] == len(ODD_TEXTS)
 
 
+def test_a_format_is_learned_from_one_document_among_many(spark):
+    # A made-up key.
+    text = F.when(F.col("id") == 77_777, "AKIA" + "Q7" * 8).otherwise("nothing to see")
+    formats = credentials.train(spark.range(200_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert set(formats.kinds) == {"access"}
+
+
 def test_tokens_beside_many_secrets_are_found_quickly():
     # Made-up keys between ordinary long tokens.
     text = " ".join(f"password=abc{i:06d} ordinary_token_{i:06d}" for i in range(30_000))

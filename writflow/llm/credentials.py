@@ -1,7 +1,7 @@
 """Secrets in text: fixed patterns, plus formats learned by grammar inference.
 
 The fixed patterns find credentials by their surroundings or shape. Those found
-in a sample are labelled examples of their kind; from each kind's examples a
+are labelled examples of their kind; from each kind's examples a
 prefix tree is built, and states whose continuations agree statistically are
 merged into a probabilistic automaton. The automata then score every other
 long token by how likely its characters are under a credential format, compared
@@ -10,16 +10,18 @@ with an automaton learned from ordinary tokens.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from writflow.llm.common import vectorised
+from writflow.llm.common import checkpointed, ready_for_python, vectorised
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -165,28 +167,37 @@ class SecretFormats:
             (own := a.likelihood(token)) >= self.least[kind] and (own - usual) * len(token) > 5 for kind, a in self.kinds.items())
 
 
-def train(documents: DataFrame, text: str = "text", key: str = "doc_id", sample_rows: int = 10_000, examples: int = 600) -> SecretFormats:
-    """Learn formats from the credentials that the fixed patterns label in about `sample_rows` documents.
+def _place(item: str) -> int:
+    """Where a string stands in the order by hash."""
+    return int.from_bytes(xxhash.xxh64_digest(item.encode("utf-8", "replace"), 42), "big", signed=True)
+
+
+def train(documents: DataFrame, text: str = "text", examples: int = 600) -> SecretFormats:
+    """Learn formats from the credentials that the fixed patterns label in all documents.
 
     At most `examples` different strings of each kind are used, chosen by hash.
     """
-    def harvest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def harvest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A string that is not among the first of its task is not among the first of all.
+        first: dict[str, set[str]] = {kind: set() for kind in (*KINDS, LEARNED)}
         for batch in batches:
-            out = []
-            for t in batch:
-                t = t if isinstance(t, str) else ""
+            for t in batch["text"]:
                 spans = fixed_spans(t)
-                out.append([f"{k} {ASSIGN.match(t, a).group(2) if k == 'assign' else t[a:b]}" for a, b, k in spans]
-                           + [f"{LEARNED} {t[a:b]}" for a, b in _other_tokens(t, spans)])
-            yield pd.Series(out, dtype=object)
-
-    rows = documents.where(F.col(text).isNotNull())
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    drawn = F.pmod(F.xxhash64(F.col(key), F.lit("formats")), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
-    found = rows.where(drawn).select(F.explode(vectorised(harvest, "array<string>")(F.col(text))).alias("item")).distinct()
+                for a, b, k in spans:
+                    first[k].add(f"{k} {ASSIGN.match(t, a).group(2) if k == 'assign' else t[a:b]}")
+                first[LEARNED].update(f"{LEARNED} {t[a:b]}" for a, b in _other_tokens(t, spans))
+                for kind, items in first.items():
+                    if len(items) > 20 * examples:
+                        first[kind] = set(heapq.nsmallest(examples, items, _place))
+        items = [i for own in first.values() for i in heapq.nsmallest(examples, own, _place)]
+        yield pd.DataFrame({"item": items, "place": [_place(i) for i in items]}).astype({"item": object, "place": "int64"})
+
+    ready_for_python(documents.sparkSession)
+    texts = documents.select(F.col(text).alias("text")).where("text IS NOT NULL")
+    found = checkpointed(texts.mapInPandas(harvest, "item string, place long")).distinct()
     by_kind: dict[str, Counter] = {}
     for kind in (*KINDS, LEARNED):
-        chosen = found.where(F.col("item").startswith(kind + " ")).orderBy(F.xxhash64("item"), "item").limit(examples)
+        chosen = found.where(F.col("item").startswith(kind + " ")).orderBy("place", "item").limit(examples)
         by_kind[kind] = Counter({r[0].split(" ", 1)[1][:200]: 1 for r in chosen.collect()})
     return SecretFormats({k: by_kind[k] for k in KINDS}, by_kind[LEARNED])
 
