@@ -81,8 +81,10 @@ def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text",
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
     kind = rows.schema["key"].dataType.simpleString()
     runs = rows.mapInArrow(spread, f"name_a long, name_b long, key {kind}, start long, stop long")
-    first = runs.groupBy("name_a", "name_b").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"))
-    copies = runs.join(first.where("n > 1"), ["name_a", "name_b"]).where(F.struct("key", "start") > F.col("first"))
+    first = runs.groupBy("name_a", "name_b").agg(F.min(F.struct("key", "start", "stop")).alias("first"), F.count("*").alias("n"))
+    # In the document of the first copy, a run that overlaps it is no copy yet.
+    later = (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.stop"))
+    copies = runs.join(first.where("n > 1"), ["name_a", "name_b"]).where(later)
     return copies.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("cuts")).withColumnRenamed("key", key)
 
 
@@ -112,7 +114,7 @@ def remove_repeated_runs(documents: DataFrame, key: str = "doc_id", text: str =
 
     A run's first copy, by key and line number, stays; therefore at least one
     copy of every distinct line stays somewhere. Runs within one document count
-    too. Lines must be equal to the character. Documents with a null key or a
+    too, from the end of the first copy on. Lines must be equal to the character. Documents with a null key or a
     null text stay as they are. A column named like `removed` is replaced. Rows
     that repeat a key are treated as one document and lose the same lines.
     """
