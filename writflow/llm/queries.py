@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from writflow.llm import bpe, chat, contamination, credentials, embeddings, language, lines, quality, simhash, toxicity
+from writflow.llm import (
+    bpe,
+    chat,
+    contamination,
+    credentials,
+    divergence,
+    embeddings,
+    language,
+    lines,
+    negatives,
+    passages,
+    quality,
+    simhash,
+    toxicity,
+)
 from writflow.llm.common import held_out, table
 
 
@@ -98,3 +112,26 @@ def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The fingerprint of every document and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(table(spark, tables, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def source_word_use(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ from each other in word use, and by which words."""
+    return divergence.source_divergence(table(spark, tables, "documents"))
+
+
+def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives of every hundredth vector.
+
+    Every seventh vector counts under the next label, so that labels and
+    directions disagree for some.
+    """
+    vectors = table(spark, tables, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = vectors.withColumns({"label": label, "embedding": negatives.whole_numbers(F.col("embedding"))})
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def documents_without_shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document lie in passages it shares, and a digest of the others."""
+    found = passages.remove_shared_passages(table(spark, tables, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", _sha256(F.col("kept_text")).alias("kept_sha256"))
