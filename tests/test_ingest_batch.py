@@ -122,17 +122,12 @@ def test_one_service_call_per_request_feeds_every_output(spark, tmp_path):
     assert calls.value == with_locator
 
 
-def test_bucketed_store_reads_only_needed_buckets(spark, tmp_path):
-    import contextlib
-    import io
-    import re
-
+def test_bucketed_store_opens_only_files_that_can_hold_the_requests(spark, tmp_path):
     from writflow.sources.tables import BucketedStore
 
     docs = spark.createDataFrame(list(DOCS.items()) + [(f"other-{i}", b"x") for i in range(200)], "locator string, content binary")
     BucketedStore.write(docs, str(tmp_path / "store"), buckets=16)
     bucketed = BucketedStore.open(str(tmp_path / "store"))
-    assert bucketed.buckets == 16
     batch = spark.createDataFrame(MESSAGES, "msg_id long, value string")
     dests = IngestDestinations.under(str(tmp_path / "topics"))
     IngestBatch(str(tmp_path / "archive"), dests, store=bucketed, run_date="2026-04-01")(batch, 0)
@@ -141,9 +136,8 @@ def test_bucketed_store_reads_only_needed_buckets(spark, tmp_path):
 
     wanted = spark.createDataFrame([("a/1.txt",), ("empty",), (None,)], "ws_c_nr string")
     part = bucketed.for_locators(wanted, "ws_c_nr")
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        part.explain()
-    assert re.search(r"PartitionFilters: \[bucket#\d+ IN \(\d+(,\d+)*\)\]", out.getvalue())
-    assert {r.locator for r in part.collect()} >= {"a/1.txt", "empty"}
-    assert part.count() < docs.count()
+    assert {r.locator for r in part.collect()} == {"a/1.txt", "empty"}
+    assert 1 <= len(part.inputFiles()) <= 2
+    assert len(bucketed.read(spark).inputFiles()) > 10
+    assert sorted(r.locator for r in bucketed.read(spark).collect()) == sorted(r.locator for r in docs.collect())
+    assert bucketed.for_locators(wanted.where("ws_c_nr IS NULL"), "ws_c_nr").count() == 0

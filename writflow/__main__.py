@@ -4,7 +4,7 @@
     python -m writflow stream --topic T --brokers B --root DIR --checkpoint DIR
         (--store-table NAME | --bucketed-store DIR)
         --output-topic T --parse-error-topic T --fetch-error-topic T --write-error-topic T
-        [--gate 22 5] [--trigger "1 minute"]
+        [--gate 22 5] [--trigger "1 minute"] [--max-records N] [--start-offsets 0:120,3:77 --partitions 12]
     python -m writflow job NAME --tables DIR --out DIR
 
 On a cluster: spark-submit --py-files writflow.zip writflow/__main__.py <the same arguments>.
@@ -19,7 +19,7 @@ import sys
 from writflow.plans import archive, dead_letters, envelopes, flow, ingest, requests, store
 from writflow.session import build_session
 from writflow.sources.tables import BucketedStore
-from writflow.sources.topics import Destination, read_requests
+from writflow.sources.topics import Destination, kafka_starting_offsets, read_requests
 from writflow.streaming.ingest import IngestDestinations, start_ingest
 
 # Batch jobs that take (spark, tables_dir) and return a DataFrame.
@@ -45,6 +45,11 @@ JOBS = {
 }
 
 
+def committed_offsets(text: str) -> dict[int, int]:
+    """Offsets written as `partition:offset`, separated by commas."""
+    return {int(partition): int(offset) for partition, offset in (item.split(":") for item in text.split(","))}
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line, run the chosen command and return the exit status."""
     parser = argparse.ArgumentParser(prog="writflow", description=__doc__.splitlines()[0])
@@ -64,6 +69,10 @@ def main(argv: list[str] | None = None) -> int:
     store_choice.add_argument("--store-table", help="a (locator, content) table in the catalog")
     store_choice.add_argument("--bucketed-store", help="a folder written by BucketedStore.write")
     store_choice.add_argument("--client", metavar="MODULE:FACTORY", help="makes a client of the document service")
+    p_stream.add_argument("--max-records", type=int, default=100_000, help="most requests in one micro-batch")
+    p_stream.add_argument("--start-offsets", type=committed_offsets, default={}, metavar="PARTITION:OFFSET,...",
+                          help="take over here from another consumer group; only used for the first start on a checkpoint")
+    p_stream.add_argument("--partitions", type=int, help="partitions of the topic; needed with --start-offsets")
     p_stream.add_argument("--time-zone", default="UTC", help="zone of the gate's hours and the archive dates")
     p_stream.add_argument("--gate", nargs=2, type=int, metavar=("START", "STOP"))
     p_stream.add_argument("--trigger", default="1 minute")
@@ -74,6 +83,8 @@ def main(argv: list[str] | None = None) -> int:
     p_job.add_argument("--out", required=True)
 
     args = parser.parse_args(argv)
+    if args.command == "stream" and args.start_offsets and not args.partitions:
+        parser.error("--start-offsets needs --partitions")
     zone = {"spark.sql.session.timeZone": args.time_zone} if args.command == "stream" else {}
     spark = build_session(**zone)
 
@@ -88,7 +99,10 @@ def main(argv: list[str] | None = None) -> int:
             fetch_errors=Destination(args.fetch_error_topic, "kafka", kafka),
             write_errors=Destination(args.write_error_topic, "kafka", kafka),
         )
-        messages = read_requests(spark, args.topic, "kafka", options=kafka)
+        start = {}
+        if args.start_offsets:
+            start = {"startingOffsets": kafka_starting_offsets(args.topic, args.start_offsets, args.partitions)}
+        messages = read_requests(spark, args.topic, "kafka", options=kafka | start, max_records=args.max_records)
         store = client_factory = None
         if args.client:
             module, _, factory = args.client.partition(":")

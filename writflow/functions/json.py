@@ -157,16 +157,15 @@ def _is_object_member(text: Column, bean: Column) -> Column:
 
 
 def _is_string_member(text: Column, base64: Column) -> Column:
-    """Whether `base64File`, whose value reads `base64`, can be a Base64 string.
+    """Whether `base64File`, whose value in marked text reads `base64`, can be a Base64 string.
 
-    Objects and arrays are none by their first character. Numbers and booleans
-    could pass for Base64, so short values that look like one are read again
-    with their type.
+    Objects and arrays are none by their first character, and numbers carry a
+    mark. Booleans could pass for Base64, so values that look like one are read
+    again with their type.
     """
-    nested = F.startswith(base64, F.lit("{")) | F.startswith(base64, F.lit("["))
-    maybe_scalar = (F.octet_length(base64) <= 1100) & base64.rlike(r"^(?:-?\d[\d.eE+-]*|true|false)$")
-    scalar = _typed_member(text, "base64File", "double").isNotNull() | _typed_member(text, "base64File", "boolean").isNotNull()
-    return ~nested & F.when(maybe_scalar, ~scalar).otherwise(F.lit(True))
+    other = F.startswith(base64, F.lit("{")) | F.startswith(base64, F.lit("[")) | F.startswith(base64, F.lit(_NUMBER_MARK))
+    boolean = F.when(base64.isin("true", "false"), _typed_member(text, "base64File", "boolean").isNotNull()).otherwise(F.lit(False))
+    return ~other & ~boolean
 
 
 def with_envelope_parts(df: DataFrame, text_col: str) -> DataFrame:
@@ -176,10 +175,11 @@ def with_envelope_parts(df: DataFrame, text_col: str) -> DataFrame:
     keys and strings, nothing after it); `base64File_text` is that member's
     text when it is a JSON string; `bean_keys` / `bean_values` hold the
     normalized keys and the values of `wsBean`, last first, when it is an
-    object, else null. Staged like `with_request_fields`.
+    object, else null. Numbers keep their text, as in request messages. Staged
+    like `with_request_fields`.
     """
     staged = (
-        df.withColumn("_wf_arr", json_array(F.col(text_col), strict=True))
+        df.withColumn("_wf_arr", json_array(mark_numbers(F.col(text_col)), strict=True))
         .withColumn("_wf_entries", entries_of(F.col("_wf_arr")))
         .withColumns(
             {
@@ -202,7 +202,7 @@ def with_envelope_parts(df: DataFrame, text_col: str) -> DataFrame:
             "is_object": F.col("_wf_entries").isNotNull(),
             "base64File_text": F.when(_is_string_member(F.col(text_col), F.col("_wf_base64")), F.col("_wf_base64")),
             "bean_keys": newest_keys(F.col("_wf_bean_entries"), normalize=True),
-            "bean_values": newest_values(F.col("_wf_bean_entries")),
+            "bean_values": F.transform(newest_values(F.col("_wf_bean_entries")), unmark_numbers),
         },
     )
 

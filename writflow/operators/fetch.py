@@ -9,6 +9,10 @@ Two kinds of store are supported:
 * a remote service: `fetch_from_service` calls a user-supplied client on the
   executors, one client per task and one call per request.
 
+A document that many requests name is repeated on the store side, one copy per
+`REQUESTS_PER_COPY` requests, so that its requests, and the large rows they turn
+into, are shared by several tasks.
+
 Rows with a null locator never reach the store; they are failed fetches.
 """
 
@@ -29,6 +33,9 @@ from writflow.session import checkpoint_root, ship_package
 
 DEFAULT_TIMEOUT_S = 300.0
 BROADCAST_BYTES = 64 << 20
+REQUESTS_PER_COPY = 500
+# Only the most requested documents are copied; any other has less than this share (1/n) of all requests.
+COPIED_DOCUMENTS = 10_000
 
 
 def _lookup(requests: DataFrame, store_side: DataFrame, locator_col: str) -> DataFrame:
@@ -47,20 +54,36 @@ def _lookup(requests: DataFrame, store_side: DataFrame, locator_col: str) -> Dat
     return joined.withColumn("_store_locator", F.when(loc.isNotNull(), F.col("_store_locator")))
 
 
+def _copies(requests: DataFrame, locator_col: str) -> DataFrame:
+    """How many copies the most requested documents need."""
+    counts = requests.where(F.col(locator_col).isNotNull()).groupBy(F.col(locator_col).alias("_hot")).count()
+    hottest = counts.where(F.col("count") > REQUESTS_PER_COPY).orderBy(F.desc("count"), "_hot").limit(COPIED_DOCUMENTS)
+    return hottest.select("_hot", F.ceil(F.col("count") / REQUESTS_PER_COPY).cast("int").alias("_copies"))
+
+
 def attach_content(requests: DataFrame, store: DataFrame, locator_col: str = LOCATOR) -> DataFrame:
     """Add `fetched` and `content`: the stored bytes under each request's locator.
 
     The fetch succeeds when the locator equals a store locator exactly and the
     stored content is not null; empty content is a success. Requests that
     cannot be fetched (a null locator included) get `fetched` false and null
-    content; every input row is kept.
+    content; every input row is kept. Requests must be a batch, not a stream.
     """
-    side = store.select(F.col("locator").alias("_store_locator"), F.col("content"))
-    out = _lookup(requests, side, locator_col)
-    fetched = F.col("_store_locator").isNotNull() & F.col("content").isNotNull()
-    return out.withColumn("fetched", fetched).withColumn(
-        "content", F.when(F.col("fetched"), F.col("content"))
-    ).drop("_store_locator")
+    hot = F.broadcast(_copies(requests, locator_col))
+    own = F.xxhash64(*[F.col(c) for c in requests.columns])
+    copies = F.coalesce("_copies", F.lit(1))
+    # Rows without a locator are dealt out by their own hash and match nothing.
+    key = F.coalesce(F.col(locator_col), F.concat(F.lit("\u0000"), own.cast("string")))
+    dealt = requests.join(hot, F.col(locator_col) == F.col("_hot"), "left").select(
+        *requests.columns, key.alias("_wf_key"), F.pmod(own, copies).cast("int").alias("_copy"))
+    # With a fixed number of tasks, adaptive execution does not merge the partitions of these narrow rows.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = store.select(F.col("locator").alias("_store_locator"), "content").where("content IS NOT NULL")
+    side = side.join(hot, F.col("_store_locator") == F.col("_hot"), "left").select(
+        "_store_locator", F.col("content").alias("_content"), F.explode(F.sequence(F.lit(0), copies - 1)).alias("_store_copy"))
+    same = (F.col("_wf_key") == F.col("_store_locator")) & (F.col("_copy") == F.col("_store_copy")) & F.col(locator_col).isNotNull()
+    joined = dealt.repartition(tasks, "_wf_key", "_copy").join(side, same, "left")
+    return joined.select(*requests.columns, F.col("_store_locator").isNotNull().alias("fetched"), F.col("_content").alias("content"))
 
 
 def asked_documents(requests: DataFrame, store: DataFrame, locator_col: str = LOCATOR) -> DataFrame:

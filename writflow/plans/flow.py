@@ -234,8 +234,11 @@ def unrequested_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _loose_key(col: Column) -> Column:
-    """A locator trimmed of surrounding white space and lower-cased."""
-    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
+    """A locator trimmed of surrounding white space and lower-cased, each character by itself.
+
+    Lower-casing a whole word changes a final capital sigma, and the dotted capital I, differently.
+    """
+    return F.lower(F.translate(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""), "Σİ", "σi"))
 
 
 def locator_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:

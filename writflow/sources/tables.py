@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from writflow.operators.fetch import store_digests
+from writflow.operators.fetch import asked_documents, store_digests
 
 REQUEST_MESSAGES = "request_messages"
 DOCUMENT_STORE = "document_store"
@@ -18,6 +18,11 @@ ARCHIVE_FILES = "archive_files"
 # The root under which archive_files paths were listed.
 ARCHIVE_LISTING_ROOT = "/srv/wsarchive/"
 
+# Slots by which the files of a bucketed store are found, and the size aimed at for each file.
+SLOT_BITS = 20
+SLOTS = 1 << SLOT_BITS
+FILE_BYTES = 128 << 20
+
 # Dead-letter topics: parse and write errors share the first.
 BAD_INPUT_TOPIC = "doc-bad-input"
 FETCH_FAILED_TOPIC = "doc-fetch-failed"
@@ -96,59 +101,53 @@ def stream_path(tables_dir: str, name: str) -> str:
     return table_path(tables_dir, name)[:-1] + "[t]"
 
 
-def locator_bucket(locator: Column, buckets: int) -> Column:
-    """The store bucket of a locator: a hash of it modulo `buckets`."""
-    return F.pmod(F.xxhash64(locator), F.lit(buckets)).cast("int")
+def locator_slot(locator: Column) -> Column:
+    """The slot of a locator: the leading bits of its hash, spread evenly over 0 to SLOTS - 1."""
+    return F.shiftrightunsigned(F.xxhash64(locator), 64 - SLOT_BITS)
 
 
 class BucketedStore:
     """A document store laid out for lookups by locator.
 
-    The store is written once, partitioned into `buckets` folders by a hash of
-    the locator and sorted by locator inside each. A lookup for a set of
-    requests first collects which buckets they need — at most `buckets`
-    small integers, whatever the number of requests — and then reads only
-    those folders, so a streaming micro-batch no longer scans the whole store.
+    The store is written once, in files that each hold a range of slots (hashes
+    of locators), together with an index of the files by slot. A lookup finds in
+    the index which files can hold the requested documents and opens only these,
+    so a micro-batch of a stream does not scan the store.
     """
 
-    BUCKET = "bucket"
-
-    def __init__(self, path: str, buckets: int) -> None:
+    def __init__(self, path: str) -> None:
         self.path = path
-        self.buckets = buckets
 
     @classmethod
-    def write(cls, store: DataFrame, path: str, buckets: int = 1024) -> BucketedStore:
-        (
-            store.withColumn(cls.BUCKET, locator_bucket(F.col("locator"), buckets))
-            .repartition(cls.BUCKET)
-            .sortWithinPartitions("locator")
-            .write.partitionBy(cls.BUCKET)
-            .parquet(path)
-        )
-        # The bucket count travels with the data; Parquet readers skip `_` files.
-        with open(os.path.join(path, "_BUCKETS"), "w") as fh:
-            fh.write(str(buckets))
-        return cls(path, buckets)
+    def write(cls, store: DataFrame, path: str, buckets: int | None = None) -> BucketedStore:
+        """Write `store` as `buckets` files, by default as many as keep them near `FILE_BYTES`."""
+        if buckets is None:
+            buckets = -(-(store.agg(F.sum(F.octet_length("content"))).first()[0] or 0) // FILE_BYTES) or 1
+        slot = locator_slot(F.col("locator"))
+        files = store.repartitionById(buckets, F.floor(slot * buckets / SLOTS).cast("int")).sortWithinPartitions(slot)
+        files.write.parquet(f"{path}/documents")
+        written = store.sparkSession.read.schema(store.schema).parquet(f"{path}/documents")
+        written.select(slot.alias("slot"), F.col("_metadata.file_path").alias("file")).distinct().write.parquet(f"{path}/index")
+        return cls(path)
 
     @classmethod
     def open(cls, path: str) -> BucketedStore:
-        """A store written by `write`, with the bucket count it was written with."""
-        with open(os.path.join(path, "_BUCKETS")) as fh:
-            return cls(path, int(fh.read().strip()))
+        """A store written by `write`."""
+        return cls(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole store as `(locator, content)`."""
-        return spark.read.parquet(self.path).select("locator", "content")
+        return spark.read.parquet(f"{self.path}/documents").select("locator", "content")
+
+    def files_for(self, requests: DataFrame, locator_col: str) -> list[str]:
+        """The files that can hold a requested document: at most all files, and few for a small batch."""
+        asked = requests.where(F.col(locator_col).isNotNull()).select(locator_slot(F.col(locator_col)).alias("slot")).distinct()
+        index = requests.sparkSession.read.parquet(f"{self.path}/index")
+        return [row.file for row in index.join(asked, "slot").select("file").distinct().collect()]
 
     def for_locators(self, requests: DataFrame, locator_col: str) -> DataFrame:
-        """The store entries of the buckets `requests` need, as `(locator, content)`."""
-        needed = (
-            requests.where(F.col(locator_col).isNotNull())
-            .select(locator_bucket(F.col(locator_col), self.buckets).alias("b"))
-            .distinct()
-            .collect()
-        )
-        spark = requests.sparkSession
-        store = spark.read.parquet(self.path)
-        return store.where(F.col(self.BUCKET).isin([r.b for r in needed])).select("locator", "content")
+        """The requested store entries, as `(locator, content)`."""
+        files = self.files_for(requests, locator_col)
+        if not files:
+            return requests.sparkSession.createDataFrame([], "locator string, content binary")
+        return asked_documents(requests, requests.sparkSession.read.parquet(*files).select("locator", "content"), locator_col)

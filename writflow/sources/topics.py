@@ -9,6 +9,7 @@ destinations publish keyless messages with the producer limits of
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ def read_requests(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     stream: bool = True,
+    max_records: int | None = None,
 ) -> DataFrame:
     """Request messages as `(msg_id, msg_partition, msg_offset, arrival_ts, value)`.
 
@@ -32,10 +34,17 @@ def read_requests(
     be a glob), `text` (a folder with one message per file; its path gives the
     id and its modification time the arrival) or `kafka` (`source` is the
     topic). A stream starts from its
-    checkpoint, or else from the earliest record. Every record is kept, and a
-    null value stays null.
+    checkpoint, or else from the earliest record (see `kafka_starting_offsets`
+    and `from_offsets` for other places). Every record is kept, and a null value
+    stays null.
+
+    `max_records` limits each micro-batch of a stream; the records beyond it
+    follow in the next ones. A folder can only be limited by file: then every
+    micro-batch reads one file, and `write_requests` keeps files that small.
     """
     options = dict(options or {})
+    if max_records is not None and stream:
+        options = {"maxOffsetsPerTrigger": str(max_records)} | options if fmt == "kafka" else {"maxFilesPerTrigger": "1"} | options
     reader = spark.readStream if stream else spark.read
     if fmt == "kafka":
         # A topic has few partitions; minPartitions splits each micro-batch's
@@ -69,6 +78,31 @@ def read_requests(
     return df.select("msg_id", "msg_partition", "msg_offset", "arrival_ts", "value")
 
 
+def write_requests(messages: DataFrame, folder: str, max_records: int) -> None:
+    """Add messages to a folder that `read_requests` streams from, at most `max_records` in a file."""
+    messages.write.mode("append").option("maxRecordsPerFile", max_records).parquet(folder)
+
+
+def kafka_starting_offsets(topic: str, committed: dict[int, int], partitions: int) -> str:
+    """The `startingOffsets` option that takes over from a consumer group.
+
+    `committed` holds the group's offset of each partition that has one; the
+    others of the topic's `partitions` start at their earliest record. Spark
+    uses it only for the first start on a checkpoint.
+    """
+    earliest = -2
+    return json.dumps({topic: {str(p): committed.get(p, earliest) for p in range(partitions)}})
+
+
+def from_offsets(messages: DataFrame, committed: dict[int, int]) -> DataFrame:
+    """The messages from each partition's committed offset on; all of a partition that has none."""
+    behind = [(F.col("msg_partition") == p) & (F.col("msg_offset") < offset) for p, offset in committed.items()]
+    skipped = F.lit(False)
+    for condition in behind:
+        skipped = skipped | condition
+    return messages.where(~F.coalesce(skipped, F.lit(False)))
+
+
 def kafka_record_id(partition: Column, offset: Column) -> Column:
     """A record's ingest id from its position: partition * 2^40 + offset.
 

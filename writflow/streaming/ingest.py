@@ -34,10 +34,11 @@ from writflow.operators.archive import with_archive_paths, write_files
 from writflow.operators.fetch import DocumentClient, asked_documents, attach_content, fetch_from_service
 from writflow.operators.gate import gate_by_hour
 from writflow.operators.parse import parse_requests
-from writflow.plans.flow import fetch_failure_reason, parse_failure_reason
+from writflow.plans.flow import FETCH_ERROR, OUTPUT, PARSE_ERROR, fetch_failure_reason, parse_failure_reason
 from writflow.schema import REQUEST_FIELDS, STAGE_FETCH, STAGE_PARSE, STAGE_WRITE
+from writflow.session import path_exists
 from writflow.sources.tables import BucketedStore, spread
-from writflow.sources.topics import Destination
+from writflow.sources.topics import Destination, from_offsets
 from writflow.streaming.clock import ArrivalClock, WallClock, is_open, next_opening
 
 OUTPUTS = ("output", "parse_errors", "fetch_errors", "write_errors")
@@ -72,8 +73,10 @@ class IngestBatch:
 
     `store` is a `(locator, content)` table, or a `BucketedStore` so that each
     batch reads only the part of the store it needs; alternatively
-    `client_factory` builds one service client per task. `listener(output, batch_id)` is called
-    after each output of a batch is written.
+    `client_factory` builds one service client per task. `reports` optionally
+    receives a row per record: msg_id, outcome (parse_error, fetch_error or
+    output), release_ts (when the gate is on) and the rel_path of its file.
+    `listener(output, batch_id)` is called after each output of a batch is written.
     """
 
     def __init__(
@@ -87,6 +90,7 @@ class IngestBatch:
         clock: WallClock | ArrivalClock | None = None,
         fetch_partitions: int | None = None,
         listener: Callable[[str, int], None] | None = None,
+        reports: Destination | None = None,
     ) -> None:
         if (store is None) == (client_factory is None):
             raise ValueError("give either a store table or a service client factory")
@@ -99,6 +103,7 @@ class IngestBatch:
         self.clock = clock or WallClock()
         self.fetch_partitions = fetch_partitions
         self.listener = listener
+        self.reports = reports
 
     def wait_for_opening(self, batch: DataFrame) -> None:
         """Block until the gate is open; the batch is neither dropped nor committed early."""
@@ -124,18 +129,16 @@ class IngestBatch:
         # A micro-batch has as many partitions as the source gives it (a few
         # topic partitions, or one small file); parsing, fetching and writing
         # cost far more than moving request rows, so it is spread over the
-        # cores. The batch is kept when it is read twice: by the gate (its
-        # latest arrival) or for the store (the documents it needs) before the
-        # ingestion itself; otherwise it is read once, into the report.
+        # cores. The parsed requests are kept when they are read again: by the
+        # gate (the latest arrival) and for the store (the documents they need).
         keep = self.gate is not None or self.store is not None
-        batch = spread(batch_df)
+        parsed = parse_requests(spread(batch_df))
         if keep:
-            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         report = None
         try:
             if self.gate is not None:
-                self.wait_for_opening(batch)
-            parsed = parse_requests(batch)
+                self.wait_for_opening(parsed)
             if isinstance(self.store, BucketedStore):
                 fetched = attach_content(parsed, self.store.for_locators(parsed, "ws_c_nr"))
             elif self.store is not None:
@@ -150,7 +153,8 @@ class IngestBatch:
                     "_target": F.when(F.col("fetched") & F.col("path_problem").isNull(), F.col("rel_path")),
                 }
             ).select(
-                "msg_id", "valid", "value", *REQUEST_FIELDS, "fetched", "envelope", "path_problem", "_target", "content"
+                "msg_id", "valid", "value", *REQUEST_FIELDS, "fetched", "envelope", "path_problem", "_target", "content",
+                (F.col("release_ts") if self.gate is not None else F.lit(None).cast("timestamp_ntz")).alias("release_ts"),
             )
             report = write_files(rows, self.root, rel_path_col="_target").persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -182,11 +186,29 @@ class IngestBatch:
                 ),
                 batch_id,
             )
+            if self.reports is not None:
+                outcome = F.when(~F.col("valid"), PARSE_ERROR).when(~F.col("fetched"), FETCH_ERROR).otherwise(OUTPUT)
+                path = F.when(F.col("fetched") & F.col("written"), F.col("_target"))
+                self.reports.write(report.select("msg_id", outcome.alias("outcome"), "release_ts", path.alias("rel_path")), "report", batch_id)
         finally:
             if report is not None:
                 report.unpersist()
             if keep:
-                batch.unpersist()
+                parsed.unpersist()
+
+
+def first_offsets(spark: SparkSession, checkpoint: str, committed: dict[int, int]) -> dict[int, int]:
+    """The offsets with which the query of a checkpoint first started.
+
+    They are saved next to the checkpoint's own files at the first start. Later
+    starts go on from the checkpoint, so offsets given to them are ignored.
+    """
+    saved = f"{checkpoint.rstrip('/')}/first-offsets"
+    if not path_exists(spark, saved):
+        if not committed or path_exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
+            return {}
+        spark.createDataFrame(list(committed.items()), "msg_partition int, msg_offset bigint").coalesce(1).write.parquet(saved)
+    return dict(spark.read.parquet(saved).collect())
 
 
 def start_ingest(
@@ -202,6 +224,8 @@ def start_ingest(
     trigger: str | None = None,
     listener: Callable[[str, int], None] | None = None,
     fetch_partitions: int | None = None,
+    reports: Destination | None = None,
+    committed_offsets: dict[int, int] | None = None,
 ) -> StreamingQuery:
     """Start the ingestion over a streaming DataFrame of request messages.
 
@@ -210,13 +234,18 @@ def start_ingest(
     holds the source offsets, so a restart resumes where the last committed
     batch ended. The gate and the archive dates follow the session's time
     zone (`spark.sql.session.timeZone`).
+
+    `committed_offsets` (partition to offset) takes over from another consumer
+    of a topic kept in a folder: the first start skips what lies before them. A
+    Kafka source does this itself (see `kafka_starting_offsets`).
     """
     clock = clock or WallClock(messages.sparkSession)
+    messages = from_offsets(messages, first_offsets(messages.sparkSession, checkpoint, committed_offsets or {}))
     stream = messages.withColumn("_stamp", F.current_timestamp())
     if gate is not None:
         stream = gate_by_hour(stream, "arrival_ts", gate)
     processor = IngestBatch(
-        root, destinations, store, client_factory, run_date, gate, clock, fetch_partitions, listener
+        root, destinations, store, client_factory, run_date, gate, clock, fetch_partitions, listener, reports
     )
     writer = stream.writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
@@ -228,7 +257,7 @@ def read_outputs(spark: SparkSession, destinations: IngestDestinations) -> DataF
     parts = []
     for output in OUTPUTS:
         dest = destinations.get(output)
-        if not os.path.isdir(dest.target):
+        if not path_exists(spark, f"{dest.target.rstrip('/')}/output={output}"):
             continue
         parts.append(dest.read(spark, output).select(F.lit(output).alias("destination"), "value"))
     if not parts:
