@@ -1,7 +1,9 @@
 """Operators that work on one text at a time. Texts, labels and credentials are made up."""
 
+import math
 import os
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -51,7 +53,7 @@ def test_forward_pass_sums_all_segmentations():
     codes = language._codes(pieces)
     order = np.argsort(codes)
     chance = np.array([0.1, 0.2, 0.15, 0.25, 0.2, 0.1])
-    model = language.PieceModel(["x"], codes[order], [len(p) for p in pieces], np.append(chance[order], 0).reshape(-1, 1))
+    model = language.PieceModel(["x"], codes[order], [len(p) for p in pieces], chance[order].reshape(-1, 1))
     by_piece = dict(zip(pieces, chance, strict=True))
 
     def total(text):
@@ -59,6 +61,34 @@ def test_forward_pass_sums_all_segmentations():
 
     assert np.exp(model.log_likelihoods(["ab", "abab"])[:, 0]) == pytest.approx([total(b" ab"), total(b" abab")])
 
+    # A word far beyond the range of doubles, summed step by step in exact fractions.
+    word, sums = b" " + b"abb" * 700, [Fraction(1)]
+    for end in range(1, len(word) + 1):
+        sums.append(sum(sums[end - len(p)] * Fraction(by_piece[p]) for p in pieces if len(p) <= end and word[end - len(p) : end] == p))
+    want = math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+    assert model.log_likelihoods(["b", "abb" * 700, "a"])[1, 0] == pytest.approx(want)
+
+
+def test_learning_counts_pieces_over_whole_words():
+    """Expected counts of one step, against all segmentations listed one by one."""
+    pieces, words, counts = [b" ", b"a", b"b", b" a", b"ab", b"bab"], ["ab", "babab", "aab"], [[2.0], [1.0], [3.0]]
+    codes = language._codes(pieces)
+    order = np.argsort(codes)
+    chance = np.array([0.1, 0.2, 0.15, 0.25, 0.2, 0.1])
+    model = language.PieceModel(["x"], codes[order], [len(pieces[i]) for i in order], chance[order].reshape(-1, 1))
+
+    def cuts(text):
+        return [[i, *rest] for i, p in enumerate(pieces) if text.startswith(p) for rest in cuts(text[len(p) :])] if text else [[]]
+
+    expected = np.zeros(len(pieces))
+    for word, [n] in zip(words, counts, strict=True):
+        ways = cuts(b" " + word.encode())
+        weights = np.array([np.prod(chance[way]) for way in ways])
+        for way, weight in zip(ways, weights / weights.sum(), strict=True):
+            np.add.at(expected, way, n * weight)
+    model.refine(words, np.array(counts))
+    assert model.probabilities[:, 0] == pytest.approx((expected / expected.sum())[order], abs=1e-6)
+
 
 def test_languages_of_held_out_documents(spark, sf001, pieces):
     documents = table(spark, sf001, "documents")

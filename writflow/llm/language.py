@@ -2,8 +2,8 @@
 
 Every language gets a probability for each piece of a fixed public vocabulary.
 The probability of a word is the sum over all ways to cut it into pieces, which
-a forward pass over its bytes gives without listing them; a text's score is the
-product over its words. Learning is expectation-maximisation over the word
+a forward pass over its bytes gives without listing them, in logarithms, so that
+words may have any length; a text's score is the product over its words. Learning is expectation-maximisation over the word
 counts of a bounded sample of labelled documents.
 """
 
@@ -24,8 +24,8 @@ from writflow.llm.common import WordMemo, bounded_sample, by_length, slices, vec
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
-# Longer words are scored in parts of this many bytes, which keeps products within double range.
-PART_BYTES = 32
+# Bytes of the words that are scored together; a longer word is scored by itself.
+LATTICE_BYTES = 1 << 18
 FLOOR = 1e-9
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,9 +44,8 @@ def words_of(text: str | None) -> list[str]:
     return found
 
 
-def _parts(word: str) -> list[bytes]:
-    data = b" " + word.encode("utf-8", "replace")
-    return [data[i : i + PART_BYTES] for i in range(0, len(data), PART_BYTES)]
+def _bytes_of(word: str) -> bytes:
+    return b" " + word.encode("utf-8", "replace")
 
 
 def _codes(pieces: list[bytes]) -> np.ndarray:
@@ -61,74 +60,114 @@ def _codes(pieces: list[bytes]) -> np.ndarray:
     return codes
 
 
+@dataclass
+class Lattice:
+    """All ways to cut some words into pieces: an edge per piece, from its first byte to the byte after it.
+
+    Every word has a node before each of its bytes and one at its end.
+    """
+
+    first: np.ndarray
+    last: np.ndarray
+    source: np.ndarray
+    target: np.ndarray
+    piece: np.ndarray
+
+
+def _path_sums(steps: np.ndarray, source: np.ndarray, target: np.ndarray, weights: np.ndarray, nodes: int) -> np.ndarray:
+    """The logarithm of the summed weight of all paths to each node.
+
+    `steps` orders the targets: paths come from nodes of earlier steps only.
+    All words advance together, one byte a step.
+    """
+    sums = np.zeros((nodes, weights.shape[1]))
+    order = np.lexsort((target, steps))
+    steps, source, target, weights = steps[order], source[order], target[order], weights[order]
+    for own in np.split(np.arange(len(order)), np.flatnonzero(np.diff(steps)) + 1):
+        if len(own):
+            group = np.flatnonzero(np.diff(target[own], prepend=-1))
+            paths = sums[source[own]] + weights[own]
+            top = np.maximum.reduceat(paths, group)
+            paths = np.exp(paths - np.repeat(top, np.diff(group, append=len(own)), axis=0))
+            sums[target[own][group]] = top + np.log(np.add.reduceat(paths, group))
+    return sums
+
+
 @dataclass
 class PieceModel:
-    """Piece probabilities: one row per known piece, one column per language; the last row is zero."""
+    """Piece probabilities: one row per known piece, one column per language."""
 
     languages: list[str]
     codes: np.ndarray
     sizes: list[int]
     probabilities: np.ndarray
 
-    def _edges(self, matrix: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-        """For each start and size, the row of the piece that equally long words have there."""
-        edges, longest = {}, max(self.sizes)
+    def _lattices(self, words: list[str]) -> Iterator[tuple[slice, Lattice]]:
+        """Lattices of runs of words of about `LATTICE_BYTES`."""
+        data = [_bytes_of(word) for word in words]
+        cuts = np.cumsum([0, *map(len, data)]) // LATTICE_BYTES
+        for start in np.flatnonzero(np.diff(cuts[:-1], prepend=-1)) if data else ():
+            stop = int(np.searchsorted(cuts[:-1], cuts[start], side="right"))
+            yield slice(start, stop), self._lattice(data[start:stop])
+
+    def _lattice(self, words: list[bytes]) -> Lattice:
+        text = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64) + np.uint64(1)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(lengths)
+        word = np.repeat(np.arange(len(words)), lengths)
+        left = ends[word] - np.arange(len(text))
         # Most substrings are no piece; a bitmap over the codes' leading bits sorts them out cheaply.
         known = np.zeros(1 << 20, bool)
         known[self.codes >> np.uint64(44)] = True
-        for start in range(matrix.shape[1]):
-            code = np.zeros(len(matrix), np.uint64)
-            for size in range(1, min(longest, matrix.shape[1] - start) + 1):
-                code = (code + matrix[:, start + size - 1] + np.uint64(1)) * _BASE
-                maybe = np.flatnonzero(known[code >> np.uint64(44)])
-                if len(maybe):
-                    found = np.minimum(np.searchsorted(self.codes, code[maybe]), len(self.codes) - 1)
-                    row = np.full(len(matrix), len(self.codes))
-                    row[maybe] = np.where(self.codes[found] == code[maybe], found, len(self.codes))
-                    edges[start, size] = row
-        return edges
-
-    def _forward(self, edges: dict[tuple[int, int], np.ndarray], n: int, length: int) -> np.ndarray:
-        """Summed probability of all segmentations of each prefix."""
-        alpha = np.zeros((length + 1, n, len(self.languages)))
-        alpha[0] = 1
-        for (start, size), row in sorted(edges.items()):
-            alpha[start + size] += alpha[start] * self.probabilities[row]
-        return alpha
+        at, code, edges = np.arange(len(text)), np.zeros(len(text), np.uint64), []
+        for size in range(1, max(self.sizes) + 1):
+            inside = left[at] >= size
+            at, code = at[inside], code[inside]
+            code = (code + text[at + size - 1]) * _BASE
+            maybe = np.flatnonzero(known[code >> np.uint64(44)])
+            found = np.minimum(np.searchsorted(self.codes, code[maybe]), len(self.codes) - 1)
+            hit = self.codes[found] == code[maybe]
+            source = at[maybe[hit]] + word[at[maybe[hit]]]
+            edges.append((source, source + size, found[hit]))
+        nodes = np.arange(len(words))
+        return Lattice(ends - lengths + nodes, ends + nodes, *map(np.concatenate, zip(*edges, strict=True)))
+
+    def _forward(self, lattice: Lattice, weights: np.ndarray) -> np.ndarray:
+        """Summed probability of all segmentations up to each node, in logarithms."""
+        word = np.searchsorted(lattice.last, lattice.target)
+        return _path_sums(lattice.target - lattice.first[word], lattice.source, lattice.target, weights, lattice.last[-1] + 1)
+
+    def _backward(self, lattice: Lattice, weights: np.ndarray) -> np.ndarray:
+        """The same from each node to the end of its word."""
+        word = np.searchsorted(lattice.last, lattice.source)
+        return _path_sums(lattice.last[word] - lattice.source, lattice.target, lattice.source, weights, lattice.last[-1] + 1)
 
     def log_likelihoods(self, words: list[str]) -> np.ndarray:
         """The log-probability of each word in each language."""
-        cut = [_parts(word) for word in words]
-        parts = [part for own in cut for part in own]
-        owner = np.repeat(np.arange(len(words)), [len(own) for own in cut])
-        out = np.zeros((len(words), len(self.languages)))
-        for length, rows in by_length(parts):
-            for chunk in np.array_split(rows, len(rows) // 20_000 + 1):
-                matrix = np.frombuffer(b"".join(parts[i] for i in chunk), np.uint8).reshape(len(chunk), length)
-                total = self._forward(self._edges(matrix), len(chunk), length)[length]
-                np.add.at(out, owner[chunk], np.log(total))
+        out, logs = np.zeros((len(words), len(self.languages))), np.log(self.probabilities)
+        for own, lattice in self._lattices(words):
+            out[own] = self._forward(lattice, logs[lattice.piece])[lattice.last]
         return out
 
     def refine(self, words: list[str], counts: np.ndarray) -> None:
         """One expectation-maximisation step: expected piece counts become the new probabilities."""
-        expected = np.zeros_like(self.probabilities)
-        parts = [(p, i) for i, w in enumerate(words) for p in _parts(w)]
-        texts, owner = [p for p, _ in parts], np.array([i for _, i in parts])
-        for length, rows in by_length(texts):
-            for chunk in np.array_split(rows, len(rows) // 20_000 + 1):
-                matrix = np.frombuffer(b"".join(texts[i] for i in chunk), np.uint8).reshape(len(chunk), length)
-                edges = self._edges(matrix)
-                alpha = self._forward(edges, len(chunk), length)
-                beta = np.zeros_like(alpha)
-                beta[length] = counts[owner[chunk]] / alpha[length]
-                for (start, size), row in sorted(edges.items(), reverse=True):
-                    through = self.probabilities[row] * beta[start + size]
-                    beta[start] += through
-                    for k in range(len(self.languages)):
-                        expected[:, k] += np.bincount(row, alpha[start, :, k] * through[:, k], len(expected))
-        expected[-1] = 0
-        smoothed = expected[:-1] / expected.sum(axis=0) + FLOOR
-        self.probabilities[:-1] = smoothed / smoothed.sum(axis=0)
+        expected, logs = np.zeros_like(self.probabilities), np.log(self.probabilities)
+        for own, lattice in self._lattices(words):
+            weights = logs[lattice.piece]
+            before, after = self._forward(lattice, weights), self._backward(lattice, weights)
+            word = np.searchsorted(lattice.last, lattice.source)
+            share = np.exp(before[lattice.source] + weights + after[lattice.target] - before[lattice.last][word]) * counts[own][word]
+            for k in range(len(self.languages)):
+                expected[:, k] += np.bincount(lattice.piece, share[:, k], len(expected))
+        smoothed = expected / expected.sum(axis=0) + FLOOR
+        self.probabilities = smoothed / smoothed.sum(axis=0)
+
+
+def _model(languages: list[str], pieces: list[bytes]) -> PieceModel:
+    """A model in which all pieces are equally likely."""
+    codes = _codes(pieces)
+    order = np.argsort(codes)
+    return PieceModel(languages, codes[order], [len(pieces[i]) for i in order], np.full((len(pieces), len(languages)), 1 / len(pieces)))
 
 
 def train(documents: DataFrame, vocabulary: list[bytes], label: str = "lang", text: str = "text",
@@ -141,13 +180,13 @@ def train(documents: DataFrame, vocabulary: list[bytes], label: str = "lang", te
     languages = sorted(counts)
     words = sorted(set().union(*counts.values()))
     matrix = np.array([[counts[k][w] for k in languages] for w in words], float).reshape(len(words), len(languages))
+    single = {bytes([b]) for b in range(256)}
+    model = _model(languages, sorted({*vocabulary, *single}))
     # Pieces that no sampled word contains would keep the floor in every language; only single bytes stay.
-    seen = {data[i:j] for w in words for data in _parts(w) for i in range(len(data)) for j in range(i + 1, len(data) + 1)}
-    pieces = sorted({p for p in vocabulary if p in seen} | {bytes([b]) for b in range(256)})
-    codes = _codes(pieces)
-    order = np.argsort(codes)
-    model = PieceModel(languages, codes[order], [len(p) for p in pieces],
-                       np.vstack([np.full((len(pieces), len(languages)), 1 / len(pieces)), np.zeros((1, len(languages)))]))
+    seen = np.array(model.sizes) == 1
+    for _, lattice in model._lattices(words):
+        seen[lattice.piece] = True
+    model = PieceModel(languages, model.codes[seen], list(np.array(model.sizes)[seen]), np.full((seen.sum(), len(languages)), 1 / seen.sum()))
     for _ in range(rounds if words else 0):
         model.refine(words, matrix)
     return model
