@@ -3,6 +3,9 @@
 import math
 import os
 import random
+import string
+import time
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -162,3 +165,34 @@ def test_tokens_beside_many_secrets_are_found_quickly():
     spans = credentials.fixed_spans(text)
     others = credentials._other_tokens(text, spans)
     assert len(spans) == len(others) == 30_000 and all(text[a:b].startswith("ordinary") for a, b in others)
+
+
+def made_up_keys(pick, count, size, letters=string.ascii_letters + string.digits):
+    return ["".join(pick.choices(letters, k=size)) for _ in range(count)]
+
+
+def test_formats_of_many_long_keys_are_learned_in_seconds():
+    start = time.perf_counter()
+    automaton = credentials.Automaton(Counter(made_up_keys(random.Random(1), 600, 200)))
+    assert time.perf_counter() - start < 30
+    assert len(automaton.total) < 20
+
+
+@pytest.mark.parametrize("size", [8, 12, 32])
+def test_unmarked_credentials_of_a_learned_format_are_found(size):
+    pick = random.Random(size)
+    words = ["".join(pick.choices(["ka", "lo", "mi", "ter", "son", "ing", "ver"], k=pick.randint(2, 8))) for _ in range(600)]
+    examples = {"assign": Counter(f"sk-{k}" for k in made_up_keys(pick, 300, size))}
+    formats = credentials.SecretFormats(examples, Counter(words[:300]))
+    unmarked = [f"sk-{k}" for k in made_up_keys(pick, 300, size)]
+    assert sum(map(formats.accepts, unmarked)) >= 0.9 * len(unmarked)
+    assert not any(map(formats.accepts, words))
+    # Shorter than every example.
+    assert not formats.accepts("sk-Q7x")
+
+
+def test_tokens_that_overlap_a_fixed_match_are_candidates_too():
+    text = "x/AKIA" + "Q7" * 8 + " password=abcdefgh other_token"
+    spans = credentials.fixed_spans(text)
+    assert [text[a:b] for a, b in credentials._other_tokens(text, spans)] == ["other_token"]
+    assert [text[a:b] for a, b in credentials._other_tokens(text, spans, touching=True)] == ["x/AKIA" + "Q7" * 8, "other_token"]

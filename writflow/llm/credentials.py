@@ -3,9 +3,9 @@
 The fixed patterns find credentials by their surroundings or shape. Those found
 are labelled examples of their kind; from each kind's examples a
 prefix tree is built, and states whose continuations agree statistically are
-merged into a probabilistic automaton. The automata then score every other
-long token by how likely its characters are under a credential format, compared
-with an automaton learned from ordinary tokens.
+merged into a probabilistic automaton. The automata then score every token that is
+as long as an example by how likely its characters are under a credential format,
+compared with an automaton learned from ordinary tokens.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,13 +26,16 @@ from writflow.llm.common import checkpointed, ready_for_python, vectorised
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# No labelled credential is shorter.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
 KINDS = ("assign", "access", "hex")
 LEARNED = "learned"
 END = ""
 # Characters a token can have, and the count that each has beforehand in every state.
 SYMBOLS = 66
 PRIOR = 0.05
+# A state that fewer examples pass through says too little to stand by itself.
+EVIDENCE = 8
 
 
 def fixed_spans(text: str) -> list[tuple[int, int, str]]:
@@ -43,8 +46,8 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(found, key=lambda s: (s[0], s[2]))]
 
 
-def _other_tokens(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Long tokens that no fixed pattern touches."""
+def _other_tokens(text: str, spans: list[tuple[int, int, str]], touching: bool = False) -> list[tuple[int, int]]:
+    """Tokens that no fixed pattern touches; with `touching`, all that do not lie inside a match."""
     out, i, covered = [], 0, []
     for start, end, _ in spans:  # ordered by start; overlapping spans become one
         if covered and start < covered[-1][1]:
@@ -54,7 +57,7 @@ def _other_tokens(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[in
     for m in CANDIDATE.finditer(text):
         while i < len(covered) and covered[i][1] <= m.start():
             i += 1
-        if i == len(covered) or covered[i][0] >= m.end():
+        if i == len(covered) or covered[i][0] >= m.end() or (touching and not covered[i][0] <= m.start() < m.end() <= covered[i][1]):
             out.append(m.span())
     return out
 
@@ -87,7 +90,7 @@ class Automaton:
         while pending:
             a, b = pending.pop()
             bound = self.margin * (1 / math.sqrt(self.total[a]) + 1 / math.sqrt(self.total[b]))
-            if bound < 1:
+            if self.total[b] >= EVIDENCE and bound < 1:
                 for symbol in self.counts[a].keys() | self.counts[b].keys():
                     if abs(self.counts[a][symbol] / self.total[a] - self.counts[b][symbol] / self.total[b]) > bound:
                         return False
@@ -99,36 +102,48 @@ class Automaton:
         symbols = self.counts[a].keys() | self.counts[b].keys()
         return sum(abs(self.counts[a][s] / self.total[a] - self.counts[b][s] / self.total[b]) for s in symbols)
 
-    def _fold(self, into: int, tree: int) -> None:
-        """Add the counts of a subtree to a state and what follows it."""
-        pending = [(into, tree)]
-        while pending:
-            a, b = pending.pop()
-            self.total[a] += self.total[b]
-            self.counts[a].update(self.counts[b])
-            for symbol, child in self.next[b].items():
-                if symbol in self.next[a]:
-                    pending.append((self.next[a][symbol], child))
-                else:
-                    self.next[a][symbol] = child
-
     def _merge(self) -> None:
-        settled, frontier = [0], [(0, s) for s in sorted(self.next[0])]
-        known = {0}
+        """Settle states from the root outwards; each joins the closest settled one that is alike, if any."""
+        settled: set[int] = set()
+        # Settled states by the characters that can follow them, and edges that lead out of them.
+        followed: defaultdict[str, set[int]] = defaultdict(set)
+        frontier: deque[tuple[int, str]] = deque()
+
+        def settle(state: int) -> None:
+            settled.add(state)
+            for symbol in self.counts[state]:
+                followed[symbol].add(state)
+            frontier.extend((state, symbol) for symbol in sorted(self.next[state]))
+
+        def fold(into: int, tree: int) -> None:
+            """Add the counts of a subtree to a state and what follows it."""
+            pending = [(into, tree)]
+            while pending:
+                a, b = pending.pop()
+                self.total[a] += self.total[b]
+                self.counts[a].update(self.counts[b])
+                if a in settled:
+                    for symbol in self.counts[b]:
+                        followed[symbol].add(a)
+                for symbol, child in self.next[b].items():
+                    if symbol in self.next[a]:
+                        pending.append((self.next[a][symbol], child))
+                    else:
+                        self.next[a][symbol] = child
+                        if a in settled:
+                            frontier.append((a, symbol))
+
+        settle(0)
         while frontier:
-            parent, symbol = frontier.pop(0)
+            parent, symbol = frontier.popleft()
             state = self.next[parent][symbol]
-            if state in known:
-                continue
-            match = min((s for s in settled if self._alike(s, state)), key=lambda s: self._distance(s, state), default=None)
+            near = set().union(*(followed[c] for c in self.counts[state]))
+            match = next((s for s in sorted(near, key=lambda s: (self._distance(s, state), s)) if self._alike(s, state)), None)
             if match is None:
-                settled.append(state)
-                known.add(state)
-                frontier += [(state, s) for s in sorted(self.next[state])]
+                settle(state)
             else:
                 self.next[parent][symbol] = match
-                self._fold(match, state)
-                frontier += [(s, c) for s in settled for c in sorted(self.next[s]) if self.next[s][c] not in known and (s, c) not in frontier]
+                fold(match, state)
         self.total = {s: self.total[s] for s in settled}
         self.counts = {s: self.counts[s] for s in settled}
         self.next = {s: self.next[s] for s in settled}
@@ -151,6 +166,7 @@ class SecretFormats:
     def __init__(self, examples: dict[str, Counter], ordinary: Counter):
         self.kinds: dict[str, Automaton] = {}
         self.least: dict[str, float] = {}
+        self.shortest = {kind: min(map(len, found)) for kind, found in examples.items() if found}
         for kind, found in sorted(examples.items()):
             if found:
                 # Every fifth example is kept aside; a format accepts what scores as well as nearly all of these.
@@ -162,9 +178,9 @@ class SecretFormats:
 
     def accepts(self, token: str) -> bool:
         """Whether a token fits a credential format, and fits it clearly better than ordinary tokens."""
-        usual = self.ordinary.likelihood(token)
-        return any(
-            (own := a.likelihood(token)) >= self.least[kind] and (own - usual) * len(token) > 5 for kind, a in self.kinds.items())
+        best = max((own for kind, a in self.kinds.items() if len(token) >= self.shortest[kind] and (own := a.likelihood(token)) >= self.least[kind]),
+                   default=None)
+        return best is not None and (best - self.ordinary.likelihood(token)) * len(token) > 5
 
 
 def _place(item: str) -> int:
@@ -172,10 +188,11 @@ def _place(item: str) -> int:
     return int.from_bytes(xxhash.xxh64_digest(item.encode("utf-8", "replace"), 42), "big", signed=True)
 
 
-def train(documents: DataFrame, text: str = "text", examples: int = 600) -> SecretFormats:
+def train(documents: DataFrame, text: str = "text", examples: int = 600, longest: int = 2000) -> SecretFormats:
     """Learn formats from the credentials that the fixed patterns label in all documents.
 
-    At most `examples` different strings of each kind are used, chosen by hash.
+    At most `examples` different strings of each kind are used, chosen by hash
+    among those of up to `longest` characters, which are always used whole.
     """
     def harvest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # A string that is not among the first of its task is not among the first of all.
@@ -184,8 +201,10 @@ def train(documents: DataFrame, text: str = "text", examples: int = 600) -> Secr
             for t in batch["text"]:
                 spans = fixed_spans(t)
                 for a, b, k in spans:
-                    first[k].add(f"{k} {ASSIGN.match(t, a).group(2) if k == 'assign' else t[a:b]}")
-                first[LEARNED].update(f"{LEARNED} {t[a:b]}" for a, b in _other_tokens(t, spans))
+                    start = ASSIGN.match(t, a).start(2) if k == "assign" else a
+                    if b - start <= longest:
+                        first[k].add(f"{k} {t[start:b]}")
+                first[LEARNED].update(f"{LEARNED} {t[a:b]}" for a, b in _other_tokens(t, spans) if b - a <= longest)
                 for kind, items in first.items():
                     if len(items) > 20 * examples:
                         first[kind] = set(heapq.nsmallest(examples, items, _place))
@@ -198,7 +217,7 @@ def train(documents: DataFrame, text: str = "text", examples: int = 600) -> Secr
     by_kind: dict[str, Counter] = {}
     for kind in (*KINDS, LEARNED):
         chosen = found.where(F.col("item").startswith(kind + " ")).orderBy("place", "item").limit(examples)
-        by_kind[kind] = Counter({r[0].split(" ", 1)[1][:200]: 1 for r in chosen.collect()})
+        by_kind[kind] = Counter({r[0].split(" ", 1)[1]: 1 for r in chosen.collect()})
     return SecretFormats({k: by_kind[k] for k in KINDS}, by_kind[LEARNED])
 
 
@@ -217,7 +236,7 @@ def find(text: Column, formats: SecretFormats) -> Column:
                 t = t if isinstance(t, str) else ""
                 spans = fixed_spans(t)
                 added = []
-                for start, end in _other_tokens(t, spans):
+                for start, end in _other_tokens(t, spans, touching=True):
                     token = t[start:end]
                     if token not in memo:
                         if len(memo) >= 100_000:
