@@ -14,6 +14,8 @@ DOCUMENT_STORE = "document_store"
 PUBLISHED_ENVELOPES = "published_envelopes"
 DEAD_LETTERS = "dead_letters"
 ARCHIVE_FILES = "archive_files"
+PUBLICATIONS = "publications"
+STORE_WRITES = "store_writes"
 
 # The root under which archive_files paths were listed.
 ARCHIVE_LISTING_ROOT = "/srv/wsarchive/"
@@ -86,6 +88,15 @@ def archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ARCHIVE_FILES)
 
 
+def publications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which request each record of the output topic answers."""
+    return read_table(spark, tables_dir, PUBLICATIONS)
+
+
+def store_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document store's log of writes."""
+    return read_table(spark, tables_dir, STORE_WRITES)
+
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     """A table of the tables folder read as a file stream (new files arrive as new batches)."""
