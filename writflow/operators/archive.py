@@ -296,6 +296,12 @@ def _digest(root: str):
     return run
 
 
+def digest_files(paths: DataFrame, root: str) -> DataFrame:
+    """`rel_path`, `size` and `md5` of the files under `root` that the column `rel_path` names, read on the executors."""
+    ship_package(paths.sparkSession)
+    return paths.select("rel_path").mapInPandas(_digest(root), "rel_path string, size bigint, md5 string")
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root`: `rel_path`, `size` and `md5`, read on the executors.
 

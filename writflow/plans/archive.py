@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from writflow.functions.binary import md5_hex, size_bytes
-from writflow.session import checkpoint_root
-from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, document_digests
+from writflow.operators.archive import digest_files, run_date_column, write_files
+from writflow.operators.fetch import asked_documents, attach_content
+from writflow.session import checkpoint_root, new_scratch_dir
+from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, document_digests, document_store
 
 # Expected-result SQL (DuckDB) for the jobs over the archive listing, whose paths
 # start with the 15-character root /srv/wsarchive/.
@@ -205,6 +207,43 @@ def archive_catalog_upsert(
     return upsert_catalog(spark, catalog_dir, archive_files(spark, tables_dir), root)
 
 
+def outdated_documents(listing: DataFrame, digests: DataFrame, root: str) -> DataFrame:
+    """`latest_path` and `locator` of documents whose newest file differs from the store's current content.
+
+    `digests` is `(locator, size, md5)` per stored document.
+    """
+    latest = catalog_from_index(merge_file_index(None, file_index(listing, root)))
+    latest = latest.select("latest_path", file_locator(F.col("latest_path")).alias("locator"), F.struct("size", "md5").alias("archived"))
+    current = digests.where("size IS NOT NULL").select("locator", F.struct("size", "md5").alias("stored"))
+    return latest.join(current, "locator").where(F.col("archived") != F.col("stored")).select("latest_path", "locator")
+
+
+def refresh_archive(
+    spark: SparkSession, tables_dir: str, root: str | None = None, run_date: str | None = None, listing_root: str = ARCHIVE_LISTING_ROOT
+) -> DataFrame:
+    """Archive again every document whose newest file is outdated or damaged.
+
+    The store's current content goes to the same path under `root` (default: a
+    new folder under the checkpoint directory), dated `run_date` (default:
+    today). Returns `rel_path`, `latest_path` (the file it replaces as newest),
+    and the size and MD5 of the bytes now on disk. Older files stay.
+
+    Digests tell which documents are outdated, and only their content is read
+    again. Once the new files belong to the archive, another run finds nothing to
+    do. A file that could not be written has no row; its document stays outdated,
+    so the next run tries again.
+    """
+    root = root or new_scratch_dir(spark, "archive")
+    checkpoint_root(spark)
+    outdated = outdated_documents(archive_files(spark, tables_dir), document_digests(spark, tables_dir), listing_root).checkpoint()
+    parts = F.split("latest_path", "/")
+    day = F.array(F.date_format(run_date_column(run_date), "yyyy-MM-dd"))
+    dated = outdated.withColumn("rel_path", F.array_join(F.concat(F.slice(parts, 1, 3), day, F.slice(parts, 5, 1 << 30)), "/"))
+    store = asked_documents(dated, document_store(spark, tables_dir), "locator")
+    written = write_files(attach_content(dated, store, "locator"), root).where("written").select("rel_path", "latest_path").checkpoint()
+    return digest_files(written, root).join(written, "rel_path").select("rel_path", "latest_path", "size", "md5")
+
+
 def stale_archive_files(spark: SparkSession, tables_dir: str, root: str = ARCHIVE_LISTING_ROOT) -> DataFrame:
     """Per archived file: same, changed or not_in_store against the store's current bytes.
 
