@@ -13,6 +13,7 @@ from writflow.operators.parse import parse_requests
 from writflow.plans.archive import undated, relative_path
 from writflow.schema import REQUEST_FIELDS
 from writflow.session import checkpoint_root, new_scratch_dir
+from writflow.sources.keyed import KeyedTable
 from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, published_envelopes, request_messages
 
 # Expected-result SQL (DuckDB): envelope texts published more than once.
@@ -164,6 +165,39 @@ def archive_envelopes(
     return report.select("msg_id", "rel_path", "status", "size", "md5")
 
 
+def merge_published_documents(table: KeyedTable, envelopes: DataFrame, quarantine: str) -> int:
+    """Merge envelope messages into a table of documents by locator; return how many of its buckets changed.
+
+    The table keeps each document's newest envelope whole: the request fields, the
+    bytes, and when it was published. Messages without a readable request, locator
+    or content are added unchanged to the folder `quarantine`.
+    """
+    decoded = decode_envelopes(envelopes)
+    usable = F.coalesce(F.col("ok") & F.col("bean_ok") & F.col("ws_c_nr").isNotNull(), F.lit(False))
+    decoded.where(~usable).select(*envelopes.columns).write.mode("append").parquet(quarantine)
+    return table.merge(decoded.where(usable).select(*REQUEST_FIELDS, F.col("arrival_ts").alias("published_ts"), "msg_id", "content"))
+
+
+def upsert_published_documents(
+    spark: SparkSession, tables_dir: str, table_dir: str | None = None, quarantine_dir: str | None = None, buckets: int = 64
+) -> DataFrame:
+    """Load the published envelopes into a stored table of each document's latest metadata and bytes.
+
+    The table is kept at `table_dir` and the unusable messages at `quarantine_dir`
+    (default: new folders under the checkpoint directory). Run again on the same
+    folders, it takes up what is new. Returns the table with the size and MD5 of
+    the bytes in their place.
+    """
+    table = KeyedTable(spark, table_dir or new_scratch_dir(spark, "documents"), "ws_c_nr", ["published_ts", "msg_id"], buckets)
+    merge_published_documents(table, published_envelopes(spark, tables_dir), quarantine_dir or new_scratch_dir(spark, "quarantine"))
+    columns = ["ws_c_nr", *[n for n in REQUEST_FIELDS if n != "ws_c_nr"], "published_ts"]
+    rows = table.read()
+    if rows is None:
+        kinds = ", ".join(f"`{c}` {'timestamp_ntz' if c == 'published_ts' else 'string'}" for c in columns)
+        return spark.createDataFrame([], f"{kinds}, size bigint, md5 string")
+    return rows.select(*columns, size_bytes(F.col("content")).alias("size"), md5_hex(F.col("content")).alias("md5"))
+
+
 def archive_reconcile(spark: SparkSession, tables_dir: str, root: str = ARCHIVE_LISTING_ROOT) -> DataFrame:
     """Per published document: archived (an identical file exists), differs, or missing.
 

@@ -69,6 +69,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def remove_scratch_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `new_scratch_dir` made in this run."""
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def files_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, on whatever file system it names."""
+    wanted = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = wanted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(wanted)
+    return [status.getPath().toString() for status in found or []]
+
+
 _SHIPPED: set[tuple[str, str]] = set()
 
 
