@@ -1,16 +1,17 @@
-"""Removing repeated runs of lines across documents.
-
-The lines of all documents form one long sequence of line ids. Prefix doubling
-names every block of 1, 2, 4, ... lines by the names of its two halves, so that
-equal blocks have equal names; the names are 128-bit hashes, which each document
-computes by itself, without a global sort per round. Two overlapping blocks then
-name a prefix of any length of a suffix.
-
-Suffixes that share a name for their first `min_words` words form an interval of
-the suffix array whose common prefix is at least that long. One shuffle brings
-each interval together: its first suffix in document order keeps its lines, the
-others lose theirs. The same is done from the end of each run backwards. All
-these pieces together cover exactly the repeated runs of maximal length.
+"""Removing repeated runs of lines across documents, with a suffix array built by prefix doubling.
+
+The lines of all documents form one long sequence of line ids, and each line starts
+a suffix of it. Suffixes are ranked by their first line, then by their first 2, 4, 8,
+... lines: a rank of the next round is the place of a pair of ranks, that of the
+suffix and that of the suffix as many lines further on, among all sorted pairs.
+Suffixes of equal rank form an interval of the suffix array with a common prefix of
+that length.
+
+A suffix alone in its interval starts no repeat and is left out of later rounds, so
+these only handle text that occurs more than once. Two overlapping prefixes of known
+rank tell whether runs of any length between are equal. Runs that are long enough and
+equal keep their first copy, in document order, and lose the later ones; the shortest
+such runs from and up to every line together cover all repeated runs of maximal length.
 """
 
 from __future__ import annotations
@@ -24,68 +25,100 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from writflow.llm.common import checkpointed, ready_for_python, small, vectorised
+from writflow.llm.common import checkpointed, ready_for_python, slices, small, vectorised
+from writflow.llm.passages import join_by_count
+from writflow.session import new_scratch_dir
 
 MIN_WORDS = 50
-_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-
-
-def _join_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Names of blocks made of two neighbouring or overlapping blocks."""
-    mixed = (left ^ (left >> np.uint64(31))) * _MIX + (right ^ (right >> np.uint64(29))) * _MIX[::-1]
-    return (mixed ^ (mixed >> np.uint64(32))) * _MIX
-
-
-def runs_of(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First line, line after the last, and name of the shortest long-enough run from and up to each line."""
-    lines = text.split("\n")
-    words = np.cumsum([0] + [len(line.split()) for line in lines])
-    if words[-1] < min_words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 2), np.uint64)
-    ids = np.frombuffer(b"".join([xxhash.xxh3_128_digest(line.encode("utf-8", "replace")) for line in lines]), np.uint64)
-    levels = [ids.reshape(-1, 2)]
-    while 2 << len(levels) - 1 <= len(lines):
-        half = 1 << len(levels) - 1
-        levels.append(_join_names(levels[-1][:-half], levels[-1][half:]))
-    starts = np.arange(len(lines))
-    stops = np.searchsorted(words, words[:-1] + min_words)
-    ends = np.arange(1, len(lines) + 1)
-    froms = np.searchsorted(words, words[1:] - min_words, side="right") - 1
-    forward, backward = stops <= len(lines), froms >= 0
-    spans = np.unique(np.vstack([np.column_stack([starts, stops])[forward], np.column_stack([froms, ends])[backward]]), axis=0)
-    sizes = spans[:, 1] - spans[:, 0]
-    names = np.zeros((len(spans), 2), np.uint64)
-    level = np.floor(np.log2(sizes)).astype(int)
-    for k in np.unique(level):
-        own = level == k
-        names[own] = _join_names(levels[k][spans[own, 0]], levels[k][spans[own, 1] - (1 << k)]) + sizes[own, None].astype(np.uint64)
-    return spans[:, 0], spans[:, 1], names
 
 
-def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Rows (key, cuts) of documents that hold later copies; `cuts` lists their runs as (start, stop) line numbers."""
-    ready_for_python(documents.sparkSession)
+def _line_table(texts: list[str], min_words: int) -> dict[str, np.ndarray]:
+    """Text, number, id (`a`, `b`) and shortest long-enough runs of every line, for texts with any such run.
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    `stop` ends the run that starts with the line and `start` begins the one that
+    ends with it; -1 stands for none.
+    """
+    found = []
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        words = np.cumsum([0] + [len(line.split()) for line in lines])
+        if words[-1] >= min_words:
+            ids = b"".join([xxhash.xxh3_128_digest(line.encode("utf-8", "replace")) for line in lines])
+            stop = np.searchsorted(words, words[:-1] + min_words)
+            found.append((np.full(len(lines), i), np.arange(len(lines)), *np.frombuffer(ids, np.int64).reshape(-1, 2).T,
+                          np.where(stop <= len(lines), stop, -1), np.searchsorted(words, words[1:] - min_words, side="right") - 1))
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 6
+    return dict(zip(("text", "line", "a", "b", "stop", "start"), columns, strict=True))
+
+
+def _lines(rows: DataFrame, min_words: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                found = [runs_of(t, min_words) for t in part.column(1).to_pylist()]
-                names = np.concatenate([f[2] for f in found]).view(np.int64)
-                rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-                yield pa.record_batch(
-                    [pa.array(names[:, 0]), pa.array(names[:, 1]), part.column(0).take(pa.array(rows)),
-                     pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found]))],
-                    names=["name_a", "name_b", "key", "start", "stop"])
-
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
+            texts = batch.column("content").to_pylist()
+            for first, stop in slices(texts):
+                table = _line_table(texts[first:stop], min_words)
+                owner = pa.array(table.pop("text") + first)
+                yield pa.record_batch([batch.column("key").take(owner), batch.column("text").take(owner), *map(pa.array, table.values())],
+                                      names=["key", "text", *table])
+
     kind = rows.schema["key"].dataType.simpleString()
-    runs = rows.mapInArrow(spread, f"name_a long, name_b long, key {kind}, start long, stop long")
-    first = runs.groupBy("name_a", "name_b").agg(F.min(F.struct("key", "start", "stop")).alias("first"), F.count("*").alias("n"))
+    return rows.mapInArrow(run, f"key {kind}, text binary, line long, a long, b long, stop long, start long")
+
+
+def _places(values: DataFrame, *by: str) -> DataFrame:
+    """Each value that occurs more than once, with its place in the order of all of them and its count `n`."""
+    repeated = values.groupBy(*by).agg(F.count("*").alias("n")).where("n > 1")
+    # Ids grow from row to row and from partition to partition, hence in sorted order.
+    return repeated.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("place", F.monotonically_increasing_id())
+
+
+def repeated_runs(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """Rows (key, text, cuts) of documents that hold later copies.
+
+    `text` is the MD5 of the text, and `cuts` lists the runs as (start, stop) line numbers.
+    """
+    spark = documents.sparkSession
+    ready_for_python(spark)
+    folder = new_scratch_dir(spark, "lines")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    rows = documents.select(F.col(key).alias("key"), F.unhex(F.md5(text)).alias("text"), F.col(text).alias("content"))
+    lines = written(_lines(rows.where("key IS NOT NULL AND content IS NOT NULL"), min_words), "lines")
+    # Rows equal in key and text are one document.
+    lines = lines.dropDuplicates(["key", "text", "line"])
+    places = written(_places(lines, "a", "b"), "places-0")
+    found = written(join_by_count(lines, places, ["a", "b"], "n").drop("a", "b", "n"), "suffixes-0")
+    runs = found.where("stop >= 0").select("key", "text", F.col("line").alias("start"), "stop").union(
+        found.where("start >= 0").select("key", "text", "start", F.col("line") + 1)).distinct()
+    runs = runs.withColumn("size", F.col("stop") - F.col("start")).withColumn("level", F.length(F.bin("size")) - 1)
+
+    suffixes = found.select("key", "text", "line", F.col("place").alias("rank"))
+    levels = [suffixes.withColumn("level", F.lit(0))]
+    for level in range(1, (runs.agg(F.max("level")).first()[0] or 0) + 1):
+        ahead = suffixes.select("key", "text", (F.col("line") - (1 << level - 1)).alias("line"), F.col("rank").alias("next"))
+        pairs = written(suffixes.join(ahead, ["key", "text", "line"]), f"pairs-{level}")
+        places = written(_places(pairs, "rank", "next"), f"places-{level}")
+        suffixes = written(join_by_count(pairs, places, ["rank", "next"], "n").select("key", "text", "line", F.col("place").alias("rank")), f"suffixes-{level}")
+        levels.append(suffixes.withColumn("level", F.lit(level)))
+
+    ranked = levels[0]
+    for level in levels[1:]:
+        ranked = ranked.union(level)
+    heads = ranked.select("key", "text", "level", F.col("line").alias("start"), F.col("rank").alias("head"))
+    tails = ranked.select("key", "text", "level", F.col("line").alias("tail_start"), F.col("rank").alias("tail"))
+    named = runs.withColumn("tail_start", F.expr("stop - shiftleft(1L, level)"))
+    named = written(named.join(heads, ["key", "text", "level", "start"]).join(tails, ["key", "text", "level", "tail_start"]).select(
+        "key", "text", "start", "stop", "size", "head", "tail"), "runs")
+    name = ["size", "head", "tail"]
+    first = named.groupBy(*name).agg(F.min(F.struct("key", "text", "start", "stop")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = join_by_count(named, written(first, "first"), name, "n")
     # In the document of the first copy, a run that overlaps it is no copy yet.
-    later = (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.stop"))
-    copies = runs.join(first.where("n > 1"), ["name_a", "name_b"]).where(later)
-    return copies.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("cuts")).withColumnRenamed("key", key)
+    elsewhere = (F.col("key") != F.col("first.key")) | (F.col("text") != F.col("first.text"))
+    later = copies.where(elsewhere | (F.col("start") >= F.col("first.stop")))
+    return later.groupBy("key", "text").agg(F.collect_set(F.struct("start", "stop")).alias("cuts"))
 
 
 def _without(text: Column, cuts: Column) -> Column:
@@ -114,15 +147,21 @@ def remove_repeated_runs(documents: DataFrame, key: str = "doc_id", text: str =
 
     A run's first copy, by key and line number, stays; therefore at least one
     copy of every distinct line stays somewhere. Runs within one document count
-    too, from the end of the first copy on. Lines must be equal to the character. Documents with a null key or a
-    null text stay as they are. A column named like `removed` is replaced. Rows
-    that repeat a key are treated as one document and lose the same lines.
+    too, from the end of the first copy on. Lines must be equal to the character.
+    Documents with a null key or a null text stay as they are. Rows that repeat a
+    key with another text are documents of their own; rows equal in both are one
+    document and keep the same lines. A column named like `removed` is replaced;
+    other columns may have any name.
     """
-    cuts = checkpointed(repeated_runs(documents, key, text, min_words).withColumnRenamed(key, "_key"))
     columns = [c for c in documents.columns if c != removed]
-    joined = documents.select(*columns).join(small(cuts), F.col(key) == F.col("_key"), "left")
-    edited = joined.withColumn("_edited", F.when(F.col("cuts").isNotNull(), _without(F.col(text), F.col("cuts"))))
-    return edited.select(
-        *[F.when(F.col("cuts").isNull(), F.col(c)).otherwise(F.col("_edited.text")).alias(c) if c == text else F.col(c) for c in columns],
-        F.coalesce(F.col("_edited.removed"), F.lit(0)).alias(removed),
+    longest = max(map(len, columns))
+    # Longer than every name of the table, so they clash with none.
+    own, digest, cuts, edited = (f"{name}{'_' * longest}" for name in ("key", "digest", "cuts", "edited"))
+    found = checkpointed(repeated_runs(documents, key, text, min_words).toDF(own, digest, cuts))
+    same = (F.col(key) == F.col(own)) & (F.unhex(F.md5(text)) == F.col(digest))
+    joined = documents.select(*columns).join(small(found), same, "left")
+    changed = joined.withColumn(edited, F.when(F.col(cuts).isNotNull(), _without(F.col(text), F.col(cuts))))
+    return changed.select(
+        *[F.when(F.col(cuts).isNull(), F.col(c)).otherwise(F.col(edited)["text"]).alias(c) if c == text else F.col(c) for c in columns],
+        F.coalesce(F.col(edited)["removed"], F.lit(0)).alias(removed),
     )
