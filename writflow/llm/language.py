@@ -81,15 +81,16 @@ def _path_sums(steps: np.ndarray, source: np.ndarray, target: np.ndarray, weight
     All words advance together, one byte a step.
     """
     sums = np.zeros((nodes, weights.shape[1]))
-    order = np.lexsort((target, steps))
-    steps, source, target, weights = steps[order], source[order], target[order], weights[order]
-    for own in np.split(np.arange(len(order)), np.flatnonzero(np.diff(steps)) + 1):
-        if len(own):
-            group = np.flatnonzero(np.diff(target[own], prepend=-1))
-            paths = sums[source[own]] + weights[own]
-            top = np.maximum.reduceat(paths, group)
-            paths = np.exp(paths - np.repeat(top, np.diff(group, append=len(own)), axis=0))
-            sums[target[own][group]] = top + np.log(np.add.reduceat(paths, group))
+    order = np.argsort(steps * nodes + target)
+    steps, source, target, weights = steps[order], source[order], target[order], weights.take(order, axis=0)
+    new = np.diff(target, prepend=-1) != 0
+    cuts = np.flatnonzero(np.diff(steps, prepend=-1, append=-1))
+    for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+        paths = sums.take(source[start:stop], axis=0) + weights[start:stop]
+        group = np.flatnonzero(new[start:stop])
+        top = np.maximum.reduceat(paths, group)
+        paths -= top.take(np.cumsum(new[start:stop]) - 1, axis=0)
+        sums[target[start + group]] = top + np.log(np.add.reduceat(np.exp(paths, out=paths), group))
     return sums
 
 
@@ -146,7 +147,7 @@ class PieceModel:
         """The log-probability of each word in each language."""
         out, logs = np.zeros((len(words), len(self.languages))), np.log(self.probabilities)
         for own, lattice in self._lattices(words):
-            out[own] = self._forward(lattice, logs[lattice.piece])[lattice.last]
+            out[own] = self._forward(lattice, logs.take(lattice.piece, axis=0))[lattice.last]
         return out
 
     def refine(self, words: list[str], counts: np.ndarray) -> None:
