@@ -91,6 +91,22 @@ def test_stream_archive_envelopes_equals_batch(spark, odd, tmp_path):
     assert files_a == files_b
 
 
+def test_an_older_envelope_that_arrives_later_replaces_nothing(spark, tmp_path):
+    bean = {"fbId": "1", "host": "h", "database": "d", "schema": "s", "ws_c_nr": "a/b"}
+    table, folder = str(tmp_path / "published_envelopes.parquet"), str(tmp_path / "archiver")
+
+    def publish(*envelopes):
+        rows = [(i, 0, i, dt.datetime(2026, 3, day), brute.envelope(text, dict.fromkeys(brute.FIELDS) | bean)) for i, day, text in envelopes]
+        spark.createDataFrame(rows, "msg_id long, msg_partition int, msg_offset long, arrival_ts timestamp_ntz, value string").write.mode("append").parquet(table)
+        report = streams.stream_archive_envelopes(spark, str(tmp_path), run_date="2026-04-01", folder=folder).collect()
+        [file] = list_files(spark, os.path.join(folder, "archive")).collect()
+        return len(report), {r.status for r in report}, file.md5
+
+    assert publish((1, 2, b"first"), (2, 4, b"second"), (3, 3, b"between")) == (3, {"written"}, brute.md5(b"second"))
+    assert publish((4, 1, b"oldest")) == (4, {"written"}, brute.md5(b"second"))
+    assert publish((5, 5, b"newest")) == (5, {"written"}, brute.md5(b"newest"))
+
+
 def test_read_requests_parquet_and_json_folders_agree(spark, odd, tmp_path):
     msgs = spark.read.parquet(f"{odd}/request_messages.parquet").drop("msg_key")
     msgs.write.parquet(str(tmp_path / "pq"))

@@ -10,7 +10,7 @@ from writflow.operators.archive import run_date_column, with_archive_paths, writ
 from writflow.operators.envelope import encode_documents
 from writflow.operators.fetch import asked_documents, attach_content, attach_digests
 from writflow.operators.parse import parse_requests
-from writflow.plans.envelopes import WRITE_ERROR, archive_envelope_rows
+from writflow.plans.envelopes import archive_envelope_rows, write_error_letters
 from writflow.schema import STAGE_FETCH, STAGE_PARSE, STAGE_WRITE
 from writflow.session import new_scratch_dir
 from writflow.sources.tables import BAD_INPUT_TOPIC, FETCH_FAILED_TOPIC, dead_letters, document_digests, document_store
@@ -74,15 +74,10 @@ def rearchive_write_errors(
     """
     root = root or new_scratch_dir(spark, "archive")
     write_errors_dir = write_errors_dir or new_scratch_dir(spark, "write-errors")
-    report_dir = new_scratch_dir(spark, "rearchive-report")
     letters = dead_letters(spark, tables_dir)
     writes = with_stage(letters).where(F.col("stage") == STAGE_WRITE).select("msg_id", "arrival_ts", "msg_offset", "value")
-    rows = archive_envelope_rows(writes, root, run_date_column(run_date), newest_by=["arrival_ts", "msg_offset"])
-    rows.write.mode("overwrite").parquet(report_dir)
-    report = spark.read.parquet(report_dir)
-    report.where(F.col("status") == WRITE_ERROR).select(
-        "msg_id", "value", F.lit(STAGE_WRITE).alias("stage"), F.col("problem").alias("reason")
-    ).write.mode("overwrite").parquet(write_errors_dir)
+    report = archive_envelope_rows(writes, root, run_date_column(run_date), newest_by=["arrival_ts", "msg_offset"])
+    write_error_letters(writes, report).write.mode("overwrite").parquet(write_errors_dir)
     return report.select("msg_id", "rel_path", "status", "size", "md5")
 
 

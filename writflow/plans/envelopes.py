@@ -11,8 +11,8 @@ from writflow.operators.archive import run_date_column, undated_path, with_archi
 from writflow.operators.envelope import decode_envelopes
 from writflow.operators.parse import parse_requests
 from writflow.plans.archive import undated, relative_path
-from writflow.schema import REQUEST_FIELDS
-from writflow.session import checkpoint_root, new_scratch_dir
+from writflow.schema import REQUEST_FIELDS, STAGE_WRITE
+from writflow.session import new_scratch_dir, remove_scratch_dir
 from writflow.sources.keyed import KeyedTable
 from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, published_envelopes, request_messages
 
@@ -44,51 +44,67 @@ def checked_envelopes(envelopes: DataFrame, date: Column, value_col: str = "valu
     return with_paths.withColumn("problem", envelope_problem())
 
 
-def superseded(checked: DataFrame, newest_by: list[str]) -> DataFrame:
-    """`msg_id` of writable envelopes that a newer one for the same path replaces."""
-    rows = checked.where(F.col("problem").isNull()).select("rel_path", F.struct(*newest_by, "msg_id").alias("_age"))
-    newest = rows.groupBy("rel_path").agg(F.max("_age").alias("_newest"), F.count("*").alias("_n")).where("_n > 1")
+def superseded(rows: DataFrame, newest_by: list[str], archived: KeyedTable | None = None) -> DataFrame:
+    """`msg_id` of writable envelopes that a newer one for the same path replaces, in `rows` or archived before."""
+    age = F.struct(*newest_by, "msg_id").alias("_age")
+    rows = rows.where("problem IS NULL").select("rel_path", age)
+    before = archived.read_for(rows) if archived is not None else None
+    known = rows if before is None else rows.unionByName(before.select("rel_path", age))
+    newest = known.groupBy("rel_path").agg(F.max("_age").alias("_newest"), F.count("*").alias("_n")).where("_n > 1")
     return rows.join(newest, "rel_path").where("_age < _newest").select("_age.msg_id").distinct()
 
 
 def archive_envelope_rows(
-    envelopes: DataFrame, root: str, date: Column, value_col: str = "value", newest_by: list[str] | None = None
+    envelopes: DataFrame, root: str, date: Column, newest_by: list[str], archived: KeyedTable | None = None
 ) -> DataFrame:
     """Write the file of every writable envelope under `root`; report each row.
 
-    Returns the input columns plus `rel_path`, `status` (written or
-    write_error), `size`, `md5` and `problem`. The bytes are decoded and
-    written in the task that reads the envelope. With `newest_by` (columns of
-    `envelopes`), only the newest envelope of each path is written; the older
-    ones, which it would have replaced, are reported as written.
+    Returns the input columns without `value`, plus `rel_path`, `status` (written
+    or write_error), `size`, `md5` and `problem`. Of several envelopes for one
+    path only the newest by the columns `newest_by` is written; the older ones,
+    which it would have replaced, are reported as written.
+
+    `archived` remembers across calls which envelope each path holds, so that an
+    older one that arrives later does not replace it.
+
+    The envelopes are decoded once, into a scratch table from which the newest
+    are found and the files are written.
     """
-    checked = checked_envelopes(envelopes, date, value_col)
-    if newest_by:
-        checkpoint_root(envelopes.sparkSession)
-        old = superseded(checked, newest_by).withColumn("_old", F.lit(True)).checkpoint()
-        # Broadcasting the few replaced ones spares the envelopes a shuffle.
-        checked = checked.join(F.broadcast(old) if old.count() <= 1_000_000 else old, "msg_id", "left")
-    else:
-        checked = checked.withColumn("_old", F.lit(None).cast("boolean"))
-    c = F.col("content")
-    staged = checked.withColumns(
-        {
-            "rel_path": F.when(F.col("archive_dir").isNotNull() & F.col("file_name").isNotNull(), F.col("rel_path")),
-            "_size": size_bytes(c),
-            "_md5": md5_hex(c),
-            "_target": F.when(F.col("problem").isNull() & F.col("_old").isNull(), F.col("rel_path")),
-        }
-    )
-    written = write_files(staged, root, rel_path_col="_target", content_col="content")
-    ok = F.col("problem").isNull() & (F.col("written") | F.col("_old").isNotNull())
-    return written.select(
-        *envelopes.columns,
-        "rel_path",
-        F.when(ok, F.lit(WRITTEN)).otherwise(F.lit(WRITE_ERROR)).alias("status"),
-        F.when(ok, F.col("_size")).alias("size"),
-        F.when(ok, F.col("_md5")).alias("md5"),
-        F.when(~ok, F.coalesce(F.col("problem"), F.col("write_error"))).alias("problem"),
-    )
+    spark = envelopes.sparkSession
+    staging = new_scratch_dir(spark, "decoded")
+    c, kept = F.col("content"), [name for name in envelopes.columns if name != "value"]
+    checked_envelopes(envelopes, date).select(
+        *kept,
+        F.when(F.col("archive_dir").isNotNull() & F.col("file_name").isNotNull(), F.col("rel_path")).alias("rel_path"),
+        "problem", size_bytes(c).alias("size"), md5_hex(c).alias("md5"), F.when(F.col("problem").isNull(), c).alias("content"),
+    ).write.parquet(f"{staging}/rows")
+    rows = spark.read.parquet(f"{staging}/rows")
+    try:
+        old = superseded(rows, newest_by, archived).withColumn("_old", F.lit(True)).checkpoint()
+        # Broadcasting the few replaced ones spares the documents a shuffle.
+        marked = rows.join(F.broadcast(old) if old.count() <= 1_000_000 else old, "msg_id", "left")
+        target = F.when(F.col("problem").isNull() & F.col("_old").isNull(), F.col("rel_path"))
+        written = write_files(marked.withColumn("_target", target), root, rel_path_col="_target")
+        ok = F.col("problem").isNull() & (F.col("written") | F.col("_old").isNotNull())
+        report = written.select(
+            *kept,
+            "rel_path",
+            F.when(ok, F.lit(WRITTEN)).otherwise(F.lit(WRITE_ERROR)).alias("status"),
+            F.when(ok, F.col("size")).alias("size"),
+            F.when(ok, F.col("md5")).alias("md5"),
+            F.when(~ok, F.coalesce(F.col("problem"), F.col("write_error"))).alias("problem"),
+        ).checkpoint()
+        if archived is not None:
+            archived.merge(report.where(F.col("status") == WRITTEN).select("rel_path", *newest_by, "msg_id"))
+    finally:
+        remove_scratch_dir(spark, staging)
+    return report
+
+
+def write_error_letters(envelopes: DataFrame, report: DataFrame) -> DataFrame:
+    """A dead letter, with the message unchanged, for every envelope that was not archived."""
+    failed = report.where(F.col("status") == WRITE_ERROR).select("msg_id", F.col("problem").alias("reason")).dropDuplicates(["msg_id"])
+    return envelopes.join(failed, "msg_id").select("msg_id", "value", F.lit(STAGE_WRITE).alias("stage"), "reason")
 
 
 def decode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,20 +164,14 @@ def archive_envelopes(
     """Re-archive every published envelope; report written or write_error per record.
 
     Files go under `root` (default: a new folder under the checkpoint
-    directory). The report is saved once (so files are written once) and
-    returned; the failing envelopes are also written unchanged, as write-error
+    directory). The failing envelopes are also written unchanged, as write-error
     dead letters, to `write_errors_dir` (default: a new folder likewise).
     """
     root = root or new_scratch_dir(spark, "archive")
     write_errors_dir = write_errors_dir or new_scratch_dir(spark, "write-errors")
-    report_dir = new_scratch_dir(spark, "archive-report")
     envelopes = published_envelopes(spark, tables_dir).select("msg_id", "arrival_ts", "msg_offset", "value")
-    rows = archive_envelope_rows(envelopes, root, run_date_column(run_date), newest_by=["arrival_ts", "msg_offset"])
-    rows.write.mode("overwrite").parquet(report_dir)
-    report = spark.read.parquet(report_dir)
-    report.where(F.col("status") == WRITE_ERROR).select(
-        "msg_id", "value", F.lit("write").alias("stage"), F.col("problem").alias("reason")
-    ).write.mode("overwrite").parquet(write_errors_dir)
+    report = archive_envelope_rows(envelopes, root, run_date_column(run_date), newest_by=["arrival_ts", "msg_offset"])
+    write_error_letters(envelopes, report).write.mode("overwrite").parquet(write_errors_dir)
     return report.select("msg_id", "rel_path", "status", "size", "md5")
 
 

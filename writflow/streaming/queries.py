@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,9 +18,10 @@ from writflow.operators.archive import run_date_column, with_archive_paths
 from writflow.operators.fetch import attach_digests
 from writflow.operators.gate import gate_by_hour
 from writflow.operators.parse import parse_requests
-from writflow.plans.envelopes import WRITE_ERROR, archive_envelope_rows
-from writflow.schema import DEFAULT_GATE_HOURS, MESSAGE_TYPE, STAGE_WRITE
+from writflow.plans.envelopes import archive_envelope_rows, write_error_letters
+from writflow.schema import DEFAULT_GATE_HOURS, MESSAGE_TYPE
 from writflow.session import new_scratch_dir
+from writflow.sources.keyed import KeyedTable
 from writflow.sources.tables import PUBLISHED_ENVELOPES, REQUEST_MESSAGES, document_digests, spread, stream_table
 from writflow.sources.topics import Destination
 from writflow.streaming.clock import ArrivalClock, WallClock, is_open, next_opening
@@ -155,7 +155,8 @@ def stream_archive_envelopes(
 
     Each batch writes its files and its per-row report (keyed by batch id),
     then its write errors; a replayed batch replaces both and rewrites the
-    same files, so each file exists once.
+    same files, so each file exists once. A path holds its newest envelope,
+    whatever the order in which they arrive.
     """
     folder = folder or new_scratch_dir(spark, "envelope-archiver")
     root = root or os.path.join(folder, "archive")
@@ -165,20 +166,14 @@ def stream_archive_envelopes(
     stamped = envelopes.withColumn("_stamp", F.current_timestamp())
     date = F.to_date(F.lit(run_date)) if run_date else F.to_date("_stamp")
 
+    age = ["arrival_ts", "msg_offset"]
+    archived = KeyedTable(spark, os.path.join(folder, "archived"), "rel_path", [*age, "msg_id"], buckets=64)
+
     def archive(batch: DataFrame, batch_id: int) -> None:
-        rows = archive_envelope_rows(spread(batch.select("msg_id", "value", "_stamp")), root, date)
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            reports.write(rows.select("msg_id", "rel_path", "status", "size", "md5"), "report", batch_id)
-            write_errors.write(
-                rows.where(F.col("status") == WRITE_ERROR).select(
-                    "msg_id", "value", F.lit(STAGE_WRITE).alias("stage"), F.col("problem").alias("reason")
-                ),
-                "write_errors",
-                batch_id,
-            )
-        finally:
-            rows.unpersist()
+        envelopes = spread(batch.select("msg_id", *age, "value", "_stamp"))
+        report = archive_envelope_rows(envelopes, root, date, age, archived)
+        reports.write(report.select("msg_id", "rel_path", "status", "size", "md5"), "report", batch_id)
+        write_errors.write(write_error_letters(envelopes, report), "write_errors", batch_id)
 
     _run(
         stamped.writeStream.foreachBatch(archive)
