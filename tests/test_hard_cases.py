@@ -1,6 +1,8 @@
 """Inputs that once lost or altered documents. All requests and envelopes here are made up."""
 
 import base64
+import datetime as dt
+import hashlib
 import json
 import os
 
@@ -69,3 +71,14 @@ def test_the_newest_envelope_of_a_path_is_written(spark, tmp_path):
 def test_the_date_directory_is_found_behind_a_slash_in_the_host(spark):
     df = spark.createDataFrame([("a/b/d/s/2026-03-01/n",), ("h/d/s/2026-03-01/n",)], "p string")
     assert [r[0] for r in df.select(undated(F.col("p"))).collect()] == ["a/b/d/s/n", "h/d/s/n"]
+
+
+def test_documents_whose_locators_give_one_file_name(spark, tmp_path):
+    requests = [(i, 0, i, dt.datetime(2026, 3, 1), json.dumps(request(ws_c_nr=name))) for i, name in enumerate(["a/b", "a#b", "c/d", "c#d", "e", "e"])]
+    spark.createDataFrame(requests, "msg_id long, msg_partition int, msg_offset long, arrival_ts timestamp_ntz, value string").write.parquet(
+        str(tmp_path / "request_messages.parquet"))
+    stored = [("a/b", b"slash"), ("a#b", b"hash"), ("c/d", None), ("c#d", b"only"), ("e", b"")]
+    spark.createDataFrame(stored, "locator string, content binary").write.parquet(str(tmp_path / "document_store.parquet"))
+    files = ingest.write_files(spark, str(tmp_path), root=str(tmp_path / "archive")).collect()
+    assert {r.rel_path.split("&")[-1]: r.md5 for r in files} == {
+        name: hashlib.md5(content).hexdigest() for name, content in [("a#b", b"slash"), ("c#d", b"only"), ("e", b"")]}

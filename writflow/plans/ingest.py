@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from writflow.operators.archive import list_files, run_date_column, with_archive_paths
 from writflow.operators.archive import write_files as write_rows
-from writflow.operators.fetch import attach_content
+from writflow.operators.fetch import asked_documents, attach_content
 from writflow.operators.parse import parse_requests
 from writflow.plans.flow import publish_fetchable_requests
 from writflow.schema import DEFAULT_GATE_HOURS, MESSAGE_TYPE
-from writflow.session import new_scratch_dir
+from writflow.session import checkpoint_root, new_scratch_dir
 from writflow.sources.tables import REQUEST_MESSAGES, document_store, request_messages, stream_path, stream_table
 from writflow.sources.topics import Destination, publish
 from writflow.sources.topics import read_requests as read_request_stream
@@ -102,24 +102,26 @@ def write_files(
 ) -> DataFrame:
     """Archive every fetched document once per path; return the files found under `root`.
 
-    Paths are computed from the requests alone. Requests whose document the
-    store does not hold are dropped by locator, the others are collapsed to one
-    row per path (combined map-side, so a hot document costs one row per task),
-    and only then is content joined, so each file's bytes
-    cross the network once. Every path is written by exactly one task.
+    Paths are computed from the requests alone and collapsed to one row per
+    document and path (combined map-side, so a hot document costs one row per
+    task) before content is joined. The store's bytes are read once and each
+    file's bytes cross the network once.
     """
     root = root or new_scratch_dir(spark, "archive")
+    checkpoint_root(spark)
     msgs = request_messages(spark, tables_dir).select("msg_id", "value")
-    valid = parse_requests(msgs).where(F.col("valid"))
-    paths = with_archive_paths(valid, run_date_column(run_date)).where(
-        F.col("path_problem").isNull()
-    )
+    valid = parse_requests(msgs).where(F.col("valid") & F.col("ws_c_nr").isNotNull())
+    paths = with_archive_paths(valid, run_date_column(run_date)).where(F.col("path_problem").isNull())
+    paths = paths.select("rel_path", "ws_c_nr").distinct().checkpoint()
     store = document_store(spark, tables_dir)
-    stored = store.where(F.col("content").isNotNull()).select(F.col("locator").alias("ws_c_nr"))
-    one_per_path = paths.join(stored, "ws_c_nr", "left_semi").groupBy("rel_path").agg(F.max("ws_c_nr").alias("ws_c_nr"))
-    with_bytes = attach_content(one_per_path, store).where(F.col("fetched"))
     # The count is the action that runs the writer; the files are the result.
-    write_rows(with_bytes.select("rel_path", "content"), root).count()
+    write_rows(attach_content(paths, store).where("fetched").select("rel_path", "content"), root).count()
+    # File names do not tell `a/b` from `a#b`. Such paths are few; the greatest locator that has a document keeps the file.
+    shared = paths.groupBy("rel_path").agg(F.collect_list("ws_c_nr").alias("all")).where("size(all) > 1")
+    shared = shared.select("rel_path", F.explode("all").alias("ws_c_nr")).checkpoint()
+    if not shared.isEmpty():
+        rivals = attach_content(shared, asked_documents(shared, store)).where("fetched")
+        write_rows(rivals.groupBy("rel_path").agg(F.max_by("content", "ws_c_nr").alias("content")), root).count()
     return list_files(spark, root)
 
 
