@@ -16,7 +16,7 @@ import argparse
 import importlib
 import sys
 
-from writflow.plans import archive, dead_letters, envelopes, flow, ingest, requests, store
+from writflow.plans import archive, audits, catch_up, dead_letters, envelopes, flow, ingest, requests, search, store
 from writflow.session import build_session
 from writflow.sources.tables import BucketedStore
 from writflow.sources.topics import Destination, kafka_starting_offsets, read_requests
@@ -35,11 +35,15 @@ JOBS = {
                 "locator_near_misses", "oversize_envelopes", "archive_collisions", "locator_conflicts"]),
         (store, ["content_digests", "duplicate_content_groups", "text_decode_quality", "content_type_mix",
                  "content_size_quantiles"]),
-        (archive, ["read_archive", "archive_inventory", "archive_catalog_upsert", "stale_archive_files"]),
+        (archive, ["read_archive", "archive_inventory", "archive_catalog_upsert", "stale_archive_files",
+                   "refresh_archive"]),
         (envelopes, ["decode_documents", "duplicate_publications", "validate_envelopes", "archive_envelopes",
-                     "archive_reconcile", "archive_orphans"]),
+                     "archive_reconcile", "archive_orphans", "upsert_published_documents"]),
         (dead_letters, ["route_dead_letters", "dead_letter_counts", "rearchive_write_errors", "replay_fetch_errors",
                         "fetch_retry_backlog"]),
+        (audits, ["audit_store", "store_growth", "publish_latency", "shadow_run_diff"]),
+        (catch_up, ["catch_up_output"]),
+        (search, ["search_index"]),
     ]
     for name in names
 }
