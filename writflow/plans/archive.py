@@ -7,8 +7,6 @@ levels host/database/schema/date and the escaped file name.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from writflow.functions.binary import md5_hex, size_bytes
 from writflow.operators.archive import digest_files, run_date_column, write_files
 from writflow.operators.fetch import asked_documents, attach_content
 from writflow.session import checkpoint_root, new_scratch_dir
+from writflow.sources.keyed import KeyedTable
 from writflow.sources.tables import ARCHIVE_LISTING_ROOT, archive_files, document_digests, document_store
 
 # Expected-result SQL (DuckDB) for the jobs over the archive listing, whose paths
@@ -132,15 +131,6 @@ def file_index(listing: DataFrame, root: str) -> DataFrame:
     )
 
 
-def merge_file_index(index: DataFrame | None, new_files: DataFrame) -> DataFrame:
-    """Upsert files by `rel_path`: a path seen again keeps its newest listing."""
-    rows = new_files if index is None else index.unionByName(new_files)
-    newest = F.max_by(
-        F.struct("doc_path", "modificationTime", "size", "md5"), F.struct("modificationTime", "md5", "size")
-    )
-    return rows.groupBy("rel_path").agg(newest.alias("f")).select("rel_path", "f.*")
-
-
 def catalog_from_index(index: DataFrame) -> DataFrame:
     """Per document: its newest file (ties to the greater path) and number of versions."""
     latest = F.max_by(
@@ -156,38 +146,20 @@ def catalog_from_index(index: DataFrame) -> DataFrame:
     )
 
 
-def upsert_catalog(spark: SparkSession, catalog_dir: str, listing: DataFrame, root: str) -> DataFrame:
+def upsert_catalog(spark: SparkSession, catalog_dir: str, listing: DataFrame, root: str, buckets: int = 64) -> DataFrame:
     """Merge an archive listing into the catalog kept at `catalog_dir`; return the catalog.
 
-    The catalog keeps a file index (one row per archived path) next to the
-    per-document table, which makes a merge idempotent: merging a listing
-    twice, or in parts, gives the same catalog as computing it over all files
-    at once. Only documents present in the listing are recomputed; the rest of
-    the previous catalog is carried over. Each merge writes a new version and
-    then moves the `CURRENT` pointer, so readers never see a half-written one.
+    What is stored is a row per archived path, and of a path listed twice the
+    newest. The latest version of each document follows from these rows, so
+    merging a listing twice, or in parts, gives the same catalog as computing it
+    over all files at once. All versions of a document lie in one bucket, and a
+    merge rewrites only the buckets of documents with new files.
     """
-    pointer = os.path.join(catalog_dir, "CURRENT")
-    version = 0
-    index = catalog = None
-    if os.path.exists(pointer):
-        with open(pointer) as fh:
-            version = int(fh.read().strip())
-        index = spark.read.parquet(os.path.join(catalog_dir, f"index-{version}"))
-        catalog = spark.read.parquet(os.path.join(catalog_dir, f"catalog-{version}"))
-    new_files = file_index(listing, root)
-    merged = merge_file_index(index, new_files)
-    touched = new_files.select("doc_path").distinct()
-    fresh = catalog_from_index(merged.join(touched, "doc_path", "left_semi"))
-    if catalog is not None:
-        fresh = catalog.join(touched, "doc_path", "left_anti").unionByName(fresh)
-    nxt = version + 1
-    merged.write.parquet(os.path.join(catalog_dir, f"index-{nxt}"))
-    fresh.write.parquet(os.path.join(catalog_dir, f"catalog-{nxt}"))
-    tmp = pointer + ".next"
-    with open(tmp, "w") as fh:
-        fh.write(str(nxt))
-    os.replace(tmp, pointer)
-    return spark.read.parquet(os.path.join(catalog_dir, f"catalog-{nxt}"))
+    table = KeyedTable(spark, catalog_dir, "rel_path", ["modificationTime", "md5", "size"], buckets, bucket_by="doc_path")
+    files = file_index(listing, root)
+    table.merge(files)
+    index = table.read()
+    return catalog_from_index(files.limit(0) if index is None else index)
 
 
 def archive_catalog_upsert(
@@ -201,10 +173,7 @@ def archive_catalog_upsert(
     Without `catalog_dir`, a new catalog is started under the session's
     checkpoint directory.
     """
-    if catalog_dir is None:
-        catalog_dir = os.path.join(checkpoint_root(spark), f"archive-catalog-{os.urandom(6).hex()}")
-    os.makedirs(catalog_dir, exist_ok=True)
-    return upsert_catalog(spark, catalog_dir, archive_files(spark, tables_dir), root)
+    return upsert_catalog(spark, catalog_dir or new_scratch_dir(spark, "archive-catalog"), archive_files(spark, tables_dir), root)
 
 
 def outdated_documents(listing: DataFrame, digests: DataFrame, root: str) -> DataFrame:
@@ -212,7 +181,7 @@ def outdated_documents(listing: DataFrame, digests: DataFrame, root: str) -> Dat
 
     `digests` is `(locator, size, md5)` per stored document.
     """
-    latest = catalog_from_index(merge_file_index(None, file_index(listing, root)))
+    latest = catalog_from_index(file_index(listing, root))
     latest = latest.select("latest_path", file_locator(F.col("latest_path")).alias("locator"), F.struct("size", "md5").alias("archived"))
     current = digests.where("size IS NOT NULL").select("locator", F.struct("size", "md5").alias("stored"))
     return latest.join(current, "locator").where(F.col("archived") != F.col("stored")).select("latest_path", "locator")

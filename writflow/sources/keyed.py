@@ -21,14 +21,17 @@ class KeyedTable:
     """`key` names the key column and `age` the columns that tell which of two rows is newer.
 
     A merge rewrites whole buckets, so large tables need many `buckets`, of a few
-    gigabytes each at most. The number must stay that of the first merge.
+    gigabytes each at most. The number must stay that of the first merge. Rows
+    that are needed together can share a bucket by `bucket_by`, a column that
+    follows from the key; by default it is the key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, age: list[str], buckets: int = 256) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: str, age: list[str], buckets: int = 256, bucket_by: str | None = None) -> None:
         self.spark, self.path, self.key, self.age, self.buckets = spark, path.rstrip("/"), key, age, buckets
+        self.bucket_by = bucket_by or key
 
     def _bucket(self):
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias("bucket")
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)).cast("int").alias("bucket")
 
     def _lists(self) -> list[int]:
         """Numbers of the complete lists, in order."""
@@ -66,7 +69,7 @@ class KeyedTable:
             remove_scratch_dir(self.spark, staging)
 
     def _merge(self, rows: DataFrame) -> int:
-        newest = rows.groupBy(self.key).agg(F.max("_age").alias("_age")).checkpoint()
+        newest = rows.groupBy(*{self.key, self.bucket_by}).agg(F.max("_age").alias("_age")).checkpoint()
         old = self.read_for(newest)
         if old is not None:
             before = old.select(self.key, F.struct(*self.age).alias("_before"))
@@ -74,7 +77,7 @@ class KeyedTable:
         touched = {r.bucket for r in newest.select(self._bucket()).distinct().collect()}
         if not touched:
             return 0
-        merged = rows.join(newest, [self.key, "_age"]).drop("_age").dropDuplicates([self.key])
+        merged = rows.join(newest.select(self.key, "_age"), [self.key, "_age"]).drop("_age").dropDuplicates([self.key])
         old = self.read(touched)
         if old is not None:
             merged = old.join(newest.select(self.key), self.key, "left_anti").unionByName(merged)
