@@ -16,7 +16,7 @@ import argparse
 import importlib
 import sys
 
-from writflow.plans import archive, audits, catch_up, dead_letters, envelopes, flow, ingest, requests, search, store
+from writflow.plans import archive, audits, backup, catch_up, dead_letters, envelopes, flow, ingest, requests, search, store
 from writflow.session import build_session
 from writflow.sources.tables import BucketedStore
 from writflow.sources.topics import Destination, kafka_starting_offsets, read_requests
@@ -44,6 +44,7 @@ JOBS = {
         (audits, ["audit_store", "store_growth", "publish_latency", "shadow_run_diff"]),
         (catch_up, ["catch_up_output"]),
         (search, ["search_index"]),
+        (backup, ["backup_archive"]),
     ]
     for name in names
 }
