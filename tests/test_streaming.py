@@ -10,9 +10,9 @@ from tests import brute
 from writflow.operators.archive import list_files
 from writflow.operators.fetch import fetch_from_service
 from writflow.plans import envelopes, flow, ingest, requests
-from writflow.sources.topics import Destination, kafka_producer_options, kafka_record_id, read_requests
+from writflow.sources.topics import Destination, kafka_producer_options, kafka_record_id, read_requests, write_requests
 from writflow.streaming import queries as streams
-from writflow.streaming.ingest import read_outputs
+from writflow.streaming.ingest import IngestBatch, IngestDestinations, read_outputs
 
 
 def _multiset(rows):
@@ -107,6 +107,30 @@ def test_an_older_envelope_that_arrives_later_replaces_nothing(spark, tmp_path):
     assert publish((5, 5, b"newest")) == (5, {"written"}, brute.md5(b"newest"))
 
 
+def test_request_files_are_full_however_the_messages_are_partitioned(spark, tmp_path):
+    write_requests(spark.range(0, 400, 1, 40), str(tmp_path / "topic"), 100)
+    counts = spark.read.parquet(str(tmp_path / "topic")).groupBy(F.input_file_name()).count().collect()
+    assert [r["count"] for r in counts] == [100] * 4
+
+
+def test_documents_are_fetched_once_even_if_cached_rows_are_lost(spark, tmp_path):
+    calls = str(tmp_path / "calls")
+
+    class Client:
+        def fetch(self, locator, timeout):
+            with open(calls, "a") as fh:
+                fh.write(f"{locator}\n")
+            return b"text"
+
+    rows = [(i, f'{{"fbId":"{i}","ws_c_nr":"a/{i}"}}', dt.datetime(2026, 3, 1)) for i in range(5)]
+    batch = spark.createDataFrame(rows, "msg_id long, value string, _stamp timestamp_ntz")
+    destinations = IngestDestinations.under(str(tmp_path / "topics"))
+    IngestBatch(str(tmp_path / "archive"), destinations, client_factory=Client, listener=lambda *_: spark.catalog.clearCache())(batch, 0)
+    assert read_outputs(spark, destinations).count() == 5
+    with open(calls) as fh:
+        assert sorted(fh.read().split()) == [f"a/{i}" for i in range(5)]
+
+
 def test_read_requests_parquet_and_json_folders_agree(spark, odd, tmp_path):
     msgs = spark.read.parquet(f"{odd}/request_messages.parquet").drop("msg_key")
     msgs.write.parquet(str(tmp_path / "pq"))

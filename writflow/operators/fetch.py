@@ -80,10 +80,10 @@ def attach_content(requests: DataFrame, store: DataFrame, locator_col: str = LOC
     tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     side = store.select(F.col("locator").alias("_store_locator"), "content").where("content IS NOT NULL")
     side = side.join(hot, F.col("_store_locator") == F.col("_hot"), "left").select(
-        "_store_locator", F.col("content").alias("_content"), F.explode(F.sequence(F.lit(0), copies - 1)).alias("_store_copy"))
+        "_store_locator", "content", F.explode(F.sequence(F.lit(0), copies - 1)).alias("_store_copy"))
     same = (F.col("_wf_key") == F.col("_store_locator")) & (F.col("_copy") == F.col("_store_copy")) & F.col(locator_col).isNotNull()
     joined = dealt.repartition(tasks, "_wf_key", "_copy").join(side, same, "left")
-    return joined.select(*requests.columns, F.col("_store_locator").isNotNull().alias("fetched"), F.col("_content").alias("content"))
+    return joined.select(*requests.columns, F.col("_store_locator").isNotNull().alias("fetched"), "content")
 
 
 def asked_documents(requests: DataFrame, store: DataFrame, locator_col: str = LOCATOR) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from writflow.schema import MESSAGE_TYPE, PRODUCER_OPTIONS
 
 MESSAGE_COLUMNS = ("msg_id", "arrival_ts", "value")
+FILES_PER_TASK = 4
 
 
 def read_requests(
@@ -79,8 +80,14 @@ def read_requests(
 
 
 def write_requests(messages: DataFrame, folder: str, max_records: int) -> None:
-    """Add messages to a folder that `read_requests` streams from, at most `max_records` in a file."""
-    messages.write.mode("append").option("maxRecordsPerFile", max_records).parquet(folder)
+    """Add messages to a folder that `read_requests` streams from, at most `max_records` in a file.
+
+    Each file becomes a micro-batch, so every task writes several full files
+    and only its last one may hold less.
+    """
+    files = -(-messages.count() // max_records)
+    tasks = min(messages.sparkSession.sparkContext.defaultParallelism, max(files // FILES_PER_TASK, 1))
+    messages.coalesce(tasks).write.mode("append").option("maxRecordsPerFile", max_records).parquet(folder)
 
 
 def kafka_starting_offsets(topic: str, committed: dict[int, int], partitions: int) -> str:

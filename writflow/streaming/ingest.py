@@ -8,9 +8,9 @@ Each micro-batch is parsed, fetched once, encoded, archived and routed:
                           parse errors  fetch errors
 
 The fetched rows pass through the file writer, whose per-row report is
-persisted; publishing and the write-error output both read that report, so a
-document is fetched once and written once per batch however many outputs use
-it. Folder outputs are keyed by output name and batch id and overwritten on
+stored in a scratch folder until the batch ends; every output reads its columns
+from there, so a document is fetched once and written once per batch however
+many outputs use it, even if an executor is lost. Folder outputs are keyed by output name and batch id and overwritten on
 replay, and archive files are replaced atomically, so a batch that fails
 between two outputs and runs again leaves each row and file once. The
 archive date is stamped on the stream before `foreachBatch` (or taken from
@@ -36,7 +36,7 @@ from writflow.operators.gate import gate_by_hour
 from writflow.operators.parse import parse_requests
 from writflow.plans.flow import FETCH_ERROR, OUTPUT, PARSE_ERROR, fetch_failure_reason, parse_failure_reason
 from writflow.schema import REQUEST_FIELDS, STAGE_FETCH, STAGE_PARSE, STAGE_WRITE
-from writflow.session import path_exists
+from writflow.session import new_scratch_dir, path_exists, remove_scratch_dir
 from writflow.sources.tables import BucketedStore, spread
 from writflow.sources.topics import Destination, from_offsets
 from writflow.streaming.clock import ArrivalClock, WallClock, is_open, next_opening
@@ -129,16 +129,15 @@ class IngestBatch:
         # A micro-batch has as many partitions as the source gives it (a few
         # topic partitions, or one small file); parsing, fetching and writing
         # cost far more than moving request rows, so it is spread over the
-        # cores. The parsed requests are kept when they are read again: by the
-        # gate (the latest arrival) and for the store (the documents they need).
-        keep = self.gate is not None or self.store is not None
+        # cores. The parsed requests are kept for a store, which is first asked
+        # for the documents they need.
+        if self.gate is not None:
+            self.wait_for_opening(batch_df)
         parsed = parse_requests(spread(batch_df))
-        if keep:
+        if self.store is not None:
             parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        report = None
+        scratch = new_scratch_dir(batch_df.sparkSession, "report")
         try:
-            if self.gate is not None:
-                self.wait_for_opening(parsed)
             if isinstance(self.store, BucketedStore):
                 fetched = attach_content(parsed, self.store.for_locators(parsed, "ws_c_nr"))
             elif self.store is not None:
@@ -156,7 +155,9 @@ class IngestBatch:
                 "msg_id", "valid", "value", *REQUEST_FIELDS, "fetched", "envelope", "path_problem", "_target", "content",
                 (F.col("release_ts") if self.gate is not None else F.lit(None).cast("timestamp_ntz")).alias("release_ts"),
             )
-            report = write_files(rows, self.root, rel_path_col="_target").persist(StorageLevel.MEMORY_AND_DISK)
+            written = write_files(rows, self.root, rel_path_col="_target")
+            written.write.parquet(f"{scratch}/rows")
+            report = batch_df.sparkSession.read.schema(written.schema).parquet(f"{scratch}/rows")
 
             self._emit("output", report.where(F.col("fetched")).select("msg_id", F.col("envelope").alias("value")), batch_id)
             self._emit(
@@ -191,9 +192,8 @@ class IngestBatch:
                 path = F.when(F.col("fetched") & F.col("written"), F.col("_target"))
                 self.reports.write(report.select("msg_id", outcome.alias("outcome"), "release_ts", path.alias("rel_path")), "report", batch_id)
         finally:
-            if report is not None:
-                report.unpersist()
-            if keep:
+            remove_scratch_dir(batch_df.sparkSession, scratch)
+            if self.store is not None:
                 parsed.unpersist()
 
 
