@@ -48,6 +48,20 @@ def test_index_and_phrases_equal_a_scan(spark, odd, tmp_path):
         assert {r.locator for r in search.find_phrase(index, stored, phrase).collect()} == {n for n, t in texts.items() if phrase in t} != set()
 
 
+def test_each_text_is_read_once(spark, odd, tmp_path):
+    log, stored = str(tmp_path / "rows"), spark.read.parquet(f"{odd}/document_store.parquet")
+
+    def logged(batches):
+        for batch in batches:
+            with open(log, "a") as fh:
+                fh.write(f"{batch.num_rows}\n")
+            yield batch
+
+    search.write_index(stored.mapInArrow(logged, stored.schema), str(tmp_path / "index"))
+    with open(log) as fh:
+        assert sum(map(int, fh)) == stored.count()
+
+
 def test_either_encoding_gives_the_same_terms(spark, tmp_path):
     text = "人人人 判决书\n判，决 abc"
     rows = [("u", text.encode()), ("g", text.encode("gbk")), ("bad", text.encode("gbk") + b"\xff"), ("none", None), ("empty", b""), ("pdf", b"%PDF-" + text.encode())]

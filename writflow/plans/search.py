@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from writflow.functions.binary import content_kind
 from writflow.operators.fetch import asked_documents
-from writflow.session import new_scratch_dir, ship_package
+from writflow.session import new_scratch_dir, remove_scratch_dir, ship_package
 from writflow.sources.tables import document_store
 
 HAN = "[一-龥]{2,}"
+POSTINGS_PER_BATCH = 50_000
 # Bytes that can be GBK text: single bytes and pairs.
 GBK = re.compile(rb"(?:[\x00-\x7f]|[\x81-\xfe][\x40-\x7e\x80-\xfe])*+")
 
@@ -52,18 +53,34 @@ def postings(store: DataFrame) -> DataFrame:
     """`(term, locator, occurrences)` for every term of every stored text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, locators, occurrences = [], [], []
         for batch in batches:
-            for locator, content, kind in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for i, (locator, content, kind) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True), 1):
                 found = Counter(terms_of(text_of(content, kind) or ""))
-                yield pa.record_batch([pa.array(found.keys(), pa.string()), pa.array([locator] * len(found), pa.string()), pa.array(found.values(), pa.int64())],
-                                      names=["term", "locator", "occurrences"])
+                terms += found.keys()
+                locators += [locator] * len(found)
+                occurrences += found.values()
+                # Short texts share a batch; long ones don't pile up in memory.
+                if len(terms) >= POSTINGS_PER_BATCH or i == batch.num_rows:
+                    yield pa.record_batch([pa.array(terms, pa.string()), pa.array(locators, pa.string()), pa.array(occurrences, pa.int64())],
+                                          names=["term", "locator", "occurrences"])
+                    terms, locators, occurrences = [], [], []
 
     return _with_kind(store).mapInArrow(run, "term string, locator string, occurrences long")
 
 
 def write_index(store: DataFrame, path: str) -> None:
     """Write the postings of a store, sorted by term; the documents of a frequent term may fill several files."""
-    postings(store).repartitionByRange("term", "locator").sortWithinPartitions("term", "locator").write.parquet(path)
+    spark = store.sparkSession
+    staging = new_scratch_dir(spark, "postings")
+    try:
+        # Sorting reads its input twice, first for the ranges; the texts are read only once.
+        found = postings(store)
+        found.write.parquet(f"{staging}/rows")
+        rows = spark.read.schema(found.schema).parquet(f"{staging}/rows")
+        rows.repartitionByRange("term", "locator").sortWithinPartitions("term", "locator").write.parquet(path)
+    finally:
+        remove_scratch_dir(spark, staging)
 
 
 def find_phrase(index: DataFrame, store: DataFrame, phrase: str) -> DataFrame:
