@@ -60,6 +60,19 @@ def test_existing_file_is_replaced_and_blocked_directory_fails(spark, tmp_path):
     assert not any(n.startswith(".writflow-") for n in os.listdir(root / "h"))
 
 
+def test_only_files_with_other_bytes_are_replaced(spark, tmp_path):
+    # Files made up for the test; the link points at a file with the right bytes.
+    (tmp_path / "same").write_bytes(b"a" * 3_000_000)
+    (tmp_path / "other").write_bytes(b"a" * 2_999_999 + b"b")
+    (tmp_path / "link").symlink_to(tmp_path / "same")
+    before = {name: os.lstat(tmp_path / name).st_ino for name in ("same", "other", "link")}
+    df = spark.createDataFrame([(name, b"a" * 3_000_000) for name in before], "rel_path string, content binary")
+    report = write_files(df, str(tmp_path), keep_content=True).collect()
+    assert all(r.written and r.content == b"a" * 3_000_000 for r in report)
+    assert {name for name in before if os.lstat(tmp_path / name).st_ino == before[name]} == {"same"}
+    assert all((tmp_path / name).read_bytes() == b"a" * 3_000_000 for name in before) and not (tmp_path / "link").is_symlink()
+
+
 def test_write_errors_are_the_paths_that_fail_the_rules(spark, odd):
     store = {r.locator: r.content for r in spark.read.parquet(f"{odd}/document_store.parquet").collect()}
     day = "2026-04-01"

@@ -77,6 +77,16 @@ def test_base64_is_single_line_and_padded(spark):
     assert len(got[0]) == 80 and got[1] == ""
 
 
+def test_base64_is_single_line_when_the_session_breaks_lines(spark):
+    spark.conf.set("spark.sql.legacy.chunkBase64String.enabled", "true")
+    try:
+        df = spark.createDataFrame([(bytes(1000),)], "c binary")
+        assert "\r\n" in df.select(F.base64("c")).first()[0]
+        assert df.select(base64_single_line(F.col("c"))).first()[0] == base64.b64encode(bytes(1000)).decode()
+    finally:
+        spark.conf.unset("spark.sql.legacy.chunkBase64String.enabled")
+
+
 def test_strict_base64_decoding(spark):
     cases = ["YQ==", "YQ", "", "YQ=", "Y", "Y!Q=", "-_-_", "YQ==YQ==", "YQ\r\n", "YQ ==", None, "aGVsbG8=", "aGVsbG8"]
     df = spark.createDataFrame([(c,) for c in cases], "t string").select("t", strict_base64_decode(F.col("t")).alias("b"))

@@ -96,6 +96,22 @@ def test_batch_with_a_table_store_gives_the_same_rows(spark, tmp_path):
     assert stages == {"write"}
 
 
+def test_a_replayed_batch_does_not_write_its_files_again(spark, tmp_path):
+    batch = spark.createDataFrame(MESSAGES, "msg_id long, value string")
+    root = tmp_path / "archive"
+    dests = IngestDestinations.under(str(tmp_path / "topics"))
+    process = IngestBatch(str(root), dests, client_factory=Factory(), run_date="2026-04-01", listener=FailOnce())
+    with pytest.raises(RuntimeError):
+        process(batch, 0)
+    files = {p: p.stat().st_ino for p in root.rglob("*") if p.is_file()}
+    damaged = next(p for p in files if p.name.endswith("a#1.txt"))
+    damaged.write_bytes(b"hell?")
+    process(batch, 0)
+    assert {p for p in root.rglob("*") if p.is_file()} == set(files) and len(files) == 2
+    assert [p for p in files if p.stat().st_ino != files[p]] == [damaged]
+    assert damaged.read_bytes() == b"hello"
+
+
 class CountingFactory:
     """Counts service calls in a Spark accumulator."""
 

@@ -27,9 +27,9 @@ def base64_single_line(content: Column) -> Column:
     """Padded standard Base64 without line breaks.
 
     Spark may break Base64 output into 76-character lines depending on a
-    session setting; removing CR and LF gives one line either way.
+    session setting; removing the CR LF pairs gives one line either way.
     """
-    return F.translate(F.base64(content), "\r\n", "")
+    return F.replace(F.base64(content), F.lit("\r\n"), F.lit(""))
 
 
 def strict_base64_decode(text: Column) -> Column:

@@ -42,12 +42,16 @@ _WRITE_OPTIONS = {"ignoreNullFields": "true"}
 _NUMBER_MARK = "#writflow-number#"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
 _QUOTED = r""""[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'"""
+_NUMBER_END = r"\d\s*+[,}\]]"
 _NEXT_NUMBER = rf"""(?s)\G((?:{_QUOTED}|(?!{_NUMBER})[^\s"'\[\]{{}}:,]++|[\s\[\]{{}}:,]++)*+)({_NUMBER})"""
 
 
 def mark_numbers(text: Column) -> Column:
-    """JSON text whose numbers have become marked strings; text inside strings stays as it is."""
-    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    """JSON text whose numbers have become marked strings; text inside strings stays as it is.
+
+    Most texts hold strings only, which a search for the end of a number tells at less cost.
+    """
+    return F.when(text.rlike(_NUMBER_END), F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')).otherwise(text)
 
 
 def unmark_numbers(value: Column) -> Column:

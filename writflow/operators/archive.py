@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import posixpath
+import stat
 import uuid
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ from writflow.session import ship_package
 
 _TMP_PREFIX = ".writflow-"
 _TMP_SUFFIX = ".part"
+_COMPARED_BYTES = 1 << 20
 
 
 def _text(name: str) -> Column:
@@ -105,16 +107,33 @@ def run_date_column(run_date: str | None) -> Column:
     return F.to_date(F.lit(run_date)) if run_date else F.current_date()
 
 
-def _write_one(root: str, rel: str, data: memoryview | bytes, made: set[str] | None = None) -> str | None:
-    """Write one file atomically; return None or the failure text.
-
-    `made` remembers folders this task has already created, so each one is
-    created (or checked) once rather than once per file.
+def _holds(path: str, data: pa.Buffer | bytes) -> bool:
+    """Whether `path` is a regular file with exactly these bytes."""
+    try:
+        found = os.lstat(path)
+        if not stat.S_ISREG(found.st_mode) or found.st_size != len(data):
+            return False
+        view = memoryview(data).cast("B")
+        with open(path, "rb", buffering=0) as fh:
+            return all(fh.read(_COMPARED_BYTES) == view[i : i + _COMPARED_BYTES] for i in range(0, len(view), _COMPARED_BYTES))
+    except (OSError, ValueError):
+        return False
+
+
+def _write_one(root: str, rel: str, data: pa.Buffer | bytes, made: set[str] | None = None) -> str | None:
+    """Write one file atomically, unless it is already there; return None or the failure text.
+
+    Replacing a file costs several times as much as reading it, so a batch
+    that runs again leaves the files of its first attempt alone. `made`
+    remembers folders this task has already created, so each one is created
+    (or checked) once rather than once per file.
     """
     base = os.path.abspath(root)
     target = os.path.abspath(f"{base}/{rel}")
-    if os.path.commonpath([base, target]) != base or target == base:
+    if not target.startswith(os.path.join(base, "")) or target == base:
         return "the path leaves the archive root"
+    if _holds(target, data):
+        return None
     folder = os.path.dirname(target)
     tmp = os.path.join(folder, f"{_TMP_PREFIX}{uuid.uuid4().hex}{_TMP_SUFFIX}")
     made_tmp = False
@@ -178,19 +197,20 @@ def _write_remote(fs: pafs.FileSystem, base: str, rel: str, data, made: set[str]
 
 
 def write_files(
-    df: DataFrame, root: str, rel_path_col: str = "rel_path", content_col: str = "content"
+    df: DataFrame, root: str, rel_path_col: str = "rel_path", content_col: str = "content", keep_content: bool = False
 ) -> DataFrame:
     """Write each row's content to root/rel_path; report `written` and `write_error` per row.
 
     Runs on the executors, next to the data, without a shuffle. Missing
     directories are created and an existing file is replaced atomically
     (temporary file, then rename), so readers never see a partial file and
-    the last writer wins. A task writes each path once; later rows with the
+    the last writer wins. On a mounted file system, a file that already holds
+    the row's bytes is left as it is. A task writes each path once; later rows with the
     same path share that result. Rows whose path is null are not written.
-    The content column is dropped from the output.
+    The content column is dropped from the output unless `keep_content` is set.
     """
     ship_package(df.sparkSession)
-    keep = [f for f in df.schema.fields if f.name != content_col]
+    keep = [f for f in df.schema.fields if keep_content or f.name != content_col]
     out_schema = T.StructType(
         keep
         + [

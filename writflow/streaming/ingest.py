@@ -130,10 +130,10 @@ class IngestBatch:
         # topic partitions, or one small file); parsing, fetching and writing
         # cost far more than moving request rows, so it is spread over the
         # cores. The parsed requests are kept for a store, which is first asked
-        # for the documents they need.
+        # for the documents they need. Only texts that do not parse are needed further on.
         if self.gate is not None:
             self.wait_for_opening(batch_df)
-        parsed = parse_requests(spread(batch_df))
+        parsed = parse_requests(spread(batch_df)).withColumn("value", F.when(~F.col("valid"), F.col("value")))
         if self.store is not None:
             parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         scratch = new_scratch_dir(batch_df.sparkSession, "report")
@@ -145,21 +145,19 @@ class IngestBatch:
             else:
                 fetched = fetch_from_service(parsed, self.client_factory, partitions=self.fetch_partitions)
             rows = with_archive_paths(fetched, self.archive_date())
-            rows = rows.withColumns(
-                {
-                    "value": F.when(~F.col("valid"), F.col("value")),
-                    "envelope": F.when(F.col("fetched"), envelope_json(base64_single_line(F.col("content")))),
-                    "_target": F.when(F.col("fetched") & F.col("path_problem").isNull(), F.col("rel_path")),
-                }
-            ).select(
-                "msg_id", "valid", "value", *REQUEST_FIELDS, "fetched", "envelope", "path_problem", "_target", "content",
+            target = F.when(F.col("fetched") & F.col("path_problem").isNull(), F.col("rel_path"))
+            rows = rows.withColumn("_target", target).select(
+                "msg_id", "valid", "value", *REQUEST_FIELDS, "fetched", "path_problem", "_target", "content",
                 (F.col("release_ts") if self.gate is not None else F.lit(None).cast("timestamp_ntz")).alias("release_ts"),
             )
-            written = write_files(rows, self.root, rel_path_col="_target")
+            # The documents are stored as they are; the outputs that need envelopes build them from there.
+            written = write_files(rows, self.root, rel_path_col="_target", keep_content=True)
             written.write.parquet(f"{scratch}/rows")
             report = batch_df.sparkSession.read.schema(written.schema).parquet(f"{scratch}/rows")
 
-            self._emit("output", report.where(F.col("fetched")).select("msg_id", F.col("envelope").alias("value")), batch_id)
+            envelope = envelope_json(base64_single_line(F.col("content")))
+
+            self._emit("output", report.where(F.col("fetched")).select("msg_id", envelope.alias("value")), batch_id)
             self._emit(
                 "parse_errors",
                 report.where(~F.col("valid")).select(
@@ -181,7 +179,7 @@ class IngestBatch:
                 "write_errors",
                 report.where(F.col("fetched") & ~F.col("written")).select(
                     "msg_id",
-                    F.col("envelope").alias("value"),
+                    envelope.alias("value"),
                     F.lit(STAGE_WRITE).alias("stage"),
                     F.coalesce(F.col("path_problem"), F.col("write_error")).alias("reason"),
                 ),
